@@ -21,6 +21,18 @@ def grade_band(marks: Column) -> Column:
                   expr.otherwise(LOWEST_GRADE))
 
 
+def one_decimal(value: Column) -> Column:
+    """``value`` with one decimal, rounded half-to-even on its exact binary value.
+
+    ``format_number`` rounds the double itself rather than its shortest decimal
+    form, so 0.35 (stored just below) shows as '0.3' and 0.25 as '0.2'.
+    Grouping separators only appear from 1,000 up.
+    """
+    return F.format_number(value, 1)
+
+
 def report_line(subject: Column, marks: Column, grade: Column) -> Column:
-    """``'<subject padded to 15>: <marks %5.1f> -> Grade <grade>'``."""
-    return F.format_string("%-15s: %5.1f -> Grade %s", subject, marks, grade)
+    """``'<subject left-aligned in 15>: <marks right-aligned in 5, one decimal> -> Grade <grade>'``."""
+    shown = one_decimal(marks)
+    padded = F.when(F.length(shown) < 5, F.lpad(shown, 5, " ")).otherwise(shown)
+    return F.format_string("%-15s: %s -> Grade %s", subject, padded, grade)
