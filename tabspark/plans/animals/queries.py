@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabspark.operators import animals as ops
 from tabspark.plans.common import output_path
-from tabspark.sources.files import read_csv, read_json, write_csv, write_json_lines
-from tabspark.sources.tables import SCHEMAS, read_table
+from tabspark.sources.files import write_csv, write_json_lines
+from tabspark.sources.tables import read_table
 
+# Schema of the canonical metadata records written as JSON Lines.
 CANONICAL_SCHEMA = "record_id BIGINT, animal_name STRING, habitat_type STRING, " \
                    "conservation_type STRING, diet STRING"
 
@@ -16,11 +17,11 @@ CANONICAL_SCHEMA = "record_id BIGINT, animal_name STRING, habitat_type STRING, "
 def write_normalized_animals(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
     """Write animal records with cleaned names as header CSV at ``out_path``.
 
-    The source table is only read. Returns the written records, read back.
+    The source table is only read. Returns the cleaned records.
     """
     cleaned = ops.normalize_names(read_table(spark, tables_dir, "zoo_animals"))
     write_csv(cleaned, out_path)
-    return read_csv(spark, out_path, SCHEMAS["zoo_animals"])
+    return cleaned
 
 
 def animal_name_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def write_canonical_metadata(spark: SparkSession, tables_dir: str, out_dir: str)
         "record_id", "animal_name", "habitat_type", "conservation_type", "diet")
     write_json_lines(canonical, f"{out_dir}/records")
     write_json_lines(ops.invalid_documents(metadata), f"{out_dir}/quarantine")
-    return read_json(spark, f"{out_dir}/records", CANONICAL_SCHEMA)
+    return canonical
 
 
 def animal_metadata_canonicalize(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tabspark.operators.brackets import (
     resolve_bracket,
     with_field_size,
 )
-from tabspark.plans.common import output_path, write_table
+from tabspark.plans.common import output_path, publish
 from tabspark.sources.tables import read_table
 
 FIELD = 16
@@ -49,9 +49,7 @@ def bracket_of_16(scored: DataFrame) -> DataFrame:
 def knockout_bracket(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolve every cohort's 16-team bracket, write the matches table and return it."""
     scored = scored_candidates(read_table(spark, tables_dir, "finalist_candidates"))
-    path = output_path(spark, "knockout_bracket", tables_dir)
-    write_table(bracket_of_16(scored), path)
-    return spark.read.parquet(path).select(*BRACKET_COLUMNS)
+    return publish(bracket_of_16(scored), output_path(spark, "knockout_bracket", tables_dir))
 
 
 def champion_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,9 +58,7 @@ def champion_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     teams = scored.select("cohort_id", "team", F.col("score").alias("probability_finalist"))
     flagged = flag_champion(teams, bracket_of_16(scored), "cohort_id").select(
         "cohort_id", "team", "probability_finalist", "predicted_champion")
-    path = output_path(spark, "champion_flags", tables_dir)
-    write_table(flagged, path)
-    return spark.read.parquet(path)
+    return publish(flagged, output_path(spark, "champion_flags", tables_dir))
 
 
 def knockout_bracket_full_field(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,3 +25,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the job's output table at ``path`` and return ``df`` itself.
+
+    The returned DataFrame keeps its own lineage, so it stays valid when a
+    later run replaces the table at ``path``.
+    """
+    write_table(df, path, partition_by)
+    return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` by checkpointing it to the shared checkpoint folder.
+
+    Used for intermediate tables that several later steps read (model fits,
+    iterative rounds): each gets files of its own that no rerun overwrites.
+    """
+    return df.checkpoint(eager=True)

@@ -16,7 +16,7 @@ from pyspark.sql.utils import AnalysisException
 from tabspark.functions.text import strip_all
 from tabspark.operators import team_stats
 from tabspark.operators.versions import latest_version, merge_latest
-from tabspark.plans.common import output_path, write_table
+from tabspark.plans.common import materialize, output_path, publish
 from tabspark.sources.tables import SCHEMAS, read_table
 
 FEED = "match_records"
@@ -38,20 +38,20 @@ def rejection_reason() -> F.Column:
     )
 
 
-def land_match_feed(spark: SparkSession, source_path: str, out_dir: str) -> tuple[str, str]:
+def land_match_feed(spark: SparkSession, source_path: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Land the raw feed at ``source_path`` (Parquet, declared schema).
 
     Valid rows (year and both team names present) are written unchanged,
     repeats and older versions included, to ``<out_dir>/valid`` partitioned by
     year; every other row goes with its reason to ``<out_dir>/quarantine``.
-    Both tables are replaced on a rerun. Returns the two paths.
+    Both tables are replaced on a rerun. Returns the valid and rejected rows.
     """
     feed = spark.read.schema(SCHEMAS[FEED]).parquet(source_path)
     checked = feed.withColumn("reason", rejection_reason())
-    valid_path, quarantine_path = f"{out_dir}/valid", f"{out_dir}/quarantine"
-    write_table(checked.where(F.col("reason").isNull()).drop("reason"), valid_path, ["year"])
-    write_table(checked.where(F.col("reason").isNotNull()), quarantine_path)
-    return valid_path, quarantine_path
+    valid = publish(checked.where(F.col("reason").isNull()).drop("reason"),
+                    f"{out_dir}/valid", ["year"])
+    rejected = publish(checked.where(F.col("reason").isNotNull()), f"{out_dir}/quarantine")
+    return valid, rejected
 
 
 def read_landed(spark: SparkSession, valid_path: str) -> DataFrame:
@@ -59,7 +59,7 @@ def read_landed(spark: SparkSession, valid_path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[FEED]).parquet(valid_path).select(*FEED_COLUMNS)
 
 
-def _landing(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+def _landing(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     from tabspark.sources.tables import table_path
     return land_match_feed(spark, table_path(tables_dir, FEED),
                            output_path(spark, "match_feed_landing", tables_dir))
@@ -67,14 +67,14 @@ def _landing(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
 
 def match_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the feed and return the landed valid rows."""
-    valid_path, _ = _landing(spark, tables_dir)
-    return read_landed(spark, valid_path)
+    valid, _ = _landing(spark, tables_dir)
+    return valid
 
 
 def match_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the feed and return the rejected rows: match_id, loaded_at, reason."""
-    _, quarantine_path = _landing(spark, tables_dir)
-    return spark.read.parquet(quarantine_path).select("match_id", "loaded_at", "reason")
+    _, rejected = _landing(spark, tables_dir)
+    return rejected.select("match_id", "loaded_at", "reason")
 
 
 # ---------------------------------------------------------------- current state
@@ -94,9 +94,7 @@ def upsert_current_state(spark: SparkSession, state_path: str, batch: DataFrame)
         merged = merge_latest(stored, batch)
     except AnalysisException:
         merged = latest_version(batch)
-    merged = merged.checkpoint(eager=True)
-    write_table(merged, state_path)
-    return spark.read.schema(SCHEMAS[FEED]).parquet(state_path)
+    return publish(materialize(merged), state_path)
 
 
 def match_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:

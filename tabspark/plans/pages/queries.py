@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.plans.common import output_path, write_table
+from tabspark.plans.common import materialize, output_path, publish
 from tabspark.sources.html_tables import extract_tables
 from tabspark.sources.tables import read_table
 
@@ -19,9 +19,7 @@ def as_squad_rows(tables: DataFrame) -> DataFrame:
 def squad_table_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract the squad tables of every stored page, write them as a squad table
     (replacing earlier output) and return the extracted rows."""
-    tables = extract_tables(read_table(spark, tables_dir, "squad_pages"))
-    path = output_path(spark, "squad_table_extract", tables_dir)
-    write_table(tables, path)
-    extracted = spark.read.parquet(path)
-    write_table(as_squad_rows(extracted), output_path(spark, "extracted_squad_lists", tables_dir))
-    return extracted.select("page_id", "year", "table_idx", "heading", "n_rows")
+    tables = materialize(extract_tables(read_table(spark, tables_dir, "squad_pages")))
+    publish(tables, output_path(spark, "squad_table_extract", tables_dir))
+    publish(as_squad_rows(tables), output_path(spark, "extracted_squad_lists", tables_dir))
+    return tables

@@ -10,7 +10,7 @@ from tabspark.functions.numbers import finite_or_null
 from tabspark.functions.text import strip_all
 from tabspark.operators import team_stats
 from tabspark.operators.impute import fill_global_median, fill_group_median
-from tabspark.plans.common import output_path, write_table
+from tabspark.plans.common import materialize, output_path, publish
 from tabspark.plans.matches.queries import current_matches
 from tabspark.sources.tables import read_table
 
@@ -57,8 +57,7 @@ def build_team_season_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_team_season_etl(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
     """The ETL job: feed, squad sizes and registry from ``tables_dir`` into the
     team-season table at ``out_path`` (replaced on every run)."""
-    write_table(build_team_season_table(spark, tables_dir), out_path)
-    return spark.read.parquet(out_path).select(*ETL_COLUMNS)
+    return publish(build_team_season_table(spark, tables_dir), out_path)
 
 
 def team_season_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,10 +191,13 @@ def build_modeling_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def finalist_modeling_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the modeling table, write it (replacing earlier output) and return it."""
-    path = output_path(spark, "finalist_modeling_table", tables_dir)
-    write_table(build_modeling_table(spark, tables_dir), path)
-    return spark.read.parquet(path).select(*MODELING_COLUMNS)
+    """Build the modeling table, write it (replacing earlier output) and return it.
+
+    The returned table is checkpointed, so the fits and evaluations that read
+    it do not re-run the feature pipeline.
+    """
+    table = materialize(build_modeling_table(spark, tables_dir))
+    return publish(table, output_path(spark, "finalist_modeling_table", tables_dir))
 
 
 def approx_squad_size_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
