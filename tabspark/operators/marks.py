@@ -21,12 +21,12 @@ def validate_marks(entries: DataFrame, text: str = "marks", lo: float = MARK_RAN
 
     NaN and values outside ``lo``..``hi`` (inclusive) are out of range.
     """
-    number = parse_number(F.col(text))
+    number = F.col("_number")
     reason = (F.when(number.isNull(), "not_a_number")
               .when(F.isnan(number) | (number < lo) | (number > hi), "out_of_range"))
-    return (entries.withColumn("_number", number)
+    return (entries.withColumn("_number", parse_number(F.col(text)))
             .withColumn("reject_reason", reason)
-            .withColumn("value", F.when(F.col("reject_reason").isNull(), F.col("_number")))
+            .withColumn("value", F.when(F.col("reject_reason").isNull(), number))
             .drop("_number"))
 
 

@@ -20,10 +20,14 @@ from tabspark.operators.prep import FEATURE_PREFIX, Preprocessor
 # Forest settings: 200 trees, seed 42, Gini impurity, bootstrap samples and the
 # square root of the feature count tried per split. MLlib caps the depth at 30;
 # the default depth is kept moderate so that trees stay cheap on large inputs.
+# More nodes are split per pass over the data (a larger node-statistics budget)
+# and each row's node ids are cached between passes (checkpointed every ten
+# iterations when a checkpoint folder is set), which halves the passes.
 FOREST_TREES = 200
 FOREST_SEED = 42
 FOREST_MAX_DEPTH = 12
 FOREST_MAX_BINS = 64
+FOREST_NODE_MEMORY_MB = 1024
 LOGISTIC_C = 1.0
 LOGISTIC_MAX_ITER = 1000
 
@@ -33,7 +37,7 @@ def logistic(label: str, weight: str, total_weight: float, c: float = LOGISTIC_C
     return LogisticRegression(
         featuresCol=features, labelCol=label, weightCol=weight,
         regParam=1.0 / (c * total_weight), elasticNetParam=0.0, standardization=False,
-        fitIntercept=True, maxIter=LOGISTIC_MAX_ITER, tol=1e-12, family="binomial",
+        fitIntercept=True, maxIter=LOGISTIC_MAX_ITER, tol=1e-9, family="binomial",
     )
 
 
@@ -43,6 +47,7 @@ def forest(label: str, weight: str, n_trees: int = FOREST_TREES, seed: int = FOR
         featuresCol=features, labelCol=label, weightCol=weight, numTrees=n_trees,
         featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True, subsamplingRate=1.0,
         maxDepth=max_depth, maxBins=FOREST_MAX_BINS, seed=seed,
+        maxMemoryInMB=FOREST_NODE_MEMORY_MB, cacheNodeIds=True, checkpointInterval=10,
     )
 
 

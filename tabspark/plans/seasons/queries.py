@@ -170,9 +170,11 @@ def fill_modeling_table(base: DataFrame, approximate: bool = False) -> DataFrame
 
     ``players_listed``: the median of its year, then the median over all rows;
     ``confederation``: 'OTHER'; ``goal_diff``, ``win_rate``, ``appearances``: 0.
-    Non-finite values count as missing.
+    Non-finite values count as missing. The table is checkpointed after the
+    per-year fill, so computing the global median and the final table do not
+    each re-run the feature pipeline.
     """
-    filled = fill_group_median(base, "players_listed", "year", approximate)
+    filled = materialize(fill_group_median(base, "players_listed", "year", approximate))
     filled = fill_global_median(filled, "players_listed", approximate)
     return filled.select(
         "year", "team", "goals_for", "goals_against", "matches_played",

@@ -98,6 +98,21 @@ def page_tables(html: str, css_class: str = TABLE_CLASS) -> list[tuple[int, str,
             for idx, (heading, count) in enumerate(scanner.tables) if heading is not None]
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Spread pages over the cluster's cores when the scan yields fewer splits.
+
+    Parsing is CPU-bound Python, one worker per partition. A large table scans
+    into many splits and is left as it is; a few big row groups (one split
+    each) are redistributed round-robin so every core parses.
+    """
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores * 2)
+    return pages
+
+
 def extract_tables(pages: DataFrame, css_class: str = TABLE_CLASS) -> DataFrame:
     """One row per qualifying table of every page: page_id, year, table_idx, heading, n_rows."""
 
@@ -119,4 +134,4 @@ def extract_tables(pages: DataFrame, css_class: str = TABLE_CLASS) -> DataFrame:
                 "n_rows": pd.Series(out["n_rows"], dtype="int32"),
             })
 
-    return pages.select("page_id", "year", "html").mapInPandas(scan, ROW_SCHEMA)
+    return spread_for_parsing(pages.select("page_id", "year", "html")).mapInPandas(scan, ROW_SCHEMA)

@@ -32,6 +32,8 @@ def test_parsing_edge_cases(spark):
         "85,5": (None, "not_a_number"), "9O": (None, "not_a_number"), "1d": (None, "not_a_number"),
         "nan": (None, "out_of_range"), "NaN": (None, "out_of_range"), "-inf": (None, "out_of_range"),
         "Infinity": (None, "out_of_range"), "-1": (None, "out_of_range"),
+        "-nan": (None, "out_of_range"), "+NaN": (None, "out_of_range"), "+inf": (None, "out_of_range"),
+        "+-nan": (None, "not_a_number"), "1 2": (None, "not_a_number"), "\u00a085\u2003": (85.0, None),
         "100.1": (None, "out_of_range"), "101": (None, "out_of_range"),
     }
     rows = [(i, 1, "s", text) for i, text in enumerate(cases)] + [(99, 1, "s", None)]
