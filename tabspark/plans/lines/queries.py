@@ -28,6 +28,6 @@ def line_fit_sgd(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def synthetic_line_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """100 stand-in points on the reference's noisy line for every series id present."""
+    """100 stand-in points on the standard noisy sample line for every series id present."""
     series = _points(spark, tables_dir).select("series_id").distinct()
     return linefit.sample_line(series, "series_id")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from tabspark.functions.text import strip_all
@@ -79,22 +80,44 @@ def match_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current state
 
-def upsert_current_state(spark: SparkSession, state_path: str, batch: DataFrame) -> DataFrame:
+STATE_BUCKETS = 64
+
+
+def state_bucket(key: str = "match_id", buckets: int = STATE_BUCKETS) -> F.Column:
+    """Partition of the match-state table holding ``key``."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def upsert_current_state(spark: SparkSession, state_path: str, batch: DataFrame,
+                         buckets: int = STATE_BUCKETS) -> DataFrame:
     """Merge ``batch`` into the match-state table at ``state_path``.
 
-    A newer ``loaded_at`` replaces the stored row of a match; an older or equal
-    one changes nothing, so reapplying a batch leaves the table unchanged. The
-    merged result is checkpointed to the shared checkpoint folder before it
-    replaces the table it was read from.
+    The table is partitioned by a hash bucket of ``match_id``. Only the
+    buckets the batch touches are read, merged (a newer ``loaded_at`` replaces
+    the stored row; an older or equal one changes nothing, so reapplying a
+    batch leaves the table unchanged) and replaced; the others are not
+    rewritten. The merged buckets are checkpointed before they replace the
+    files they were read from. Returns the whole table.
     """
-    batch = batch.select(*FEED_COLUMNS)
+    batch = batch.select(*FEED_COLUMNS).withColumn("bucket", state_bucket(buckets=buckets))
+    touched = sorted(r[0] for r in batch.select("bucket").distinct().collect())
+    state_schema = StructType([*SCHEMAS[FEED].fields, StructField("bucket", IntegerType())])
     try:
-        stored = spark.read.schema(SCHEMAS[FEED]).parquet(state_path)
+        stored = spark.read.schema(state_schema).parquet(state_path)
         stored.limit(0).collect()
-        merged = merge_latest(stored, batch)
     except AnalysisException:
+        stored = None
+    if stored is not None:
+        merged = merge_latest(stored.where(F.col("bucket").isin(touched)), batch)
+    else:
         merged = latest_version(batch)
-    return publish(materialize(merged), state_path)
+    merged = materialize(merged.select(*FEED_COLUMNS, "bucket"))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(state_path))
+    if stored is None:
+        return merged.select(*FEED_COLUMNS)
+    untouched = spark.read.schema(state_schema).parquet(state_path).where(~F.col("bucket").isin(touched))
+    return merged.unionByName(untouched).select(*FEED_COLUMNS)
 
 
 def match_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,3 +235,32 @@ def unmatched_team_names(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(loose.withColumn("near_match", F.lit(True)), "_key", "left")
         .select("team", "sides", F.coalesce(F.col("near_match"), F.lit(False)).alias("near_match"))
     )
+
+
+def loose_name(col: F.Column) -> F.Column:
+    """A team name without markup tags and surrounding white space, lower-cased."""
+    return F.lower(strip_all(F.regexp_replace(col, "<[^>]*>", "")))
+
+
+def team_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed team names that differ only by markup, surrounding white space or case.
+
+    One row per loose name (tags removed, stripped, lower-cased) carried by more
+    than one stored spelling: the sorted spellings, their count and the match
+    sides they appear on. Spellings are first reduced to distinct names, so
+    each group's list is bounded by the spellings of one name.
+    """
+    cur = current_matches(spark, tables_dir, ["match_id", "loaded_at", "home_team_name", "away_team_name"])
+    names = (
+        cur.select(F.explode(F.array("home_team_name", "away_team_name")).alias("team"))
+        .where(F.col("team").isNotNull())
+        .groupBy("team").agg(F.count(F.lit(1)).alias("sides"))
+        .withColumn("name_key", loose_name(F.col("team")))
+    )
+    return (
+        names.groupBy("name_key")
+        .agg(F.count(F.lit(1)).alias("n_variants"), F.sum("sides").alias("sides"),
+             F.sort_array(F.collect_list("team")).alias("variants"))
+        .where(F.col("n_variants") > 1)
+        .select("name_key", "n_variants", "sides", "variants")
+    )

@@ -18,6 +18,7 @@ JOBS = [
     "wins_per_team_season",
     "years_present",
     "unmatched_team_names",
+    "team_name_variants",
     "match_clean",
     "match_feed_ingest",
     "match_feed_quarantine",
@@ -29,3 +30,16 @@ JOBS = [
 def test_job_matches_sql(spark, tables_dir, job):
     df = getattr(q, job)(spark, tables_dir)
     assert_same(df, reference_sql("matches", job), tables_dir)
+
+
+def test_state_upsert_ignores_batch_order_and_repeats(spark, tiny_dir, tmp_path):
+    feed = spark.read.parquet(f"{tiny_dir}/match_records.parquet")
+    parts = feed.randomSplit([1.0, 1.0, 1.0], seed=3)
+    want = sorted(tuple(r) for r in q.latest_version(feed).collect())
+    for order in ([0, 1, 2], [2, 0, 1, 0]):
+        path = str(tmp_path / f"state-{''.join(map(str, order))}")
+        for i in order:
+            got = q.upsert_current_state(spark, path, parts[i], buckets=4)
+        assert sorted(tuple(r) for r in got.collect()) == want
+        again = q.upsert_current_state(spark, path, parts[order[0]], buckets=4)
+        assert sorted(tuple(r) for r in again.collect()) == want
