@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 
@@ -18,21 +19,21 @@ def latest_version(
 
     Rows equal in (key, version) must be identical, so exact re-deliveries
     collapse. Only ``columns`` (default: all) are carried, which lets the scan
-    prune every other column. One aggregation on ``key``: its partial step runs
-    before the shuffle, so repeated deliveries shrink map-side.
+    prune every other column. Written as a first-row filter over a window on
+    ``key``; Spark turns it into a group limit that already keeps one row per
+    key in each task before the shuffle, so repeated deliveries shrink
+    map-side.
     """
     cols = list(columns) if columns is not None else list(df.columns)
     for c in (key, version):
         if c not in cols:
             cols.append(c)
-    rest = [c for c in cols if c not in (key, version)]
-    newest = F.max(F.struct(F.col(version), *[F.col(c) for c in rest])).alias("_newest")
+    newest_first = Window.partitionBy(key).orderBy(F.col(version).desc())
     return (
         df.select(*cols)
-        .groupBy(key)
-        .agg(newest)
-        .select(key, *[F.col(f"_newest.{c}").alias(c) for c in [version, *rest]])
-        .select(*cols)
+        .withColumn("_version_rank", F.row_number().over(newest_first))
+        .where(F.col("_version_rank") == 1)
+        .drop("_version_rank")
     )
 
 
