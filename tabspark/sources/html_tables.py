@@ -16,12 +16,16 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from tabspark.workers import ship_by_value
+
 HEADINGS = ("h2", "h3")
 EDIT_MARK = "[edit]"
 TABLE_CLASS = "wikitable"
 
 ROW_SCHEMA = "page_id bigint, year int, table_idx int, heading string, n_rows int"
 
+ship_by_value(__name__)
+
 
 class _Heading:
     __slots__ = ("pieces",)

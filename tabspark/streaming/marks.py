@@ -20,8 +20,11 @@ from tabspark.functions.grades import grade_band
 from tabspark.operators.marks import EXACT, validate_marks
 from tabspark.sources.tables import SCHEMAS
 from tabspark.streaming.common import read_arrivals, start, write_batch_partition
+from tabspark.workers import ship_by_value
 
 STATE_SCHEMA = "entry_id LONG, value DOUBLE"
+
+ship_by_value(__name__)
 DELTA_SCHEMA = "student_id LONG, subjects LONG, marks DOUBLE"
 
 

@@ -27,9 +27,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tabspark.plans.matches.queries import rejection_reason
 from tabspark.sources.tables import SCHEMAS
 from tabspark.streaming.common import read_arrivals, run_to_end, start, write_batch_partition
+from tabspark.workers import ship_by_value
 
 FEED = "match_records"
 
+ship_by_value(__name__)
+
 # ---------------------------------------------------------------- landing
 
 
