@@ -81,11 +81,27 @@ def roc_auc(df: DataFrame, label: str, score: str, by=None) -> DataFrame:
 
     AUC = sum over distinct scores of pos * (negatives scoring lower + neg / 2),
     divided by P * N; NULL when either class is absent.
+
+    The negatives below each score are a prefix sum taken in two levels, so no
+    task holds all of a group's scores: the distinct scores are range-
+    partitioned by (group, score); each range's negatives are totalled and
+    cumulated over the earlier ranges of the same group (a table of groups x
+    ranges), and each range adds its own running sum.
     """
     keys = _keys(by)
     counts = score_counts(df, label, score, by)
-    below = Window.partitionBy(*keys).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    contrib = counts.withColumn("_neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    ranges = counts.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    ranged = (counts.repartitionByRange(int(ranges), *keys, "score")
+              .withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(*keys, "_range").agg(F.sum("neg").alias("_range_neg"))
+               .withColumn("_offset", F.coalesce(F.sum("_range_neg").over(earlier), F.lit(0)))
+               .drop("_range_neg"))
+    below = (Window.partitionBy(*keys, "_range").orderBy("score")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    contrib = (ranged.withColumn("_local", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+               .join(offsets, [*keys, "_range"])
+               .withColumn("_neg_below", F.col("_offset") + F.col("_local")))
     agg = contrib.groupBy(*keys).agg(
         F.sum("pos").cast("bigint").alias("n_pos"),
         F.sum("neg").cast("bigint").alias("n_neg"),

@@ -51,9 +51,19 @@ def forest(label: str, weight: str, n_trees: int = FOREST_TREES, seed: int = FOR
     )
 
 
+def stable_order(df: DataFrame) -> DataFrame:
+    """Hash-partition ``df`` by all its columns and sort within partitions.
+
+    Bootstrap samples and per-partition statistics depend on where and in which
+    order rows sit; this makes them depend only on the rows, so a refit on the
+    same rows with the same seed gives the same model.
+    """
+    return df.repartition(*df.columns).sortWithinPartitions(*df.columns)
+
+
 def fit_pipeline(train: DataFrame, prep: Preprocessor, estimator) -> PipelineModel:
-    """Preprocessing stages plus ``estimator``, fitted on ``train``."""
-    return Pipeline(stages=[*prep.stages(), estimator]).fit(train)
+    """Preprocessing stages plus ``estimator``, fitted on ``train`` in a stable row order."""
+    return Pipeline(stages=[*prep.stages(), estimator]).fit(stable_order(train))
 
 
 def positive_probability(scored: DataFrame, out: str) -> DataFrame:

@@ -38,5 +38,5 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     Only that partition is replaced, so a micro-batch replayed after a failure
     rewrites its own rows instead of adding them twice.
     """
-    (df.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))

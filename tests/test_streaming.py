@@ -93,3 +93,6 @@ def test_pages_stream_equals_batch_extract(spark, tables_dir):
     got = pages.extracted(spark, out).toPandas()
     want = page_jobs.squad_table_extract(spark, tables_dir).toPandas()
     assert rows(got) == rows(want)
+    squads = pages.extracted_squad_lists(spark, out).toPandas()
+    assert rows(squads) == rows(want.rename(columns={"heading": "team", "n_rows": "players_listed"})[
+        ["team", "players_listed", "year"]])
