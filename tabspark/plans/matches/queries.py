@@ -111,7 +111,11 @@ def upsert_current_state(spark: SparkSession, state_path: str, batch: DataFrame,
         merged = merge_latest(stored.where(F.col("bucket").isin(touched)), batch)
     else:
         merged = latest_version(batch)
-    merged = materialize(merged.select(*FEED_COLUMNS, "bucket"))
+    # One task per bucket writes it, so each bucket is one set of files. The
+    # merge reads the buckets it replaces, so it is checkpointed first.
+    merged = merged.select(*FEED_COLUMNS, "bucket").repartition("bucket")
+    if stored is not None:
+        merged = materialize(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(state_path))
     if stored is None:
