@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.llm import credentials, exact_dedup, mixing, personal_data, simhash
+from tabspark.llm import credentials, decontaminate, exact_dedup, licenses, mixing, packing, personal_data, simhash, toxicity, url_filter
 from tabspark.llm.common import read_table
 
 
@@ -35,3 +35,31 @@ def exact_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = toxicity.fit(docs, read_table(spark, tables_dir, "labels").where(~toxicity.held_out()))
+    return toxicity.score_texts(docs, model).select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as token ids, packed into rows of 4,096."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), length=4096)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, exactly or with up to a fifth of the words edited."""
+    return decontaminate.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a crawl keeps every page, by its url."""
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"))
