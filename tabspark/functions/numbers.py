@@ -26,6 +26,11 @@ _NUMBER_TEXT = (
 )
 
 
+def number_text(text: Column) -> Column:
+    """The number in ``text`` as written, without surrounding white space; empty when it is none."""
+    return F.regexp_extract(text, _NUMBER_TEXT, 1)
+
+
 def parse_number(text: Column) -> Column:
     """Parse ``text`` as a double when it is a number per :data:`NUMBER_PATTERN`.
 
@@ -34,7 +39,7 @@ def parse_number(text: Column) -> Column:
     expression pass extracts the number and one cast reads it; an empty
     extraction (no match) casts to NULL.
     """
-    return F.regexp_extract(text, _NUMBER_TEXT, 1).try_cast("double")
+    return number_text(text).try_cast("double")
 
 
 def is_finite(col: Column) -> Column:

@@ -30,8 +30,13 @@ def normalize_names(animals: DataFrame, col: str = "animalname") -> DataFrame:
 
 
 def is_json_object(doc: F.Column) -> F.Column:
-    """True when ``doc`` parses as a JSON object."""
-    return F.json_object_keys(doc).isNotNull()
+    """True when the whole of ``doc`` is one JSON object.
+
+    Spark's parser stops after the first value. Inside an array, text after the
+    object is an error or another element.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), doc, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(parsed) == 1) & parsed[0].isNotNull(), F.lit(False))
 
 
 def canonicalize(metadata: DataFrame, doc: str = "doc", aliases=None) -> DataFrame:

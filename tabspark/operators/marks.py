@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tabspark.functions.grades import grade_band, one_decimal, report_line
-from tabspark.functions.numbers import parse_number
+from tabspark.functions.numbers import number_text, parse_number
 
 MARK_RANGE = (0.0, 100.0)
-# Exact decimal type for marks as written (values below 10,000). Kept narrow so
+# Exact type of a mark's own digits, and of a student's total and subject count. Their
+# quotient keeps 27 fractional digits, so an average just below a grade's bound stays below it.
+WRITTEN, TOTAL, SUBJECTS = "decimal(24,20)", "decimal(28,20)", "decimal(6,0)"
+# Decimal type for sums that a stream keeps for marks as written (values below 10,000). Kept narrow so
 # that dividing a sum of them by a count keeps 24 fractional digits.
 EXACT = "decimal(16,12)"
 
@@ -30,17 +33,20 @@ def validate_marks(entries: DataFrame, text: str = "marks", lo: float = MARK_RAN
             .drop("_number"))
 
 
-def latest_marks(validated: DataFrame) -> DataFrame:
+def latest_marks(validated: DataFrame, text: str | None = None) -> DataFrame:
     """Per (student_id, subject): the valid mark with the largest entry_id.
 
     Also the first valid entry_id (the subject's position on the report) and
-    the count of valid entries. One hash aggregation, combined map-side.
+    the count of valid entries. With the column ``text`` of marks as written,
+    ``exact`` has the mark's own digits. One aggregation, combined map-side.
     """
+    written = [F.max_by(number_text(F.col(text)).try_cast(WRITTEN), "entry_id").alias("exact")] if text else []
     valid = validated.where(F.col("reject_reason").isNull())
     return valid.groupBy("student_id", "subject").agg(
         F.max_by("value", "entry_id").alias("marks"),
         F.min("entry_id").alias("first_entry_id"),
         F.count(F.lit(1)).alias("n_entries"),
+        *written,
     )
 
 
@@ -59,14 +65,15 @@ def subject_grades(latest: DataFrame) -> DataFrame:
 def overall_grades(latest: DataFrame) -> DataFrame:
     """Average over each student's kept subjects and its grade.
 
-    The average is computed in exact decimals from the marks as written, so
+    The average is computed in exact decimals from the marks as written
+    (``exact`` of :func:`latest_marks`), so
     the grade bands compare it exactly (89.96 grades 'A' though it shows 90.0).
     """
     agg = latest.groupBy("student_id").agg(
         F.count(F.lit(1)).alias("n_subjects"),
-        F.sum(F.col("marks").cast(EXACT)).alias("_total"),
+        F.sum("exact").alias("_total"),
     )
-    exact_avg = F.col("_total") / F.col("n_subjects")
+    exact_avg = F.col("_total").cast(TOTAL) / F.col("n_subjects").cast(SUBJECTS)
     return agg.select(
         "student_id", "n_subjects",
         exact_avg.cast("double").alias("average"),

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from tabspark.session import shared_root
+
 
 def _keys(by: str | Sequence[str] | None) -> list[str]:
     if by is None:
@@ -91,8 +93,11 @@ def roc_auc(df: DataFrame, label: str, score: str, by=None) -> DataFrame:
     keys = _keys(by)
     counts = score_counts(df, label, score, by)
     ranges = counts.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    # Range bounds come from a sample that is drawn anew whenever the plan runs,
+    # so the ranges are fixed by a checkpoint before both sides of the join read them.
+    shared_root(counts.sparkSession)
     ranged = (counts.repartitionByRange(int(ranges), *keys, "score")
-              .withColumn("_range", F.spark_partition_id()))
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ranged.groupBy(*keys, "_range").agg(F.sum("neg").alias("_range_neg"))
                .withColumn("_offset", F.coalesce(F.sum("_range_neg").over(earlier), F.lit(0)))

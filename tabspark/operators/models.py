@@ -9,6 +9,8 @@ intercept unpenalised and features used as given (``standardization=False``).
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -18,14 +20,14 @@ from pyspark.sql import functions as F
 from tabspark.operators.prep import FEATURE_PREFIX, Preprocessor
 
 # Forest settings: 200 trees, seed 42, Gini impurity, bootstrap samples and the
-# square root of the feature count tried per split. MLlib caps the depth at 30;
-# the default depth is kept moderate so that trees stay cheap on large inputs.
+# square root of the feature count tried per split. Trees grow until
+# their leaves are pure or reach depth 30, the deepest that MLlib allows.
 # More nodes are split per pass over the data (a larger node-statistics budget)
 # and each row's node ids are cached between passes (checkpointed every ten
 # iterations when a checkpoint folder is set), which halves the passes.
 FOREST_TREES = 200
 FOREST_SEED = 42
-FOREST_MAX_DEPTH = 12
+FOREST_MAX_DEPTH = 30
 FOREST_MAX_BINS = 64
 FOREST_NODE_MEMORY_MB = 1024
 LOGISTIC_C = 1.0
@@ -82,8 +84,8 @@ def score(model: PipelineModel, df: DataFrame, prob: str = "prob", pred: str | N
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Persist the fitted preprocessing and classifier together (replacing ``path``)."""
-    model.write().overwrite().save(path)
+    """Persist the fitted preprocessing and classifier together, in the new folder ``path``."""
+    model.save(path)
 
 
 def load_model(path: str) -> PipelineModel:
@@ -94,8 +96,7 @@ def feature_names(model: PipelineModel, df: DataFrame, features: str = "features
     """Names of the feature vector's slots, read from its attribute metadata."""
     meta = model.transform(df.limit(0)).schema[features].metadata["ml_attr"]["attrs"]
     slots = sorted((a["idx"], a["name"]) for kind in meta.values() for a in kind)
-    return [name[len(FEATURE_PREFIX):] if name.startswith(FEATURE_PREFIX) else name
-            for _, name in slots]
+    return [unquote(name.removeprefix(FEATURE_PREFIX)) for _, name in slots]
 
 
 def importances(spark: SparkSession, model: PipelineModel, df: DataFrame) -> DataFrame:

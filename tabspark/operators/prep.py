@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from urllib.parse import quote
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -114,6 +115,10 @@ class Preprocessor:
     def feature_names(self) -> list[str]:
         return list(self.numeric) + self.one_hot_names()
 
+    def columns(self) -> list[str]:
+        """Names of the feature columns while features are assembled, without the dots that Spark takes for nesting."""
+        return [FEATURE_PREFIX + quote(n, safe=" ").replace(".", "%2E") for n in self.feature_names()]
+
     def _numeric_sql(self, c: str) -> str:
         x = f"CAST({_ident(c)} AS DOUBLE)"
         finite = f"CASE WHEN isnan({x}) OR abs({x}) = double('infinity') THEN NULL ELSE {x} END"
@@ -125,28 +130,29 @@ class Preprocessor:
 
     def statement(self) -> str:
         """SQL adding one column per feature to ``__THIS__``."""
-        parts = [f"{self._numeric_sql(c)} AS {_ident(FEATURE_PREFIX + c)}" for c in self.numeric]
+        columns = self.columns()
+        parts = [f"{self._numeric_sql(c)} AS {_ident(name)}" for c, name in zip(self.numeric, columns)]
         cat = self._category_sql()
-        parts += [f"CASE WHEN {cat} = {_lit_string(v)} THEN 1.0D ELSE 0.0D END AS {_ident(FEATURE_PREFIX + name)}"
-                  for v, name in zip(self.categories, self.one_hot_names())]
+        parts += [f"CASE WHEN {cat} = {_lit_string(v)} THEN 1.0D ELSE 0.0D END AS {_ident(name)}"
+                  for v, name in zip(self.categories, columns[len(self.numeric):])]
         return "SELECT *, " + ", ".join(parts) + " FROM __THIS__"
 
     def stages(self, output: str = "features") -> list[Transformer]:
         """Pipeline stages producing the feature vector ``output``.
 
-        The vector's attribute names are ``FEATURE_PREFIX`` + feature name, so a
-        fitted model reports importances under recoverable names.
+        The vector's attributes carry the escaped feature names of
+        :meth:`columns`, so a fitted model reports importances under recoverable names.
         """
         return [
             SQLTransformer(statement=self.statement()),
-            VectorAssembler(inputCols=[FEATURE_PREFIX + n for n in self.feature_names()],
+            VectorAssembler(inputCols=self.columns(),
                             outputCol=output, handleInvalid="error"),
         ]
 
     def feature_array(self, df: DataFrame, output: str = "features") -> DataFrame:
         """Add ``output`` as array<double> of the features, in feature order."""
         with_cols = SQLTransformer(statement=self.statement()).transform(df)
-        names = [FEATURE_PREFIX + n for n in self.feature_names()]
+        names = self.columns()
         arr = F.array(*[F.col(_ident(n)) for n in names])
         return with_cols.withColumn(output, arr).drop(*names)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabspark.operators import animals as ops
-from tabspark.plans.common import output_path
+from tabspark.plans.common import new_version, output_path
 from tabspark.sources.files import write_csv, write_json_lines
 from tabspark.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def write_normalized_animals(spark: SparkSession, tables_dir: str, out_path: str
 
 def animal_name_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_normalized_animals(
-        spark, tables_dir, output_path(spark, "animal_name_normalize", tables_dir))
+        spark, tables_dir, new_version(output_path(spark, "animal_name_normalize", tables_dir)))
 
 
 def write_canonical_metadata(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def write_canonical_metadata(spark: SparkSession, tables_dir: str, out_dir: str)
 
 def animal_metadata_canonicalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_canonical_metadata(
-        spark, tables_dir, output_path(spark, "animal_metadata_canonicalize", tables_dir))
+        spark, tables_dir, new_version(output_path(spark, "animal_metadata_canonicalize", tables_dir)))
 
 
 def animal_metadata_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

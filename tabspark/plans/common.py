@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,31 +12,35 @@ from tabspark.session import shared_path
 
 
 def output_path(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Stable output folder of ``job`` for the inputs in ``tables_dir``.
-
-    Reruns on the same inputs land in the same folder (and replace it); runs on
-    other inputs never mix with it.
-    """
+    """Output folder of ``job`` for the inputs in ``tables_dir``, which holds one version per run."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return shared_path(spark, job, digest)
 
 
+def new_version(path: str) -> str:
+    """A new folder below ``path``; names sort by the time they were made."""
+    return f"{path}/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing the whole earlier output."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """Write ``df`` as Parquet to the new folder ``path``, each partition value by few tasks."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the job's output table at ``path`` and return ``df`` itself.
+    """Write ``df`` once, to a new version folder below ``path``, and return the written table.
 
-    The returned DataFrame keeps its own lineage, so it stays valid when a
-    later run replaces the table at ``path``.
+    Each run has a folder of its own, named by its start, so the last one is
+    the job's current output and results returned earlier stay readable.
     """
-    write_table(df, path, partition_by)
-    return df
+    version = new_version(path)
+    write_table(df, version, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(version).select(df.columns)
 
 
 def materialize(df: DataFrame) -> DataFrame:

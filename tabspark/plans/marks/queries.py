@@ -33,7 +33,7 @@ def student_subject_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def student_overall_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.overall_grades(ops.latest_marks(_validated(spark, tables_dir)))
+    return ops.overall_grades(ops.latest_marks(_validated(spark, tables_dir), "marks"))
 
 
 def subject_grade_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from tabspark.functions.text import strip_all
 from tabspark.operators import team_stats
-from tabspark.operators.versions import latest_version, merge_latest
-from tabspark.plans.common import materialize, output_path, publish
+from tabspark.operators.versions import latest_version
+from tabspark.plans.common import output_path, publish
+from tabspark.session import fresh_path
 from tabspark.sources.tables import SCHEMAS, read_table
 
 FEED = "match_records"
@@ -80,54 +80,34 @@ def match_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current state
 
-STATE_BUCKETS = 64
+def current_state(spark: SparkSession, state_path: str) -> DataFrame:
+    """The newest version of every match in the match-state table."""
+    return latest_version(spark.read.schema(SCHEMAS[FEED]).parquet(state_path).select(*FEED_COLUMNS))
 
 
-def state_bucket(key: str = "match_id", buckets: int = STATE_BUCKETS) -> F.Column:
-    """Partition of the match-state table holding ``key``."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def upsert_current_state(spark: SparkSession, state_path: str, batch: DataFrame) -> DataFrame:
+    """Merge ``batch`` into the match-state table at ``state_path`` and return its current rows.
 
-
-def upsert_current_state(spark: SparkSession, state_path: str, batch: DataFrame,
-                         buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Merge ``batch`` into the match-state table at ``state_path``.
-
-    The table is partitioned by a hash bucket of ``match_id``. Only the
-    buckets the batch touches are read, merged (a newer ``loaded_at`` replaces
-    the stored row; an older or equal one changes nothing, so reapplying a
-    batch leaves the table unchanged) and replaced; the others are not
-    rewritten. The merged buckets are checkpointed before they replace the
-    files they were read from. Returns the whole table.
+    Only versions newer than the stored ones are appended, so a batch costs a
+    write of its own size, and applying it again or late changes nothing. Reads
+    keep the newest version of each match. An append becomes visible as a whole,
+    so a failed job leaves the table as it was.
     """
-    batch = batch.select(*FEED_COLUMNS).withColumn("bucket", state_bucket(buckets=buckets))
-    touched = sorted(r[0] for r in batch.select("bucket").distinct().collect())
-    state_schema = StructType([*SCHEMAS[FEED].fields, StructField("bucket", IntegerType())])
+    newest = latest_version(batch.select(*FEED_COLUMNS))
     try:
-        stored = spark.read.schema(state_schema).parquet(state_path)
-        stored.limit(0).collect()
-    except AnalysisException:
+        stored = current_state(spark, state_path)
+    except AnalysisException:   # the first batch makes the table
         stored = None
     if stored is not None:
-        merged = merge_latest(stored.where(F.col("bucket").isin(touched)), batch)
-    else:
-        merged = latest_version(batch)
-    # One task per bucket writes it, so each bucket is one set of files. The
-    # merge reads the buckets it replaces, so it is checkpointed first.
-    merged = merged.select(*FEED_COLUMNS, "bucket").repartition("bucket")
-    if stored is not None:
-        merged = materialize(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(state_path))
-    if stored is None:
-        return merged.select(*FEED_COLUMNS)
-    untouched = spark.read.schema(state_schema).parquet(state_path).where(~F.col("bucket").isin(touched))
-    return merged.unionByName(untouched).select(*FEED_COLUMNS)
+        known = stored.select(F.col("match_id").alias("_id"), F.col("loaded_at").alias("_at"))
+        newest = newest.join(known, (F.col("match_id") == F.col("_id")) & (F.col("_at") >= F.col("loaded_at")), "left_anti")
+    newest.write.mode("append").parquet(state_path)
+    return current_state(spark, state_path)
 
 
 def match_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the whole feed into its match-state table and return the table."""
-    state_path = output_path(spark, "match_current_state", tables_dir)
-    return upsert_current_state(spark, state_path, read_table(spark, tables_dir, FEED))
+    """Upsert the whole feed into a new match-state table and return its rows."""
+    return upsert_current_state(spark, fresh_path(spark, "match_current_state"), read_table(spark, tables_dir, FEED))
 
 
 # ---------------------------------------------------------------- cleaning

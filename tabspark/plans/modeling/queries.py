@@ -16,7 +16,7 @@ from pyspark.sql import Window
 
 from tabspark.operators import metrics, models, prep
 from tabspark.plans.brackets.queries import bracket_of_16
-from tabspark.plans.common import materialize, output_path, publish
+from tabspark.plans.common import materialize, new_version, output_path, publish
 from tabspark.plans.seasons.queries import finalist_modeling_table
 from tabspark.sources.tables import read_table
 
@@ -109,7 +109,7 @@ def _forest_on_training_split(spark: SparkSession, tables_dir: str):
 def finalist_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the forest, save it with its preprocessing and summarise its trees."""
     model, _ = _forest_on_training_split(spark, tables_dir)
-    models.save_model(model, output_path(spark, "finalist_forest", tables_dir))
+    models.save_model(model, new_version(output_path(spark, "finalist_forest", tables_dir)))
     trees = model.stages[-1].trees
     weights = model.stages[-1].treeWeights
     rows = [(i, t.numNodes, t.depth, float(w)) for i, (t, w) in enumerate(zip(trees, weights))]
@@ -137,7 +137,7 @@ def _train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = test
     for name, short in MODEL_NAMES.items():
         fitted = fit_logistic(train, p) if short == "logreg" else fit_forest(train, p)
-        path = output_path(spark, f"finalist_model_{short}", tables_dir)
+        path = new_version(output_path(spark, f"finalist_model_{short}", tables_dir))
         models.save_model(fitted, path)
         reloaded = models.load_model(path)
         scored = models.score(reloaded, scored, f"prob_{short}", f"pred_{short}")

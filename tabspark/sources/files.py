@@ -36,7 +36,7 @@ def _restore_empty_strings(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as header CSV at ``path``, replacing earlier output."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
@@ -61,7 +61,7 @@ def read_csv_raw(spark: SparkSession, path: str, multiline: bool = False) -> Dat
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write ``df`` as JSON Lines at ``path``, replacing earlier output."""
-    df.write.mode("overwrite").json(path)
+    df.write.json(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None,

@@ -47,6 +47,7 @@ class _TableScanner(HTMLParser):
         self.open_tables: list[list | None] = []
         self.open_headings: list[_Heading] = []
         self.last_heading: _Heading | None = None
+        self.text: list[str] = []           # parts of the text since the last tag or comment
 
     def _qualifies(self, attrs) -> bool:
         for name, value in attrs:
@@ -54,7 +55,23 @@ class _TableScanner(HTMLParser):
                 return True
         return False
 
+    def end_text(self) -> None:
+        """Add the text since the last tag or comment to the open headings, as one piece."""
+        piece = "".join(self.text).strip()
+        self.text.clear()
+        if piece:
+            for heading in self.open_headings:
+                heading.pieces.append(piece)
+
+    def close(self) -> None:
+        super().close()
+        self.end_text()
+
+    def handle_comment(self, data):
+        self.end_text()
+
     def handle_starttag(self, tag, attrs):
+        self.end_text()
         if tag in HEADINGS:
             heading = _Heading()
             self.open_headings.append(heading)
@@ -71,6 +88,7 @@ class _TableScanner(HTMLParser):
                     entry[1] += 1
 
     def handle_startendtag(self, tag, attrs):
+        self.end_text()
         if tag == "table":
             if self._qualifies(attrs):
                 self.tables.append([self.last_heading, 0])
@@ -80,16 +98,14 @@ class _TableScanner(HTMLParser):
                 self.open_headings.pop()
 
     def handle_endtag(self, tag):
+        self.end_text()
         if tag in HEADINGS and self.open_headings:
             self.open_headings.pop()
         elif tag == "table" and self.open_tables:
             self.open_tables.pop()
 
     def handle_data(self, data):
-        piece = data.strip()
-        if piece:
-            for heading in self.open_headings:
-                heading.pieces.append(piece)
+        self.text.append(data)
 
 
 def page_tables(html: str, css_class: str = TABLE_CLASS) -> list[tuple[int, str, int]]:
@@ -103,18 +119,13 @@ def page_tables(html: str, css_class: str = TABLE_CLASS) -> list[tuple[int, str,
 
 
 def spread_for_parsing(pages: DataFrame) -> DataFrame:
-    """Spread pages over the cluster's cores when the scan yields fewer splits.
+    """Deal stored pages out by id, as parsing costs far more than moving them.
 
-    Parsing is CPU-bound Python, one worker per partition. A large table scans
-    into many splits and is left as it is; a few big row groups (one split
-    each) are redistributed round-robin so every core parses.
+    A stream's pages arrive in small batches and are parsed where they are read.
     """
     if pages.isStreaming:
         return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores * 2)
-    return pages
+    return pages.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "page_id")
 
 
 def extract_tables(pages: DataFrame, css_class: str = TABLE_CLASS) -> DataFrame:

@@ -54,3 +54,10 @@ def test_csv_round_trip_keeps_quotes_padding_and_empties(spark):
     write_csv(df, path)
     back = read_csv(spark, path, "name string, n int", multiline=True)
     assert sorted(back.collect(), key=lambda r: r.n) == sorted(df.collect(), key=lambda r: r.n)
+
+
+def test_only_whole_json_objects_are_valid(spark):
+    docs = {'{"animal_name":"x"}': True, ' {"a":{"b":[1]}} ': True, "{}": True, "{'animal_name':'x'}": False,
+            '{"animal_name":"x"} trailing': False, '{"a":1},{"b":2}': False, '{"a":1': False, "[1]": False, "": False}
+    df = spark.createDataFrame([(d,) for d in docs], "doc string")
+    assert {r.doc: r.ok for r in df.select("doc", ops.is_json_object(df.doc).alias("ok")).collect()} == docs

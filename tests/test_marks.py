@@ -44,11 +44,12 @@ def test_parsing_edge_cases(spark):
 
 
 def test_exact_average_and_display(spark):
-    latest = spark.createDataFrame(
-        [(1, "a", 89.96, 1, 1), (2, "a", 72.25, 1, 1), (3, "a", 90.0, 1, 1), (3, "b", 89.9, 2, 1),
-         (3, "c", 90.1, 3, 1)],
-        "student_id long, subject string, marks double, first_entry_id long, n_entries long")
+    rows = [(1, "a", "89.96"), (2, "a", "72.25"), (3, "a", "90.0"), (3, "b", "89.9"), (3, "c", "90.1"),
+            (4, "a", "89.9999999999996")]
+    entries = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)],
+                                    "entry_id long, student_id long, subject string, marks string")
+    latest = ops.latest_marks(ops.validate_marks(entries), "marks")
     got = {r.student_id: (r.grade, r.average_display) for r in ops.overall_grades(latest).collect()}
-    assert got == {1: ("A", "90.0"), 2: ("B", "72.2"), 3: ("A+", "90.0")}
+    assert got == {1: ("A", "90.0"), 2: ("B", "72.2"), 3: ("A+", "90.0"), 4: ("A", "90.0")}
     lines = {r.subject: r.line for r in ops.subject_grades(latest).collect() if r.student_id == 3}
     assert lines["b"] == "b              :  89.9 -> Grade A"

@@ -39,7 +39,23 @@ def test_state_upsert_ignores_batch_order_and_repeats(spark, tiny_dir, tmp_path)
     for order in ([0, 1, 2], [2, 0, 1, 0]):
         path = str(tmp_path / f"state-{''.join(map(str, order))}")
         for i in order:
-            got = q.upsert_current_state(spark, path, parts[i], buckets=4)
+            got = q.upsert_current_state(spark, path, parts[i])
         assert sorted(tuple(r) for r in got.collect()) == want
-        again = q.upsert_current_state(spark, path, parts[order[0]], buckets=4)
+        again = q.upsert_current_state(spark, path, parts[order[0]])
         assert sorted(tuple(r) for r in again.collect()) == want
+
+
+def test_replaced_input_leaves_no_old_matches(spark, tiny_dir, tmp_path):
+    feed = spark.read.parquet(f"{tiny_dir}/match_records.parquet")
+    path = str(tmp_path / "match_records.parquet")
+    for part in (feed.where("match_id % 2 = 0"), feed.where("match_id % 2 = 1")):
+        part.write.mode("overwrite").parquet(path)
+        got = [r.match_id for r in q.match_current_state(spark, str(tmp_path)).collect()]
+        assert sorted(got) == sorted(r.match_id for r in part.select("match_id").distinct().collect())
+
+
+def test_landed_tables_hold_every_row_once_after_a_rerun(spark, tiny_dir):
+    feed = spark.read.parquet(f"{tiny_dir}/match_records.parquet")
+    for _ in range(2):
+        valid, rejected = q._landing(spark, tiny_dir)
+        assert valid.inputFiles() and valid.count() + rejected.count() == feed.count()

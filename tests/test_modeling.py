@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from tabspark.operators import metrics, models, prep
@@ -152,3 +153,22 @@ def test_auc_equals_pair_counting(spark):
         neg = [s for gg, l, s in rows if gg == g and l == 0]
         pairs = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
         assert abs(got[g] - pairs / (len(pos) * len(neg))) < 1e-12
+
+
+def test_auc_is_exact_with_many_distinct_scores(spark):
+    df = spark.range(100_000).selectExpr("id", "(xxhash64(id) & 1048575) / 1048576D + id * 1e-12 AS score",
+                                         "CAST((xxhash64(id, 1) & 1023) / 1024D < (xxhash64(id) & 1048575) / 1048576D AS INT) AS label")
+    rows = df.orderBy("score").toPandas()
+    n_pos = int(rows.label.sum())
+    ranks = (rows.index.to_numpy() + 1)[rows.label == 1].sum()
+    want = (ranks - n_pos * (n_pos + 1) / 2) / (n_pos * (len(rows) - n_pos))
+    for _ in range(2):
+        assert abs(metrics.roc_auc(df, "label", "score").first().roc_auc - want) < 1e-12
+
+
+def test_category_may_hold_a_dot(spark):
+    rows = [(float(i), "A.B" if i % 3 else "C`D %", i % 2) for i in range(20)]
+    df = spark.createDataFrame(rows, "x double, c string, y int").withColumn("w", F.lit(1.0))
+    p = prep.fit_preprocessor(df, ["x"], "c")
+    model = Pipeline(stages=[*p.stages(), models.logistic("y", "w", 20.0)]).fit(df)
+    assert models.feature_names(model, df) == ["x", "c_A.B", "c_C`D %"]

@@ -55,3 +55,8 @@ def test_job_equals_per_page_loop(spark, tables_dir):
                   for p in pages.itertuples() for i, h, n in page_tables(p.html))
     assert got == want
     assert len(got) > 0
+
+
+def test_heading_text_is_stripped_as_a_whole():
+    page = '<h2> A < B </h2><table class="wikitable"></table><h2>C<!-- --> D</h2><table class="wikitable"></table>'
+    assert page_tables(page) == [(0, "A < B", -1), (1, "CD", -1)]

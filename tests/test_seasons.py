@@ -41,15 +41,9 @@ def test_approx_fill_respects_rank_bound(spark, tables_dir):
     assert len(got) == len(base)
     assert sorted(zip(got.year, got.team)) == sorted(zip(base.year, base.team))
     # Each year's fill value must be an acceptable median of that year's known sizes.
-    merged = base.assign(_i=range(len(base)))
-    known = merged.dropna(subset=["players_listed"])
-    first_pass = {}
-    for year, grp in known.groupby("year"):
-        first_pass[year] = list(grp.players_listed)
-    got_sorted = got.sort_values(["year", "team", "players_listed"]).reset_index(drop=True)
-    for year, grp in got_sorted.groupby("year"):
-        missing_before = base[(base.year == year) & base.players_listed.isna()]
-        if year in first_pass and len(missing_before):
-            fills = set(grp.players_listed) - set(first_pass[year])
-            for m in fills:
-                assert _within_bound(first_pass[year], m)
+    known = {year: list(grp.players_listed) for year, grp in base.dropna(subset=["players_listed"]).groupby("year")}
+    missing = base[base.players_listed.isna()][["year", "team"]].merge(got, on=["year", "team"])
+    checked = missing[missing.year.isin(known)]
+    assert len(checked)
+    for row in checked.itertuples():
+        assert _within_bound(known[row.year], row.players_listed)
