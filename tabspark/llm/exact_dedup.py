@@ -29,8 +29,9 @@ def mixed(keys: np.ndarray, seed: int) -> np.ndarray:
 
 def slots_of(hashes: np.ndarray, segment: int, segments: int) -> np.ndarray:
     """The three slots of each hash, in three consecutive segments."""
-    first = (hashes >> np.uint64(32)) % np.uint64(segments)
-    places = [(hashes >> np.uint64(s)) % np.uint64(segment) for s in (0, 11, 22)]
+    first = (hashes >> np.uint64(8)) % np.uint64(segments)   # the low byte is the key's mark
+    other = mixed(hashes, 0x5851F42D4C957F2D)
+    places = [(other >> np.uint64(s)) % np.uint64(segment) for s in (0, 21, 42)]
     return np.stack([(first + np.uint64(i)) * np.uint64(segment) + p for i, p in enumerate(places)], axis=1).astype(np.int64)
 
 
