@@ -37,12 +37,18 @@ def latest_version(
     )
 
 
-def merge_latest(current: DataFrame, batch: DataFrame, key: str = "match_id",
-                 version: str = "loaded_at") -> DataFrame:
-    """Upsert ``batch`` into ``current``: a newer version replaces the stored row.
+def version_history(df: DataFrame, key: str = "match_id", version: str = "loaded_at") -> DataFrame:
+    """Every delivered version of every ``key``: its number, validity and changed columns.
 
-    An older or equal version changes nothing, so the merge is idempotent,
-    commutative and associative: the result never depends on how a feed is cut
-    into batches, their order, or a batch being applied twice.
+    Rows equal in (key, version) must be identical and count once. A version is
+    valid from its delivery to the next one's; ``valid_to`` is NULL for the newest.
+    ``changed_columns`` names, in alphabetical order, the columns that differ
+    from the version before.
     """
-    return latest_version(current.unionByName(batch), key, version, current.columns)
+    others = [c for c in df.columns if c not in (key, version)]
+    by_time = Window.partitionBy(key).orderBy(version)
+    changed = [F.when((F.lag(version).over(by_time)).isNotNull() & ~F.col(c).eqNullSafe(F.lag(c).over(by_time)), F.lit(c))
+               for c in sorted(others)]
+    return df.dropDuplicates([key, version]).select(
+        key, F.row_number().over(by_time).cast("int").alias("version_no"), F.col(version).alias("valid_from"),
+        F.lead(version).over(by_time).alias("valid_to"), F.array_compact(F.array(*changed)).alias("changed_columns"), *others)

@@ -15,7 +15,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tabspark.functions.text import strip_all
 from tabspark.operators import team_stats
-from tabspark.operators.versions import latest_version
+from tabspark.operators.versions import latest_version, version_history
 from tabspark.plans.common import output_path, publish
 from tabspark.session import fresh_path
 from tabspark.sources.tables import SCHEMAS, read_table
@@ -248,3 +248,26 @@ def team_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("n_variants") > 1)
         .select("name_key", "n_variants", "sides", "variants")
     )
+
+
+# ---------------------------------------------------------------- deliveries
+
+LATE_SECONDS = 30 * 24 * 3600
+
+
+def match_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return every delivered version of every match, with what it changed."""
+    return publish(version_history(read_table(spark, tables_dir, FEED)), output_path(spark, "match_version_history", tables_dir))
+
+
+def feed_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery lag of feed rows per competition and year: exact median and 95th percentile, and the share later than 30 days.
+
+    It sizes the watermarks and state retention of streams over the feed.
+    """
+    lag = F.expr("timestampdiff(MICROSECOND, played_at, loaded_at) / 1e6D")
+    rows = read_table(spark, tables_dir, FEED).select("competition", "year", lag.alias("lag"))
+    return rows.groupBy("competition", "year").agg(
+        F.count("*").alias("n_rows"), F.percentile("lag", F.array(F.lit(0.5), F.lit(0.95))).alias("p"),
+        F.avg((F.col("lag") > LATE_SECONDS).cast("int")).alias("late_share"),
+    ).select("competition", "year", "n_rows", F.col("p")[0].alias("median_lag_s"), F.col("p")[1].alias("p95_lag_s"), "late_share")

@@ -30,17 +30,17 @@ CLUSTER_CONF = {
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, checkpoints and job output.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``. When the
-    session has none, a folder beside the warehouse (a shared file system on a
-    cluster) is taken and registered as the checkpoint folder.
+    It is the folder the cluster names in ``spark.checkpoint.dir``, or the one
+    the session was given with ``setCheckpointDir``. Where both are unset, as in
+    tests, a folder beside the warehouse is taken, which executors share too.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named and not sc.getCheckpointDir():
+        sc.setCheckpointDir(named)
+    root = named or sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = posixpath.join(warehouse.rstrip("/"), "_tabspark_checkpoints")
+        root = posixpath.join(spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "_tabspark_checkpoints")
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tabspark.operators.versions import version_history
 from tabspark.plans import reference_sql
 from tabspark.plans.matches import queries as q
 from tests.oracle import assert_same
@@ -19,6 +20,7 @@ JOBS = [
     "years_present",
     "unmatched_team_names",
     "team_name_variants",
+    "feed_delivery_lag",
     "match_clean",
     "match_feed_ingest",
     "match_feed_quarantine",
@@ -59,3 +61,14 @@ def test_landed_tables_hold_every_row_once_after_a_rerun(spark, tiny_dir):
     for _ in range(2):
         valid, rejected = q._landing(spark, tiny_dir)
         assert valid.inputFiles() and valid.count() + rejected.count() == feed.count()
+
+
+def test_version_history_names_what_changed(spark, tiny_dir):
+    rows = [(1, 10, "a", None), (1, 10, "a", None), (1, 20, "b", None), (1, 30, "b", None), (1, 40, "b ", 5), (2, 15, None, 1)]
+    df = spark.createDataFrame(rows, "match_id long, loaded_at long, stage string, goals int")
+    got = sorted(tuple(r) for r in version_history(df).collect())
+    assert got == [
+        (1, 1, 10, 20, [], "a", None), (1, 2, 20, 30, ["stage"], "b", None), (1, 3, 30, 40, [], "b", None),
+        (1, 4, 40, None, ["goals", "stage"], "b ", 5), (2, 1, 15, None, [], None, 1)]
+    history = q.match_version_history(spark, tiny_dir).where("valid_to IS NULL")
+    assert sorted(r.match_id for r in history.collect()) == sorted(r.match_id for r in q.match_current_state(spark, tiny_dir).collect())
