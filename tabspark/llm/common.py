@@ -29,6 +29,12 @@ def save(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``dropped``; rows without one stay."""
+    ids = dropped.select(F.col("doc_id").alias("_dropped")).distinct()
+    return docs.join(ids, docs["doc_id"] == ids["_dropped"], "left_anti")
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     return F.translate(text, UPPER, UPPER.lower())

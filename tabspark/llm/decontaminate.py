@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabspark.llm.common import typed
+from tabspark.llm.common import typed, without
 from tabspark.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -214,5 +214,4 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item; rows without a ``doc_id`` stay."""
-    leaking = find_leaks(docs, benchmark, similarity).select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, find_leaks(docs, benchmark, similarity))

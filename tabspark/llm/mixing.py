@@ -106,9 +106,9 @@ def document_copies(docs: DataFrame) -> DataFrame:
 
 def mix(docs: DataFrame) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as :func:`document_copies` says."""
-    found = document_copies(docs).where("copies <> 1").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    columns = [F.col(f"d.`{c}`") for c in docs.columns]
+    found = document_copies(docs).where("copies <> 1").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    row = F.struct("d.*")
     return (
         docs.alias("d").join(found.alias("f"), F.expr("d.doc_id = f.doc_id"), "left")
-        .select(*columns, F.explode(F.array_repeat(F.lit(0), F.coalesce("f._copies", F.lit(1)))).alias("_copy")).drop("_copy")
+        .select(F.explode(F.array_repeat(row, F.coalesce("f.copies", F.lit(1)))).alias("row")).select("row.*")
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabspark.llm.common import save
+from tabspark.llm.common import save, without
 from tabspark.llm.components import connected_components
 from tabspark.workers import ship_by_value
 
@@ -19,7 +19,7 @@ ship_by_value(__name__)
 
 BITS = 64
 HASH_SEED = 42
-CHUNK = 1024            # most fingerprints of a bucket that one side of a join unit holds
+CHUNK = 1024            # most fingerprints of a trie that one side of a join unit holds
 BLOCK_ROWS = 100_000    # rows that are joined at once in a task
 FRONTIER = 1_000_000    # node pairs that are expanded at once
 
@@ -163,29 +163,33 @@ def _join_units(max_bits: int):
     return run
 
 
-def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
+def agreement_masks(max_bits: int, agreeing: int) -> list[int]:
+    """Signed 64-bit masks: the bits that two fingerprints within ``max_bits`` bits share fully under one of them, at least."""
+    edges = np.linspace(0, BITS, max_bits + agreeing + 1).astype(int).tolist()
+    runs = [(1 << hi) - (1 << lo) for lo, hi in zip(edges[:-1], edges[1:])]
+    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in map(sum, combinations(runs, agreeing))]
+
+
+def near_links(prints: DataFrame, max_bits: int, agreeing: int = 2) -> DataFrame:
     """Edges that connect all fingerprints within ``max_bits`` bits of each other.
 
-    ``prints`` has distinct ``fp`` with an id ``rep``. Two fingerprints that
-    differ in at most k bits agree on one of k + 1 runs of bits, so each run in
-    turn is moved to the top and its value names the subtrie to join. A subtrie
-    of more than ``CHUNK`` fingerprints is dealt out in chunks, and every pair of
+    ``prints`` has distinct ``fp`` with an id ``rep``. Cut into k + ``agreeing`` runs of
+    bits, two fingerprints that differ in at most k bits agree on ``agreeing`` of the
+    runs. So the fingerprints that agree on a choice of runs form a trie that is
+    joined with itself. More agreeing runs give more but far smaller tries: two suit billions of
+    fingerprints. A trie of more than ``CHUNK`` fingerprints is dealt out in chunks, and every pair of
     chunks is a join unit of its own. Units return a spanning forest of their
     links, never all pairs.
     """
-    edges = np.linspace(0, BITS, max_bits + 2).astype(int)
-    turned = [
-        F.struct(F.lit(i).alias("run"), (F.shiftleft("fp", int(lo)).bitwiseOR(F.shiftrightunsigned("fp", int(BITS - lo))) if lo else F.col("fp")).alias("value"), F.lit(int(BITS - (hi - lo))).alias("_low"))
-        for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:]))
-    ]
-    keyed = prints.select("rep", F.inline(F.array(*turned))).select("rep", "value", "run", F.expr("shiftrightunsigned(value, _low)").alias("top"))
-    crowded = save(keyed.groupBy("run", "top").count().where(F.col("count") > CHUNK))
+    choices = F.array(*(F.struct(F.lit(m).cast("long").alias("mask"), F.col("fp").bitwiseAND(F.lit(m).cast("long")).alias("shared")) for m in agreement_masks(max_bits, agreeing)))
+    keyed = prints.select("rep", F.col("fp").alias("value"), F.inline(choices)).select("rep", "value", F.xxhash64("mask", "shared").alias("trie"))
+    crowded = save(keyed.groupBy("trie").count().where(F.col("count") > CHUNK))
     chunks = F.coalesce(F.ceil(F.col("count") / CHUNK), F.lit(1)).cast("int")
     dealt = (
-        keyed.join(crowded, ["run", "top"], "left")
-        .select("rep", "value", "run", "top", F.pmod(F.xxhash64("value"), chunks).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"))
+        keyed.join(crowded, "trie", "left")
+        .select("rep", "value", "trie", F.pmod(F.xxhash64("value"), chunks).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("other"))
         .select(
-            "rep", "value", F.xxhash64("run", "top", F.least("own", "other"), F.greatest("own", "other")).alias("unit"),
+            "rep", "value", F.xxhash64("trie", F.least("own", "other"), F.greatest("own", "other")).alias("unit"),
             F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"))
     )
     return dealt.repartition("unit").sortWithinPartitions("unit").mapInArrow(_join_units(max_bits), "a long, b long")
@@ -211,4 +215,4 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is the smallest of its near-duplicate group."""
     found = near_duplicates(docs, shingle_words, max_bits)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, found.where("doc_id <> component_id"))

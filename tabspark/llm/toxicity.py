@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabspark.llm.common import map_texts
+from tabspark.llm.common import map_texts, without
 from tabspark.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -171,5 +171,4 @@ def held_out(doc_id: str = "doc_id"):
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``; rows without a ``doc_id`` stay."""
-    toxic = score_texts(docs, fit(docs, labels.where(~held_out()))).where(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, score_texts(docs, fit(docs, labels.where(~held_out()))).where(F.col("score") >= threshold))
