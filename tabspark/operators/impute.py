@@ -20,15 +20,18 @@ def median_expr(col: Column, approximate: bool = False, accuracy: int = 10000) -
     return F.median(col).cast("double")
 
 
-def fill_group_median(df: DataFrame, col: str, by: str, approximate: bool = False) -> DataFrame:
+def fill_group_median(df: DataFrame, col: str, by: str, approximate: bool = False, few_groups: bool = False) -> DataFrame:
     """Fill NULL (and non-finite) ``col`` with the median of its ``by`` group.
 
     The medians are one row per group, aggregated once and joined back on
-    ``by``; groups with no values keep NULL.
+    ``by``; groups with no values keep NULL. Where the caller knows that there
+    are ``few_groups``, the medians are broadcast and the rows stay in place.
     """
     value = finite_or_null(F.col(col).cast("double"))
     df = df.withColumn(col, value)
     medians = df.groupBy(by).agg(median_expr(F.col(col), approximate).alias("_group_median"))
+    if few_groups:
+        medians = F.broadcast(medians)
     return (df.join(medians, by, "left")
             .withColumn(col, F.coalesce(F.col(col), F.col("_group_median")))
             .drop("_group_median"))

@@ -25,8 +25,9 @@ UNKNOWN_CATEGORY = "UNKNOWN"
 # Prefix of the preprocessed feature columns added next to the input columns.
 FEATURE_PREFIX = "_f_"
 
-# Bits of the row hash used to bucket rows when ranking them for the split.
+# Bits of the row hash that name its bucket when the split looks for a class's boundary.
 SPLIT_BUCKET_BITS = 20
+COPIES_AT_ONCE = 100_000   # numbers of equal rows that are held at once
 
 
 # ---------------------------------------------------------------- split
@@ -44,40 +45,54 @@ def _quotas(class_counts: dict, test_size: float) -> dict:
     return quota
 
 
+def _by_class(label: str, values: dict) -> Column:
+    """The value of each row's class, NULL for a class without one."""
+    found = F.lit(None)
+    for c, value in values.items():
+        found = F.when(F.col(label).eqNullSafe(F.lit(c)), value).otherwise(found)
+    return found
+
+
+def _edges(counts: DataFrame, label: str, value: str, quota: dict) -> dict:
+    """Per class, the ``value`` at which its ``quota`` of rows is reached, and how many of that value's rows it takes."""
+    earlier = Window.partitionBy(label).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    take = _by_class(label, quota) - F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    rows = counts.withColumn("_take", take).where((F.col("_take") > 0) & (F.col("_take") <= F.col("_n")))
+    return {r[0]: (r[1], r[2]) for r in rows.select(label, value, "_take").collect()}
+
+
 def stratified_split(df: DataFrame, label: str, test_size: float = 0.2, seed: int = 42,
                      out: str = "split") -> DataFrame:
     """Add ``out`` = 'test' or 'train' with exact, stratified test counts.
 
     Every row gets a 64-bit hash of ``seed`` and its values; within a class the
     rows with the smallest hashes are test rows, so the choice never depends on
-    partitioning or row order. Instead of ranking a whole class in one task,
-    rows are counted per (class, hash bucket); the small cumulative table finds
-    each class's boundary bucket, and only that bucket's rows are ranked.
+    partitioning or row order. Counts per (class, hash bucket), then per hash
+    of the bucket where a class's quota ends, give one boundary per class. The
+    rows stay in place and are compared with it. Only rows on a boundary,
+    which are copies of each other, are counted and written out anew, so that exactly the quota is taken.
     """
     cols = [F.col(c) for c in df.columns]
     hashed = (df.withColumn("_h", F.xxhash64(F.lit(seed), *cols))
-              .withColumn("_b", F.shiftrightunsigned(F.col("_h"), 64 - SPLIT_BUCKET_BITS)))
-    counts = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_k"))
-    class_counts = {r[0]: r[1] for r in counts.groupBy(label).agg(F.sum("_k")).collect()}
-    quota = _quotas(class_counts, test_size)
-    quota_expr = None
-    for c, q in quota.items():
-        cond = F.col(label).isNull() if c is None else (F.col(label) == F.lit(c))
-        quota_expr = F.when(cond, q) if quota_expr is None else quota_expr.when(cond, q)
-    cum = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    bounds = (counts.withColumn("_before", F.coalesce(F.sum("_k").over(cum), F.lit(0)))
-              .withColumn("_quota", quota_expr)
-              .where((F.col("_before") < F.col("_quota"))
-                     & (F.col("_before") + F.col("_k") >= F.col("_quota")))
-              .select(label, F.col("_b").alias("_edge"), (F.col("_quota") - F.col("_before")).alias("_take")))
-    placed = hashed.join(bounds, [label], "left")
-    edge_rows = placed.where(F.col("_b") == F.col("_edge"))
-    rank = Window.partitionBy(label, "_b").orderBy("_h", *cols)
-    edge = edge_rows.withColumn(
-        out, F.when(F.row_number().over(rank) <= F.col("_take"), "test").otherwise("train"))
-    others = placed.where(F.col("_edge").isNull() | (F.col("_b") != F.col("_edge"))).withColumn(
-        out, F.when(F.col("_edge").isNotNull() & (F.col("_b") < F.col("_edge")), "test").otherwise("train"))
-    return edge.unionByName(others).select(*df.columns, out)
+              .withColumn("_b", F.shiftright("_h", 64 - SPLIT_BUCKET_BITS)))
+    counts = hashed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    quota = _quotas({r[0]: r[1] for r in counts.groupBy(label).agg(F.sum("_n")).collect()}, test_size)
+    buckets = _edges(counts, label, "_b", quota)
+    in_bucket = hashed.where(F.col("_b") == _by_class(label, {c: b for c, (b, _) in buckets.items()}))
+    hashes = _edges(in_bucket.groupBy(label, "_h").agg(F.count(F.lit(1)).alias("_n")), label, "_h",
+                    {c: take for c, (_, take) in buckets.items()})
+
+    edge = _by_class(label, {c: h for c, (h, _) in hashes.items()}).cast("long")
+    test = F.lit("test")
+    clear = hashed.where(~F.col("_h").eqNullSafe(edge)).withColumn(out, F.when(F.col("_h") < edge, test).otherwise("train"))
+    earlier = Window.partitionBy(label).orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    take = _by_class(label, {c: take for c, (_, take) in hashes.items()}) - F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    copies = (
+        hashed.where(F.col("_h") == edge).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).withColumn("_take", take)
+        .withColumn("_from", F.explode(F.sequence(F.lit(1), F.col("_n"), F.lit(COPIES_AT_ONCE))))
+        .withColumn("_copy", F.explode(F.sequence("_from", F.least(F.col("_n"), F.col("_from") + COPIES_AT_ONCE - 1))))
+        .withColumn(out, F.when(F.col("_copy") <= F.col("_take"), test).otherwise("train")))
+    return clear.select(*df.columns, out).unionByName(copies.select(*df.columns, out))
 
 
 # ---------------------------------------------------------------- preprocessing

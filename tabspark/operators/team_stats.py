@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from tabspark.functions.numbers import safe_ratio
 from tabspark.functions.text import strip_all, text_before
@@ -21,6 +22,11 @@ HOME_GOALS, AWAY_GOALS = "home_team_goals", "away_team_goals"
 STAT_COLUMNS = ["match_id", "loaded_at", "year", HOME, AWAY, HOME_GOALS, AWAY_GOALS]
 
 
+def loose_name(col: Column) -> Column:
+    """A team name without markup tags and surrounding white space, lower-cased."""
+    return F.lower(strip_all(F.regexp_replace(col, "<[^>]*>", "")))
+
+
 def match_winner(home: Column, away: Column, home_goals: Column, away_goals: Column) -> Column:
     """The side with strictly more goals; NULL on a draw or a missing score."""
     return F.when(home_goals > away_goals, home).when(home_goals < away_goals, away)
@@ -54,14 +60,15 @@ def _drawn(gf: Column, ga: Column) -> Column:
     return F.when(gf == ga, 1).otherwise(0)
 
 
-def season_totals(sides: DataFrame, keys: list[str]) -> DataFrame:
-    """Sum side rows per ``keys``: goals for/against (NULL as 0), matches, wins."""
+def season_totals(sides: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """Sum side rows per ``keys``: goals for/against (NULL as 0), matches, wins and ``more``."""
     gf, ga = F.col("goals_for"), F.col("goals_against")
     return sides.groupBy(*keys).agg(
         F.sum(F.coalesce(gf, F.lit(0))).cast("bigint").alias("goals_for"),
         F.sum(F.coalesce(ga, F.lit(0))).cast("bigint").alias("goals_against"),
         F.count(F.lit(1)).alias("matches_played"),
         F.sum(_won(gf, ga)).cast("bigint").alias("wins"),
+        *more,
     )
 
 
@@ -78,15 +85,57 @@ def team_season_stats(current: DataFrame) -> DataFrame:
     Columns: year, team, goals_for, goals_against, matches_played, goal_diff,
     wins, win_rate.
     """
-    totals = season_totals(side_rows(complete_matches(current), "year"), ["year", "team"])
+    return _with_rates(season_totals(side_rows(complete_matches(current), "year"), ["year", "team"]))
+
+
+def _with_rates(totals: DataFrame, *more: str | Column) -> DataFrame:
     return totals.select(
         "year", "team", "goals_for", "goals_against", "matches_played",
         (F.col("goals_for") - F.col("goals_against")).alias("goal_diff"),
         "wins",
         safe_ratio(F.col("wins"), F.col("matches_played")).alias("win_rate"),
+        *more,
     )
 
 
+def labelled_season_stats(current: DataFrame, final: Column) -> DataFrame:
+    """:func:`team_season_stats` with ``is_finalist``: 1 if the team played a match for which ``final`` holds.
+
+    Statistics and label come from one aggregation. A match that lacks the other
+    side's name counts for the label only.
+    """
+    complete = F.col(HOME).isNotNull() & F.col(AWAY).isNotNull()
+    matches = current.where(F.col("year").isNotNull()).select("*", final.alias("_final"), complete.alias("_complete"))
+    sides = side_rows(matches, "year", "_final", "_complete").where(F.col("team").isNotNull())
+    goals = {c: F.when(F.col("_complete"), F.col(c)) for c in ("goals_for", "goals_against")}
+    totals = season_totals(
+        sides.withColumns(goals), ["year", "team"],
+        F.count_if("_complete").alias("_played"), F.max(F.col("_final").cast("int")).alias("_label"))
+    return _with_rates(
+        totals.where(F.col("_played") > 0).withColumn("matches_played", F.col("_played")),
+        F.coalesce("_label", F.lit(0)).alias("is_finalist"))
+
+
+def group_standings(current: DataFrame) -> DataFrame:
+    """The final table of every group of every edition.
+
+    Groups are the stages that start with 'group '. Spellings of a team that
+    differ only by markup, surrounding white space or case are one team. A win gives
+    3 points and a draw 1. Teams equal in points, goal difference and goals share a position.
+    """
+    stage = F.lower(strip_all(F.col("stage")))
+    names = {c: loose_name(F.col(c)) for c in (HOME, AWAY)}
+    played = current.where(stage.startswith("group ")).dropna(subset=[HOME, AWAY, HOME_GOALS, AWAY_GOALS])
+    sides = side_rows(played.withColumn("group_name", stage).withColumns(names).where(F.col(HOME) != F.col(AWAY)), "edition_id", "group_name")
+    gf, ga = F.col("goals_for"), F.col("goals_against")
+    table = sides.groupBy("edition_id", "group_name", "team").agg(
+        F.count("*").alias("played"), F.count_if(gf > ga).alias("won"), F.count_if(gf == ga).alias("drawn"), F.count_if(gf < ga).alias("lost"),
+        F.sum(gf).alias("goals_for"), F.sum(ga).alias("goals_against"),
+    ).withColumn("points", 3 * F.col("won") + F.col("drawn"))
+    best_first = Window.partitionBy("edition_id", "group_name").orderBy(F.desc("points"), (gf - ga).desc(), gf.desc())
+    return table.withColumn("position", F.rank().over(best_first))
+
+
 def team_season_stats_text_wins(current: DataFrame, delimiter: str = "after") -> DataFrame:
     """Team-season statistics whose wins come from the win-conditions text.
 

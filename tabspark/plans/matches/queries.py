@@ -150,6 +150,11 @@ def edition_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return team_stats.edition_results(current_matches(spark, tables_dir, cols))
 
 
+def group_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results, goals, points and position of every team in every group."""
+    return team_stats.group_standings(current_matches(spark, tables_dir, team_stats.STAT_COLUMNS + ["edition_id", "stage"]))
+
+
 def team_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return team_stats.career_summary(current_matches(spark, tables_dir, team_stats.STAT_COLUMNS))
 
@@ -221,11 +226,6 @@ def unmatched_team_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def loose_name(col: F.Column) -> F.Column:
-    """A team name without markup tags and surrounding white space, lower-cased."""
-    return F.lower(strip_all(F.regexp_replace(col, "<[^>]*>", "")))
-
-
 def team_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed team names that differ only by markup, surrounding white space or case.
 
@@ -239,7 +239,7 @@ def team_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
         cur.select(F.explode(F.array("home_team_name", "away_team_name")).alias("team"))
         .where(F.col("team").isNotNull())
         .groupBy("team").agg(F.count(F.lit(1)).alias("sides"))
-        .withColumn("name_key", loose_name(F.col("team")))
+        .withColumn("name_key", team_stats.loose_name(F.col("team")))
     )
     return (
         names.groupBy("name_key")

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tabspark.operators import metrics, models, prep
+from tabspark.operators import metrics, models, prep, team_stats
 from tabspark.plans.brackets.queries import bracket_of_16
 from tabspark.plans.common import materialize, new_version, output_path, publish
-from tabspark.plans.seasons.queries import finalist_modeling_table
+from tabspark.plans.matches.queries import current_matches
+from tabspark.plans.seasons.queries import MODEL_YEARS, finalist_modeling_table
 from tabspark.sources.tables import read_table
 
 LABEL = "is_finalist"
@@ -101,7 +102,7 @@ def finalist_logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _forest_on_training_split(spark: SparkSession, tables_dir: str):
     """Forest on the training split, with preprocessing fitted on the whole table."""
     rows, p = _whole_table_prep(spark, tables_dir)
-    split = prep.stratified_split(rows, LABEL, TEST_SIZE, SPLIT_SEED)
+    split = materialize(prep.stratified_split(rows, LABEL, TEST_SIZE, SPLIT_SEED))
     train = split.where(F.col("split") == "train").drop("split")
     return fit_forest(train, p), rows
 
@@ -130,7 +131,7 @@ def _train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit both models on the training split (preprocessing fitted on training rows
     only), save and reload them, and return the test rows with every model's
     probability and predicted class."""
-    split = split_rows(spark, tables_dir)
+    split = materialize(split_rows(spark, tables_dir))
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     p = prep.fit_preprocessor(train, NUMERIC, CATEGORICAL)
@@ -193,6 +194,26 @@ def candidate_finalist_ranking(spark: SparkSession, tables_dir: str) -> DataFram
     return publish(ranked, output_path(spark, "candidate_finalist_ranking", tables_dir))
 
 
+def match_winner_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likelier winner of every match played, by the two teams' finalist probabilities, beside the real one.
+
+    Equal probabilities go to the away team. Repeated modeling rows of a team
+    and year count as one, that of the least probability.
+    """
+    model, rows = _forest_on_training_split(spark, tables_dir)
+    probability = materialize(models.score(model, rows, "prob").groupBy("year", "team").agg(F.min("prob").alias("prob")))
+    played = team_stats.complete_matches(current_matches(spark, tables_dir, team_stats.STAT_COLUMNS)).where(F.col("year").between(*MODEL_YEARS))
+    for side in ("home", "away"):
+        name = f"{side}_team_name"
+        played = played.join(probability.withColumnsRenamed({"team": name, "prob": f"prob_{side}"}), ["year", name], "left")
+    home, away = F.col("home_team_name"), F.col("away_team_name")
+    winner = team_stats.match_winner(home, away, F.col("home_team_goals"), F.col("away_team_goals"))
+    return played.select(
+        "match_id", "year", home.alias("home_team"), away.alias("away_team"), "prob_home", "prob_away",
+        F.when(F.col("prob_home") > F.col("prob_away"), home).otherwise(away).alias("predicted_winner"), winner.alias("winner"),
+    ).withColumn("correct", F.col("predicted_winner") == F.col("winner"))
+
+
 def matches_to_champion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole workflow: raw matches to the modeling table, the forest, scored
     candidates, every cohort's 16-team bracket and its predicted champion.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -10,9 +10,11 @@ from tabspark.functions.numbers import finite_or_null
 from tabspark.functions.text import strip_all
 from tabspark.operators import team_stats
 from tabspark.operators.impute import fill_global_median, fill_group_median
+from tabspark.operators.versions import latest_version
 from tabspark.plans.common import materialize, output_path, publish
 from tabspark.plans.matches.queries import current_matches
-from tabspark.sources.tables import read_table
+from tabspark.sources.files import read_exports
+from tabspark.sources.tables import SCHEMAS, read_table
 
 MODEL_YEARS = (1998, 2022)
 ETL_COLUMNS = [
@@ -54,6 +56,24 @@ def build_team_season_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched.select(*ETL_COLUMNS)
 
 
+def run_etl_from_exports(spark: SparkSession, matches: list[str], registry: str, squads: str, out_path: str) -> DataFrame:
+    """The ETL job over CSV exports: several match files, whose columns may differ, the registry and the squads.
+
+    Without a file at ``squads``, ``players_listed`` is NULL in every row.
+    """
+    current = latest_version(read_exports(spark, matches, SCHEMAS["match_records"]), columns=team_stats.STAT_COLUMNS)
+    enriched = enrich(
+        team_stats.team_season_stats(current),
+        read_exports(spark, [squads], SCHEMAS["squad_lists"], optional=True),
+        read_exports(spark, [registry], SCHEMAS["team_registry"]))
+    return publish(enriched.select(*ETL_COLUMNS), out_path)
+
+
+def import_squads(spark: SparkSession, path: str) -> DataFrame:
+    """Squad sizes from a CSV export, team names without surrounding white space."""
+    return read_exports(spark, [path], SCHEMAS["squad_lists"]).withColumn("team", strip_all(F.col("team")))
+
+
 def run_team_season_etl(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
     """The ETL job: feed, squad sizes and registry from ``tables_dir`` into the
     team-season table at ``out_path`` (replaced on every run)."""
@@ -103,46 +123,26 @@ def top_win_rate_per_year(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 # ---------------------------------------------------------------- finalist labels
 
-def finalist_pairs(current: DataFrame, true_final: bool = False) -> DataFrame:
-    """Distinct (year, team) that played a 'final' match.
-
-    By default a stage containing 'final' in any case counts (so quarter- and
-    semi-finals do); with ``true_final`` only a stage equal to 'final'.
-    """
-    is_final = (team_stats.is_final_stage(F.col("stage")) if true_final
-                else team_stats.mentions_final(F.col("stage")))
-    sides = team_stats.side_rows(current.where(is_final & F.col("year").isNotNull()), "year")
-    return sides.where(F.col("team").isNotNull()).select("year", "team").distinct()
-
-
-def label_finalists(stats: DataFrame, finalists: DataFrame) -> DataFrame:
-    """``is_finalist`` 1 when (year, team) is among ``finalists`` (distinct), else 0."""
-    flagged = finalists.withColumn("_finalist", F.lit(1))
-    return (stats.join(flagged, ["year", "team"], "left")
-            .withColumn("is_finalist", F.coalesce(F.col("_finalist"), F.lit(0)))
-            .drop("_finalist"))
-
-
-def _labels(spark: SparkSession, tables_dir: str, true_final: bool) -> DataFrame:
+def _labels(spark: SparkSession, tables_dir: str, final: Column) -> DataFrame:
     cur = current_matches(spark, tables_dir, team_stats.STAT_COLUMNS + ["stage"])
-    stats = team_stats.team_season_stats(cur).select("year", "team")
-    return label_finalists(stats, finalist_pairs(cur, true_final)).select("year", "team", "is_finalist")
+    return team_stats.labelled_season_stats(cur, final).select("year", "team", "is_finalist")
 
 
 def finalists_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year, the sorted distinct names of teams in any match whose stage mentions 'final'."""
     cur = current_matches(spark, tables_dir, team_stats.STAT_COLUMNS + ["stage"])
-    return (finalist_pairs(cur)
+    finals = cur.where(team_stats.mentions_final(F.col("stage")) & F.col("year").isNotNull())
+    return (team_stats.side_rows(finals, "year").where(F.col("team").isNotNull())
             .groupBy("year")
-            .agg(F.sort_array(F.collect_list("team")).alias("finalists")))
+            .agg(F.sort_array(F.collect_set("team")).alias("finalists")))
 
 
 def finalist_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _labels(spark, tables_dir, true_final=False)
+    return _labels(spark, tables_dir, team_stats.mentions_final(F.col("stage")))
 
 
 def true_finalist_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _labels(spark, tables_dir, true_final=True)
+    return _labels(spark, tables_dir, team_stats.is_final_stage(F.col("stage")))
 
 
 # ---------------------------------------------------------------- modeling table
@@ -155,14 +155,13 @@ def modeling_base(spark: SparkSession, tables_dir: str, years=MODEL_YEARS) -> Da
     """
     cur = current_matches(spark, tables_dir, team_stats.STAT_COLUMNS + ["stage"])
     cur = cur.where(F.col("year").between(*years))
-    stats = team_stats.team_season_stats(cur)
+    stats = team_stats.labelled_season_stats(cur, team_stats.mentions_final(F.col("stage")))
     squads = (read_table(spark, tables_dir, "squad_lists")
               .where(F.col("year").isNotNull())
               .select("year", strip_all(F.col("team")).alias("team"), "players_listed"))
     registry = read_table(spark, tables_dir, "team_registry").select(
         "team", "confederation", "appearances")
-    enriched = stats.join(registry, "team", "left").join(squads, ["year", "team"], "left")
-    return label_finalists(enriched, finalist_pairs(cur))
+    return stats.join(registry, "team", "left").join(squads, ["year", "team"], "left")
 
 
 def fill_modeling_table(base: DataFrame, approximate: bool = False) -> DataFrame:
@@ -170,11 +169,11 @@ def fill_modeling_table(base: DataFrame, approximate: bool = False) -> DataFrame
 
     ``players_listed``: the median of its year, then the median over all rows;
     ``confederation``: 'OTHER'; ``goal_diff``, ``win_rate``, ``appearances``: 0.
-    Non-finite values count as missing. The table is checkpointed after the
+    Non-finite values count as missing. ``base`` holds a fixed range of years, so their medians are few. The table is checkpointed after the
     per-year fill, so computing the global median and the final table do not
     each re-run the feature pipeline.
     """
-    filled = materialize(fill_group_median(base, "players_listed", "year", approximate))
+    filled = materialize(fill_group_median(base, "players_listed", "year", approximate, few_groups=True))
     filled = fill_global_median(filled, "players_listed", approximate)
     return filled.select(
         "year", "team", "goals_for", "goals_against", "matches_played",

@@ -7,9 +7,10 @@ from missing values. JSON is written as JSON Lines so that it splits.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 CSV_OPTIONS = {
     "header": "true",
@@ -20,6 +21,11 @@ CSV_OPTIONS = {
     "nullValue": "",
 }
 
+# Fields of CSV exports that stand for a missing value.
+MISSING_MARKS = [
+    "NA", "N/A", "n/a", "#N/A", "#NA", "#N/A N/A", "<NA>", "NaN", "nan", "-NaN", "-nan",
+    "NULL", "null", "None", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+]
 
 # Read-side stand-in for a quoted empty field (""), so that it is not mistaken
 # for a missing value; it is mapped back to the empty string after the scan.
@@ -59,6 +65,39 @@ def read_csv_raw(spark: SparkSession, path: str, multiline: bool = False) -> Dat
     return _restore_empty_strings(raw)
 
 
+def _read_export(spark: SparkSession, path: str) -> DataFrame:
+    """One CSV export as text columns with clean headers, missing-value marks as NULL."""
+    options = {**CSV_OPTIONS, "header": "false", "multiLine": "true", "lineSep": "\n"}
+    header = spark.read.options(**options).csv(path).first()
+    names = [(name or "").strip().lower() for name in header or []]
+    if len(set(names)) < len(names):
+        raise ValueError(f"{path}: several columns have the same name: {names}")
+    schema = StructType([StructField(name, StringType()) for name in names])
+    rows = spark.read.options(**options | {"header": "true"}).schema(schema).csv(path)
+    return rows.select(*(F.when(~F.col(f"`{n}`").isin("", *MISSING_MARKS), F.col(f"`{n}`")).alias(n) for n in names))
+
+
+def read_exports(spark: SparkSession, paths: list[str], schema: StructType, optional: bool = False) -> DataFrame:
+    """Stack CSV exports as they arrive and give them the columns and types of ``schema``.
+
+    Headers lose surrounding white space and are lower-cased; equal ones are an
+    error. Fields that are empty or a missing-value mark become NULL, as does a column that
+    a file lacks. Other text stays as it is, and text that doesn't fit its column's type is an
+    error. ``optional`` leaves out paths that don't exist. Line breaks
+    within fields are kept, so each file is read by one task; large exports should come as several files.
+    """
+    stacked = spark.createDataFrame([], StructType([StructField(f.name, StringType()) for f in schema]))
+    for path in paths:
+        try:
+            export = _read_export(spark, path)
+        except AnalysisException as error:
+            if optional and error.getCondition() == "PATH_NOT_FOUND":
+                continue
+            raise
+        stacked = stacked.unionByName(export, allowMissingColumns=True)
+    return stacked.select(*(F.col(f.name).cast(f.dataType) for f in schema))
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write ``df`` as JSON Lines at ``path``, replacing earlier output."""
     df.write.json(path)

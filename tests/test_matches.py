@@ -13,6 +13,7 @@ JOBS = [
     "match_winners",
     "head_to_head_records",
     "edition_results",
+    "group_standings",
     "team_career_summary",
     "team_season_side_stats",
     "registry_span_check",

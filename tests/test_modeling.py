@@ -54,6 +54,35 @@ def test_split_is_exact_and_ignores_partitioning(spark):
     assert sum(1 for r in test if r[2] == 1) in (math.floor(len(test) * n1 / n), math.floor(len(test) * n1 / n) + 1)
 
 
+def test_split_takes_part_of_a_large_group_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(prep, "COPIES_AT_ONCE", 7)
+    df = spark.createDataFrame([(1, 0)] * 100 + [(i, 1) for i in range(10)] + [(3, None)] * 5, "x int, y int")
+    got = {(r.y, r.split): r["count"] for r in prep.stratified_split(df, "y").groupBy("y", "split").count().collect()}
+    assert got == {(0, "test"): 20, (0, "train"): 80, (1, "test"): 2, (1, "train"): 8, (None, "test"): 1, (None, "train"): 4}
+
+
+def test_curve_and_area_agree_over_many_ranges(spark):
+    rng = np.random.default_rng(4)
+    rows = [(None if i % 5 == 0 else i % 5, int(y), float(s)) for i, (y, s) in enumerate(zip(rng.integers(0, 2, 3000), rng.integers(0, 500, 3000)))]
+    df = spark.createDataFrame(rows, "g int, y int, s double")
+    area = {r.g: r.roc_auc for r in metrics.roc_auc(df, "y", "s", "g").collect()}
+    assert len(area) == 5
+    for thin in (True, False):
+        curve = metrics.roc_curve(df, "y", "s", "g", drop_intermediate=thin).toPandas()
+        for group, points in curve.groupby("g", dropna=False):
+            points = points.sort_values("point_no")
+            assert list(points.point_no) == list(range(len(points)))
+            assert points.threshold.iloc[1:].is_monotonic_decreasing and points.tpr.iloc[-1] == points.fpr.iloc[-1] == 1
+            assert np.trapezoid(points.tpr, points.fpr) == pytest.approx(area[None if math.isnan(group) else group])
+
+
+def test_match_winner_predictions(spark, tables_dir):
+    got = q.match_winner_predictions(spark, tables_dir).toPandas()
+    assert len(got) and got.match_id.is_unique and got[["prob_home", "prob_away"]].stack().between(0, 1).sum() == 2 * len(got)
+    assert (got.predicted_winner == got.home_team.where(got.prob_home > got.prob_away, got.away_team)).all()
+    assert got.correct.isna().equals(got.winner.isna())
+
+
 def test_split_job_counts(spark, tables_dir):
     split = q.stratified_holdout_split(spark, tables_dir).toPandas()
     n = len(split)

@@ -26,6 +26,7 @@ LAZY_JOBS = {
     "match_winners": matches.match_winners,
     "head_to_head_records": matches.head_to_head_records,
     "edition_results": matches.edition_results,
+    "group_standings": matches.group_standings,
     "team_career_summary": matches.team_career_summary,
     "team_season_side_stats": matches.team_season_side_stats,
     "registry_span_check": matches.registry_span_check,
@@ -59,7 +60,7 @@ FEED_STATS_JOBS = [
     "team_season_side_stats", "registry_span_check", "wins_per_team_season", "years_present",
     "unmatched_team_names", "team_name_variants", "enrichment_coverage",
     "team_season_stats_text_wins", "team_season_stats_home_only", "top_win_rate_per_year",
-    "finalists_per_year", "finalist_labels", "true_finalist_labels",
+    "finalists_per_year", "finalist_labels", "true_finalist_labels", "group_standings",
 ]
 
 
@@ -85,6 +86,11 @@ def test_feed_scan_is_pruned(spark, tiny_dir, job):
         assert not names & {"notes", "attendance", "played_at"}, cols
 
 
+def test_labels_and_statistics_share_one_scan(spark, tiny_dir):
+    for table in (seasons.finalist_labels(spark, tiny_dir), seasons.modeling_base(spark, tiny_dir)):
+        assert len(re.findall(r"FileScan parquet \[[^\]]*home_team_name", _plan(table))) == 1
+
+
 def test_page_extraction_is_the_python_step(spark, tiny_dir):
     from tabspark.sources.html_tables import extract_tables
     from tabspark.sources.tables import read_table
