@@ -17,12 +17,13 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-# Parts of a credential that are too common to report alone.
+# Parts of a credential that are too common to report alone. Their names may follow a prefix such as ``DB_``.
+NAME = r"(?<![A-Za-z0-9])"
 VALUE = r"""["']?\x20*[:=]\x20*["']?([^\s"',;<>]{3,200})"""
 PARTS = {
-    "identifier": re.compile(r"\b(?:user|user_?name|login|account|client_?id|access_?key_?id)" + VALUE, re.I | re.A),
-    "weak_secret": re.compile(r"\b(?:pass|pwd|pw|pin|auth|credential|client_?key|private_?key|access_?key)" + VALUE, re.I | re.A),
-    "endpoint": re.compile(r"""\b(?:[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]{3,200}|(?:host|host_?name|server|endpoint)""" + VALUE + ")", re.I | re.A),
+    "identifier": re.compile(NAME + r"(?:user|user_?name|login|account|client_?id|access_?key_?id)" + VALUE, re.I | re.A),
+    "weak_secret": re.compile(NAME + r"(?:pass|pwd|pw|pin|auth|credential|client_?key|private_?key|(?:secret_?)?access_?key)" + VALUE, re.I | re.A),
+    "endpoint": re.compile(NAME + r"""(?:[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]{3,200}|(?:host|host_?name|server|endpoint)""" + VALUE + ")", re.I | re.A),
 }
 REACH = 200  # characters between two parts of one credential, at most
 
@@ -45,8 +46,8 @@ def scopes(text: str) -> list[int]:
     return [m.start() for m in re.finditer(r"\n[ \t\r]*\n", text)]
 
 
-def linked_spans(text: str) -> list[tuple[str, int, int]]:
-    """Weak parts that belong together.
+def linked_spans(text: str, sure: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Weak parts that belong together. Access ids among the ``sure`` spans serve as identifiers, but are not reported again.
 
     Parts are intervals. A weak secret joins the nearest identifier and the
     nearest endpoint on either side that lie in its scope within ``REACH``
@@ -55,6 +56,8 @@ def linked_spans(text: str) -> list[tuple[str, int, int]]:
     if "=" not in text and ":" not in text:
         return []
     parts = {kind: [m.span() for m in pattern.finditer(text)] for kind, pattern in PARTS.items()}
+    access = {(a, b) for kind, a, b in sure if kind == "access"}
+    parts["identifier"] = sorted(access.union(parts["identifier"]))
     if not parts["weak_secret"] or not (parts["identifier"] or parts["endpoint"]):
         return []
     ends, found = scopes(text), set()
@@ -65,13 +68,13 @@ def linked_spans(text: str) -> list[tuple[str, int, int]]:
             for a, b in others[max(0, at - 1):at + 1]:
                 near = max(a, start) - min(b, end) <= REACH
                 if near and bisect_left(ends, a) == bisect_left(ends, start):
-                    found |= {("weak_secret", start, end), (kind, a, b)}
+                    found |= {("weak_secret", start, end)} | ({(kind, a, b)} if (a, b) not in access else set())
     return list(found)
 
 
 def scan_text(text: str) -> tuple:
     base = sure_spans(text)
-    linked = linked_spans(text)
+    linked = linked_spans(text, base)
     count = [sum(s[0] == kind for s in base) for kind in ("assign", "access", "hex")]
     return *count, hashlib.sha256(span_digest(base, KINDS).encode()).hexdigest(), span_digest(base + linked, KINDS), len(linked)
 

@@ -54,6 +54,19 @@ def test_weak_credentials_need_their_complement():
     assert kinds("AKIA" + "A1" * 8 + " " + "0a" * 12) == ["access", "hex"]
 
 
+def credential_parts(text):
+    spans = [s.split(":") for s in credentials.scan_text(text)[4].split(",") if s]
+    return [(kind, text[int(a):int(b)]) for kind, a, b in spans]
+
+
+def test_credential_names_may_have_a_prefix():
+    assert credential_parts("DB_USER=app DB_PASS=hunter22 DB_HOST=db1") == [("identifier", "USER=app"), ("weak_secret", "PASS=hunter22"), ("endpoint", "HOST=db1")]
+    access, secret = "AKIA" + "B2" * 8, "secret_access_key=made/up+for/tests"
+    assert ("weak_secret", secret) in credential_parts(f"aws_access_key_id={access}\naws_{secret}")
+    assert credential_parts(f"{access} aws_{secret}") == [("access", access), ("weak_secret", secret)]
+    assert credential_parts("superuser=ann bypass=hunter22") == []
+
+
 def test_scans_return_every_odd_row(odd_docs):
     for scan in (credentials.find_credentials, personal_data.find_personal_data, licenses.find_licenses, lambda d: toxicity.score_texts(d, toxicity.ToxicityModel({"same": 1.0}, -1.0))):
         rows = scan(odd_docs).collect()
