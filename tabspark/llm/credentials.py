@@ -19,11 +19,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 # Parts of a credential that are too common to report alone. Their names may follow a prefix such as ``DB_``.
 NAME = r"(?<![A-Za-z0-9])"
-VALUE = r"""["']?\x20*[:=]\x20*["']?([^\s"',;<>]{3,200})"""
+VALUE = r"""["']?\x20*[:=]\x20*["']?([^\s"',;<>]{3,}+)"""
 PARTS = {
     "identifier": re.compile(NAME + r"(?:user|user_?name|login|account|client_?id|access_?key_?id)" + VALUE, re.I | re.A),
     "weak_secret": re.compile(NAME + r"(?:pass|pwd|pw|pin|auth|credential|client_?key|private_?key|(?:secret_?)?access_?key)" + VALUE, re.I | re.A),
-    "endpoint": re.compile(NAME + r"""(?:[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]{3,200}|(?:host|host_?name|server|endpoint)""" + VALUE + ")", re.I | re.A),
+    "endpoint": re.compile(NAME + r"""(?:[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]{3,}+|(?:host|host_?name|server|endpoint)""" + VALUE + ")", re.I | re.A),
 }
 REACH = 200  # characters between two parts of one credential, at most
 

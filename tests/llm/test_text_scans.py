@@ -67,6 +67,11 @@ def test_credential_names_may_have_a_prefix():
     assert credential_parts("superuser=ann bypass=hunter22") == []
 
 
+def test_credential_spans_cover_long_values():
+    key, url = "private_key=" + "Ab1+" * 500, "db://" + "h" * 300 + "/x"
+    assert credential_parts(f"{key} user=ann {url}") == [("weak_secret", key), ("identifier", "user=ann"), ("endpoint", url)]
+
+
 def test_scans_return_every_odd_row(odd_docs):
     for scan in (credentials.find_credentials, personal_data.find_personal_data, licenses.find_licenses, lambda d: toxicity.score_texts(d, toxicity.ToxicityModel({"same": 1.0}, -1.0))):
         rows = scan(odd_docs).collect()
