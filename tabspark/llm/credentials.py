@@ -25,7 +25,6 @@ PARTS = {
     "weak_secret": re.compile(NAME + r"(?:pass|pwd|pw|pin|auth|credential|client_?key|private_?key|(?:secret_?)?access_?key)" + VALUE, re.I | re.A),
     "endpoint": re.compile(NAME + r"""(?:[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]{3,}+|(?:host|host_?name|server|endpoint)""" + VALUE + ")", re.I | re.A),
 }
-REACH = 200  # characters between two parts of one credential, at most
 
 KINDS = {kind: rank for rank, kind in enumerate(["assign", "access", "hex", *PARTS])}
 SCHEMA = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_linked long"
@@ -47,29 +46,23 @@ def scopes(text: str) -> list[int]:
 
 
 def linked_spans(text: str, sure: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Weak parts that belong together. Access ids among the ``sure`` spans serve as identifiers, but are not reported again.
+    """Weak parts that belong together.
 
-    Parts are intervals. A weak secret joins the nearest identifier and the
-    nearest endpoint on either side that lie in its scope within ``REACH``
-    characters. It is reported, with the parts it joined, if there is at least one.
+    A part reaches as far as its scope. So a weak secret joins every identifier
+    and endpoint of its scope, and all parts of such a scope are reported.
+    Access ids among the ``sure`` spans serve as identifiers, but are not reported again.
     """
     if "=" not in text and ":" not in text:
         return []
-    parts = {kind: [m.span() for m in pattern.finditer(text)] for kind, pattern in PARTS.items()}
-    access = {(a, b) for kind, a, b in sure if kind == "access"}
-    parts["identifier"] = sorted(access.union(parts["identifier"]))
-    if not parts["weak_secret"] or not (parts["identifier"] or parts["endpoint"]):
+    secrets = [m.span() for m in PARTS["weak_secret"].finditer(text)]
+    if not secrets:
         return []
-    ends, found = scopes(text), set()
-    for start, end in parts["weak_secret"]:
-        for kind in ("identifier", "endpoint"):
-            others = parts[kind]
-            at = bisect_left(others, (start, end))
-            for a, b in others[max(0, at - 1):at + 1]:
-                near = max(a, start) - min(b, end) <= REACH
-                if near and bisect_left(ends, a) == bisect_left(ends, start):
-                    found |= {("weak_secret", start, end)} | ({(kind, a, b)} if (a, b) not in access else set())
-    return list(found)
+    ends = scopes(text)
+    secret_scopes = {bisect_left(ends, start) for start, _ in secrets}
+    others = [(kind, *m.span()) for kind in ("identifier", "endpoint") for m in PARTS[kind].finditer(text)]
+    joined = [part for part in others if bisect_left(ends, part[1]) in secret_scopes]
+    complete = {bisect_left(ends, start) for _, start, _ in joined + [s for s in sure if s[0] == "access"]}
+    return joined + [("weak_secret", *span) for span in secrets if bisect_left(ends, span[0]) in complete]
 
 
 def scan_text(text: str) -> tuple:

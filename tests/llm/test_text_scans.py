@@ -49,7 +49,7 @@ def test_weak_credentials_need_their_complement():
     assert kinds("pwd: hunter22") == []
     assert kinds("user=ann pwd: hunter22") == ["identifier", "weak_secret"]
     assert kinds("user=ann\n\npwd: hunter22") == []
-    assert kinds("user=ann " + "x " * 200 + "pwd: hunter22") == []
+    assert kinds("user=ann " + "x " * 200 + "pwd: hunter22") == ["identifier", "weak_secret"]
     assert kinds('API_KEY = "abc123" token: abc') == ["assign"]
     assert kinds("AKIA" + "A1" * 8 + " " + "0a" * 12) == ["access", "hex"]
 
@@ -62,7 +62,7 @@ def credential_parts(text):
 def test_credential_names_may_have_a_prefix():
     assert credential_parts("DB_USER=app DB_PASS=hunter22 DB_HOST=db1") == [("identifier", "USER=app"), ("weak_secret", "PASS=hunter22"), ("endpoint", "HOST=db1")]
     access, secret = "AKIA" + "B2" * 8, "secret_access_key=made/up+for/tests"
-    assert ("weak_secret", secret) in credential_parts(f"aws_access_key_id={access}\naws_{secret}")
+    assert credential_parts(f"aws_access_key_id={access}\naws_{secret}") == [("identifier", f"access_key_id={access}"), ("access", access), ("weak_secret", secret)]
     assert credential_parts(f"{access} aws_{secret}") == [("access", access), ("weak_secret", secret)]
     assert credential_parts("superuser=ann bypass=hunter22") == []
 
@@ -72,6 +72,12 @@ def test_credential_spans_cover_long_values():
     assert credential_parts(f"{key} user=ann {url}") == [("weak_secret", key), ("identifier", "user=ann"), ("endpoint", url)]
 
 
+def test_weak_secrets_join_all_parts_of_their_scope():
+    assert credential_parts("client_id=abc user=bob pwd=xyz1") == [("identifier", "client_id=abc"), ("identifier", "user=bob"), ("weak_secret", "pwd=xyz1")]
+    block = "user=bob\n" + "retries=3\n" * 50 + "host=db1\npwd=xyz1"
+    assert [kind for kind, _ in credential_parts(f"login=eve\n\n{block}\n\npin=1234")] == ["identifier", "endpoint", "weak_secret"]
+
+
 def test_scans_return_every_odd_row(odd_docs):
     for scan in (credentials.find_credentials, personal_data.find_personal_data, licenses.find_licenses, lambda d: toxicity.score_texts(d, toxicity.ToxicityModel({"same": 1.0}, -1.0))):
         rows = scan(odd_docs).collect()
