@@ -161,7 +161,7 @@ def leaks_in(index: ItemIndex, texts: pa.Array, similarity: float) -> list[tuple
     for text, number, start in sorted(places):
         item = index.items[number]
         allowed = int((1 - similarity) * len(item) + 1e-9)
-        if checked.get((text, number), -1) >= start:   # the last region holds this one
+        if (text, number) in checked and checked[text, number] >= start:   # the last region holds this one
             continue
         low, high = max(cuts[text], start - 2 * allowed), min(cuts[text + 1], start + len(item) + 3 * allowed + 1)
         checked[text, number] = start + allowed

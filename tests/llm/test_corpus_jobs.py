@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,15 @@ def test_leaks_survive_edits(spark):
     assert decontaminate.find_leaks(table.limit(0), bench).count() == 0
 
 
+def test_leak_may_open_the_first_text_without_its_first_words():
+    items = [[f"{name}{i}" for i in range(50)] for name in "abcdefghijklmnopqrst"]
+    index = decontaminate.build_index(list(range(20)), [" ".join(item) for item in items])
+    for number, item in enumerate(items):
+        cut = " ".join(item[5:])
+        for texts in ([cut], ["other text", cut]):
+            assert [leak[:3] for leak in decontaminate.leaks_in(index, pa.array(texts), 0.8)] == [(len(texts) - 1, number, 5)]
+
+
 def test_packed_texts_round_trip(spark):
     rng = random.Random(10)
     texts = [None, "", " ", "a  b", "tab\t x", "line \n next", "trailing ", "\u2003wide\u2003 space", "é" * 300, "it's 12 %%"] + ["".join(rng.choices("ab .\n'1é", k=rng.randrange(200))) for _ in range(200)]
