@@ -21,6 +21,7 @@ ship_by_value(__name__)
 PUNCTUATION = ".,;:!?\"'()[]{}<>*#$%&|-_=+/\\`~^@"
 BLOCK_WORDS = 1 << 20   # words of benchmark items that are searched for at once
 STRIDE = 3              # words between the windows of a text
+ANCHOR_WORDS = 24       # words between the places at which an item is indexed, at most
 REPEATS = 6             # independent walks
 DRAWS = 5               # embedding positions that form a key, one from each stretch of a walk
 STEPS = (24, 12, 6, 3, 1)   # steps of a walk, by the length of the item
@@ -98,7 +99,8 @@ def build_index(ids: list[int], texts: list[str], seed: int = 7) -> ItemIndex:
     """Index items whose texts have a word.
 
     Windows of a corpus text begin at every ``STRIDE``-th word. So an item is indexed from as
-    many neighbouring words, one of which meets a window's start, at its beginning and at its middle.
+    many neighbouring words, one of which meets a window's start, at its beginning, middle and end. Long items
+    are indexed at more places, so that windows cover them whole and any part that is left unedited is found.
     """
     listed = words_of(pa.array(texts, pa.string()))
     vocabulary = pc.unique(listed.values)
@@ -115,7 +117,9 @@ def build_index(ids: list[int], texts: list[str], seed: int = 7) -> ItemIndex:
         found: dict[int, list] = defaultdict(list)
         for i, item in enumerate(items):
             steps = next((s for s in STEPS if s + STRIDE - 1 <= len(item)), 1)
-            ways = {o for start in {0, (len(item) - steps - STRIDE + 1) // 2, len(item) - steps - STRIDE + 1} if start >= 0 for o in range(start, start + STRIDE)} or set(range(len(item)))
+            last = len(item) - steps - STRIDE + 1
+            gaps = max(2, -(-last // ANCHOR_WORDS))
+            ways = {last * gap // gaps + o for gap in range(gaps + 1) for o in range(STRIDE)} if last >= 0 else set(range(len(item)))
             starts = np.array(sorted(ways))
             padded = np.append(item, np.full(max(STEPS), END, np.int32))
             found[steps] += zip(walk_keys(padded, starts, moves[walk], {steps: draws[-1][steps]})[steps].tolist(), [i] * len(starts), starts.tolist())

@@ -114,6 +114,20 @@ def test_leak_may_open_the_first_text_without_its_first_words():
             assert [leak[:3] for leak in decontaminate.leaks_in(index, pa.array(texts), 0.8)] == [(len(texts) - 1, number, 5)]
 
 
+@pytest.mark.parametrize("n", [200, 400, 800])
+def test_long_leaks_survive_clustered_edits(n):
+    rng = random.Random(n)
+    items = [rng.choices([f"w{i}" for i in range(3000)], k=n) for _ in range(30)]
+    texts, run = [], min(n // 15, 40)
+    for item in items:
+        held = list(item)
+        for start in (0, n // 2 - run // 2, n - run):
+            held[start:start + run] = ["edited"] * run
+        texts.append(" ".join(["before", *held, "after"]))
+    index = decontaminate.build_index(list(range(30)), [" ".join(item) for item in items])
+    assert {leak[:2] for leak in decontaminate.leaks_in(index, pa.array(texts), 0.8)} == {(i, i) for i in range(30)}
+
+
 def test_packed_texts_round_trip(spark):
     rng = random.Random(10)
     texts = [None, "", " ", "a  b", "tab\t x", "line \n next", "trailing ", "\u2003wide\u2003 space", "é" * 300, "it's 12 %%"] + ["".join(rng.choices("ab .\n'1é", k=rng.randrange(200))) for _ in range(200)]
