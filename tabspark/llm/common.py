@@ -8,13 +8,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.session import shared_root
+from tabspark.session import fresh_path, shared_root
 from tabspark.workers import ship_by_value
 
 ship_by_value(__name__)
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WHITE = " \t\n\x0b\f\r"
+ROW = "_row_key"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -29,10 +30,14 @@ def save(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``dropped``; rows without one stay."""
-    ids = dropped.select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(ids, docs["doc_id"] == ids["_dropped"], "left_anti")
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for every row, in the column ``ROW``.
+
+    Ids may be missing or repeated. The rows are written as a table, so that each keeps its key however often it is read.
+    """
+    path = fresh_path(docs.sparkSession, "keyed_rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def ascii_lower(text: Column) -> Column:

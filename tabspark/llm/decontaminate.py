@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabspark.llm.common import typed, without
+from tabspark.llm.common import ROW, keyed, typed
 from tabspark.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -217,5 +217,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item; rows without a ``doc_id`` stay."""
-    return without(docs, find_leaks(docs, benchmark, similarity))
+    """The rows of ``docs`` that hold no benchmark item, whatever their ``doc_id``."""
+    rows = keyed(docs)
+    leaks = find_leaks(rows.select(F.col(ROW).alias("doc_id"), "text"), benchmark, similarity)
+    return rows.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").drop(ROW)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabspark.llm.common import WORD, save
+from tabspark.llm.common import ROW, WORD, keyed, save
 
 MAX_COPIES = 3
 NEWTON_STEPS = 100
@@ -55,10 +55,10 @@ def size_band(size: Column) -> Column:
     return F.floor(F.log2(size.cast("double")) * BANDS_PER_OCTAVE).cast("int")
 
 
-def document_copies(docs: DataFrame) -> DataFrame:
+def document_copies(docs: DataFrame, *others: str) -> DataFrame:
     """How often the mix takes each row of ``docs`` (``doc_id``, ``text``, ``source``).
 
-    Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` and ``copies``.
+    Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` and ``copies``, and the columns ``others`` of ``docs``.
     A document's rate is rounded to whole copies, none above ``MAX_COPIES``. Bands of long
     documents are rounded first, and each band passes what it misses on to the
     next, so that short documents settle a source's total. The same rows always
@@ -67,7 +67,7 @@ def document_copies(docs: DataFrame) -> DataFrame:
     trade copies. An empty table gives no rows; other columns are ignored.
     """
     rows = save(docs.select(
-        F.col("doc_id").cast("long"), F.col("source").cast("string"),
+        *others, F.col("doc_id").cast("long"), F.col("source").cast("string"),
         F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     ).withColumn("band", size_band(F.col("size"))).withColumn("bucket", F.pmod(F.xxhash64("doc_id", "size"), F.lit(BUCKETS)).cast("int")))
 
@@ -97,18 +97,19 @@ def document_copies(docs: DataFrame) -> DataFrame:
     plan = offsets.alias("o").join(settled.alias("s"), F.expr("o.source <=> s.source and o.band <=> s.band"), "left").join(
         totals.alias("t"), F.expr("o.source <=> t.source")).select("o.source", "o.band", "o.bucket", "offset", "band_n", "band_copies", "source_size", "target")
     plan = save(plan)
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("source", "band", "bucket").orderBy("size", "doc_id")))
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("source", "band", "bucket").orderBy("size", "doc_id", *others)))
     number = F.col("offset") + F.col("rank")
     copies = F.floor(number * F.col("band_copies") / F.col("band_n")) - F.floor((number - 1) * F.col("band_copies") / F.col("band_n"))
     return ranked.alias("r").join(plan.alias("p"), F.expr("r.source <=> p.source and r.band <=> p.band and r.bucket = p.bucket")).select(
-        "doc_id", "size", "source_size", "target", F.coalesce(copies, F.lit(1)).cast("int").alias("copies"))
+        "doc_id", "size", "source_size", "target", F.coalesce(copies, F.lit(1)).cast("int").alias("copies"), *others)
 
 
 def mix(docs: DataFrame) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as :func:`document_copies` says."""
-    found = document_copies(docs).where("copies <> 1").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    row = F.struct("d.*")
+    rows = keyed(docs)
+    found = document_copies(rows, ROW).where("copies <> 1").select(F.col(ROW).alias("key"), "copies")
+    row = F.struct(*(F.col(f"d.`{name}`") for name in docs.columns))
     return (
-        docs.alias("d").join(found.alias("f"), F.expr("d.doc_id = f.doc_id"), "left")
+        rows.alias("d").join(found.alias("f"), F.expr(f"d.{ROW} = f.key"), "left")
         .select(F.explode(F.array_repeat(row, F.coalesce("f.copies", F.lit(1)))).alias("row")).select("row.*")
     )

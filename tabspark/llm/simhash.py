@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabspark.llm.common import save, without
+from tabspark.llm.common import ROW, keyed, save
 from tabspark.llm.components import connected_components
 from tabspark.workers import ship_by_value
 
@@ -213,6 +213,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its near-duplicate group."""
-    found = near_duplicates(docs, shingle_words, max_bits)
-    return without(docs, found.where("doc_id <> component_id"))
+    """One row of ``docs`` for each near-duplicate group: a row with the group's smallest ``doc_id``, or one without an id if no row has any."""
+    rows = keyed(docs)
+    found = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), shingle_words, max_bits).select(F.col("doc_id").alias(ROW), "component_id")
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    kept = rows.select(ROW, "doc_id").join(found, ROW).groupBy("component_id").agg(best.alias("best")).select(F.col("best")[ROW].alias(ROW))
+    return rows.join(kept, ROW, "left_semi").drop(ROW)

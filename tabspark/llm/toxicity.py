@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabspark.llm.common import map_texts, without
+from tabspark.llm.common import map_texts
 from tabspark.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -170,5 +170,10 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``; rows without a ``doc_id`` stay."""
-    return without(docs, score_texts(docs, fit(docs, labels.where(~held_out()))).where(F.col("score") >= threshold))
+    """The rows of ``docs`` whose text scores below ``threshold``, whatever their ``doc_id``."""
+    score = scorer(fit(docs, labels.where(~held_out())))
+
+    def passes(texts: pa.Array) -> pa.Array:
+        return pa.array([score(text.as_py() or "") < threshold for text in texts], pa.bool_())
+
+    return docs.where(F.arrow_udf(passes, "boolean")(F.col("text").cast("string")))

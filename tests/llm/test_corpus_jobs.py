@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tabspark.llm import decontaminate, exact_dedup, mixing, packing
+from tabspark.llm import decontaminate, exact_dedup, mixing, packing, simhash, toxicity
 
 TEXTS = [None, "", " \n", "one two", "onetwo ", "o ne two", "ONE two", "x " * 5_000, "a\u00a0b", "ab", "one two"]
 
@@ -159,6 +159,27 @@ def test_best_fit_takes_the_fullest_row():
     assert sorted(100 - sizes[row].sum() for row in rows) == sorted(free)
 
 
+def test_filters_judge_every_row_by_its_own_text(spark, monkeypatch):
+    clean, bad = "the quick brown fox jumps over the lazy dog", "grubbling stones fall on every quiet river bank"
+    rows = [(1, clean), (1, bad), (None, clean), (None, bad), (2, clean), (1, clean), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = lambda found: sorted(((r.doc_id, r.text) for r in found.collect()), key=str)
+    passed = sorted([row for row in rows if row[1] != bad], key=str)
+    assert kept(decontaminate.drop_leaking(docs, spark.createDataFrame([(7, bad)], "item_id long, text string"))) == passed
+    assert kept(simhash.keep_one_per_group(docs)) == sorted([(1, clean), (1, bad), (None, None)], key=str)
+    monkeypatch.setattr(toxicity, "fit", lambda *_: toxicity.ToxicityModel({"grubbling": 9.0}, -3.0))
+    assert kept(toxicity.drop_toxic(docs, spark.createDataFrame([], "doc_id long, toxic int"))) == passed
+
+
+@pytest.mark.parametrize("doc_id", [None, 1])
+def test_mix_repeats_rows_and_not_ids(spark, doc_id):
+    rows = [(doc_id, f"{source} {i} " + "word " * (i % 7), source) for source in "abc" for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies = mixing.document_copies(docs).collect()
+    assert {0, 1} < {r.copies for r in copies}
+    assert sorted(len(r.text.split()) for r in mixing.mix(docs).collect()) == sorted(r.size for r in copies for _ in range(r.copies))
+
+
 def test_pipeline_keeps_columns_until_it_packs(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
