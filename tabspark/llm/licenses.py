@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tabspark.llm.common import ascii_lower, save
 
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"   # ASCII other than digits and lower-case letters
-BLOCK_LINES = 4     # lines that a wrapped notice may take
 
 PHRASES = {
     "gnu general public license": "gpl",
@@ -57,15 +56,26 @@ def token_order(words: DataFrame, notices: dict[str, str]) -> list[str]:
     return sorted(tokens, key=lambda t: (seen.get(t, 0), t))
 
 
+def notice_words(notice: str) -> list[str]:
+    return "".join(c if c.isalnum() else " " for c in notice.lower()).split()
+
+
 def notice_tokens(notice: str) -> set[str]:
-    return {w for w in "".join(c if c.isalnum() else " " for c in notice.lower()).split()}
+    return set(notice_words(notice))
+
+
+def word_blocks(words: Column, longest: int, ranked: Column) -> Column:
+    """The tokens of ``ranked`` in overlapping runs of twice ``longest`` words. Any run of one and a half times ``longest`` lies whole in one of them."""
+    # The outer array has one element, so that the text is split once and not for every block.
+    return F.flatten(F.transform(F.array(F.split(words, " ")), lambda held: F.transform(
+        F.sequence(F.lit(1), F.size(held), F.lit(max(1, longest // 2))), lambda at: F.array_intersect(ranked, F.slice(held, at, 2 * longest)))))
 
 
 def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, threshold: float = 0.8) -> DataFrame:
     """License phrases and notices in the whole text of every row of ``docs`` (``doc_id``, ``text``).
 
-    A block of a few lines holds a notice if it has at least ``threshold`` of the
-    notice's distinct words. Blocks and notices are joined on tokens in the
+    A block of twice as many words as the longest notice has holds a notice if it has at least ``threshold`` of the
+    notice's distinct words, however its lines are broken. Blocks and notices are joined on tokens in the
     order of their frequency in all texts: a block that holds a notice has one of its rarest
     tokens (prefix), enough tokens in all (length), and enough after that token (position).
     Only pairs that pass are compared in full.
@@ -85,8 +95,7 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, threshold:
     rare = F.array(*map(F.lit, sorted({p[1] for p in plans})))
     ranked = F.array(*map(F.lit, order))
 
-    lines = F.split("text", "\n")
-    blocks = F.transform(F.sequence(F.lit(1), F.size(lines)), lambda i: F.array_intersect(ranked, F.split(spaced(F.array_join(F.slice(lines, i, BLOCK_LINES), " ")), " ")))
+    blocks = word_blocks(F.col("words"), max(len(notice_words(notice)) for notice in notices.values()), ranked)
     places = F.array(*(phrase_places(F.col("words"), phrase) for phrase in PHRASES))
     labels = F.array(*(F.when(F.contains("words", F.lit(f" {phrase} ")), F.lit(label)) for phrase, label in PHRASES.items()))
     base = save(

@@ -115,6 +115,14 @@ def test_license_join_equals_brute_force(spark):
     assert found == {i: ",".join(sorted(n for n, notice in notices.items() if share(t, notice) >= 0.7)) for i, t in enumerate(texts)}
 
 
+def test_notices_may_have_a_word_or_two_per_line(spark):
+    notice = licenses.NOTICES["bsd"].split()
+    before = ["filler"] * 37
+    texts = ["\n".join(before[:n] + notice + before) for n in range(0, 37, 4)] + ["\n".join(map(" ".join, zip(notice[::2], notice[1::2])))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.labels for r in licenses.find_licenses(docs).collect()} == {"bsd"}
+
+
 def test_toxicity_learns_stems_and_ignores_identity(spark):
     rng = random.Random(7)
     words = ["tree", "river", "stone", "cloud", "bread", "music"]
