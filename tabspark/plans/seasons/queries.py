@@ -56,12 +56,13 @@ def build_team_season_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched.select(*ETL_COLUMNS)
 
 
-def run_etl_from_exports(spark: SparkSession, matches: list[str], registry: str, squads: str, out_path: str) -> DataFrame:
+def run_etl_from_exports(spark: SparkSession, matches: list[str], registry: str, squads: str, out_path: str, multiline: bool = True) -> DataFrame:
     """The ETL job over CSV exports: several match files, whose columns may differ, the registry and the squads.
 
-    Without a file at ``squads``, ``players_listed`` is NULL in every row.
+    Without a file at ``squads``, ``players_listed`` is NULL in every row. Turn ``multiline`` off
+    to split large match files among tasks, if none of their fields has a line break.
     """
-    current = latest_version(read_exports(spark, matches, SCHEMAS["match_records"]), columns=team_stats.STAT_COLUMNS)
+    current = latest_version(read_exports(spark, matches, SCHEMAS["match_records"], multiline=multiline), columns=team_stats.STAT_COLUMNS)
     enriched = enrich(
         team_stats.team_season_stats(current),
         read_exports(spark, [squads], SCHEMAS["squad_lists"], optional=True),
@@ -69,9 +70,9 @@ def run_etl_from_exports(spark: SparkSession, matches: list[str], registry: str,
     return publish(enriched.select(*ETL_COLUMNS), out_path)
 
 
-def import_squads(spark: SparkSession, path: str) -> DataFrame:
-    """Squad sizes from a CSV export, team names without surrounding white space."""
-    return read_exports(spark, [path], SCHEMAS["squad_lists"]).withColumn("team", strip_all(F.col("team")))
+def import_squads(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Squad sizes from a CSV export, team names without surrounding white space; ``multiline`` as in :func:`read_exports`."""
+    return read_exports(spark, [path], SCHEMAS["squad_lists"], multiline=multiline).withColumn("team", strip_all(F.col("team")))
 
 
 def run_team_season_etl(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:

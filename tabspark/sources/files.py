@@ -65,9 +65,9 @@ def read_csv_raw(spark: SparkSession, path: str, multiline: bool = False) -> Dat
     return _restore_empty_strings(raw)
 
 
-def _read_export(spark: SparkSession, path: str) -> DataFrame:
+def _read_export(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     """One CSV export as text columns with clean headers, missing-value marks as NULL."""
-    options = {**CSV_OPTIONS, "header": "false", "multiLine": "true", "lineSep": "\n"}
+    options = {**CSV_OPTIONS, "header": "false", "multiLine": str(multiline).lower(), "lineSep": "\n"}
     header = spark.read.options(**options).csv(path).first()
     names = [(name or "").strip().lower() for name in header or []]
     if len(set(names)) < len(names):
@@ -77,19 +77,20 @@ def _read_export(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(*(F.when(~F.col(f"`{n}`").isin("", *MISSING_MARKS), F.col(f"`{n}`")).alias(n) for n in names))
 
 
-def read_exports(spark: SparkSession, paths: list[str], schema: StructType, optional: bool = False) -> DataFrame:
+def read_exports(spark: SparkSession, paths: list[str], schema: StructType, optional: bool = False, multiline: bool = True) -> DataFrame:
     """Stack CSV exports as they arrive and give them the columns and types of ``schema``.
 
     Headers lose surrounding white space and are lower-cased; equal ones are an
     error. Fields that are empty or a missing-value mark become NULL, as does a column that
     a file lacks. Other text stays as it is, and text that doesn't fit its column's type is an
     error. ``optional`` leaves out paths that don't exist. Line breaks
-    within fields are kept, so each file is read by one task; large exports should come as several files.
+    within fields are kept, so each file is read by one task. For large exports whose fields have no line breaks,
+    turn ``multiline`` off: their files are then split among tasks.
     """
     stacked = spark.createDataFrame([], StructType([StructField(f.name, StringType()) for f in schema]))
     for path in paths:
         try:
-            export = _read_export(spark, path)
+            export = _read_export(spark, path, multiline)
         except AnalysisException as error:
             if optional and error.getCondition() == "PATH_NOT_FOUND":
                 continue

@@ -27,6 +27,18 @@ lines\u2603",20,2010
     assert rows == sorted([('A, "B" \\ C', 23, 1998), (None, None, None), ("NA", 22, 2002), ("", None, 2006), ("two\r\nlines\u2603", 20, 2010)], key=str)
 
 
+def test_exports_without_line_breaks_in_fields_are_split(spark, tmp_path):
+    path = write(tmp_path / "squads.csv", "team,players_listed,year\n" + "".join(f'"T, {i}",{i},2000\n' for i in range(5000)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        whole, split = (seasons.import_squads(spark, path, multiline=m) for m in (True, False))
+        assert split.rdd.getNumPartitions() > whole.rdd.getNumPartitions()
+        assert sorted(map(tuple, split.collect())) == sorted(map(tuple, whole.collect())) == sorted((f"T, {i}", i, 2000) for i in range(5000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_equal_headers_are_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="same name"):
         read_exports(spark, [write(tmp_path / "a.csv", "team, Team\nx,y\n")], SCHEMAS["squad_lists"])
