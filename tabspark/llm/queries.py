@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.llm import credentials, decontaminate, exact_dedup, licenses, mixing, packing, personal_data, simhash, toxicity, url_filter
+from tabspark.llm import credentials, decontaminate, exact_dedup, fill_middle, licenses, line_dedup, mixing, packing, personal_data, simhash, toxicity, url_filter, whitening
 from tabspark.llm.common import read_table
 
 
@@ -63,3 +63,24 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether a crawl keeps every page, by its url."""
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"))
+
+
+def fill_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text, by digest, with the text rebuilt from it."""
+    found = fill_middle.fill_middle(read_table(spark, tables_dir, "documents"))
+    output, form = F.col("output"), F.col("form")
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(output, form), 256).alias("restored_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 leading whitened coordinates of every embedding. ``deviation`` is NULL where it exceeds 64 bits."""
+    found = whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=16)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def shared_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the long lines that five or more documents hold, by digest."""
+    found = line_dedup.drop_shared_lines(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
