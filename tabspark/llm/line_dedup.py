@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,23 +35,22 @@ class LineRuns:
 
     A run is a table in buckets of digests, sorted within, so that a join with it
     shuffles the new batch alone. Every batch becomes a run of level 0. When a level has
-    ``fanout`` runs, they are merged into one of the next. ``levels`` names the runs of an
-    index to go on with, whose tables must still be in the session's catalog.
+    ``fanout`` runs, they are merged into one of the next. ``levels`` holds the table name and folder of
+    each run; give it to go on with an index whose tables are still in the session's catalog.
     """
 
-    def __init__(self, spark: SparkSession, fanout: int = FANOUT, levels: list[list[str]] | None = None) -> None:
+    def __init__(self, spark: SparkSession, fanout: int = FANOUT, levels: list[list[tuple[str, str]]] | None = None) -> None:
         self.spark, self.fanout = spark, fanout
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels = levels or [[]]
         self.written: list[str] = []
 
-    def write(self, lines: DataFrame) -> str:
-        """``lines``, which lie in the partitions of the buckets, as a new run; its name."""
-        name = f"line_run_{uuid.uuid4().hex}"
+    def write(self, lines: DataFrame) -> tuple[str, str]:
+        name, path = f"line_run_{uuid.uuid4().hex}", fresh_path(self.spark, "line_runs")
         self.written.append(name)
-        (lines.write.bucketBy(self.buckets, "line").sortBy("line")
-         .option("path", fresh_path(self.spark, "line_runs")).saveAsTable(name))
-        return name
+        (lines.repartition(self.buckets, "line").write.bucketBy(self.buckets, "line").sortBy("line")
+         .option("path", path).saveAsTable(name))
+        return name, path
 
     def add(self, held: DataFrame) -> None:
         """Add a batch of ``line`` and ``doc_id``. Lines that no run holds yet are kept by their largest document in it.
@@ -60,10 +58,10 @@ class LineRuns:
         Documents that were added before must not come again.
         """
         lines = held.select("line", "doc_id").distinct().groupBy("line").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
-        for run in (self.spark.table(name) for level in self.levels for name in level):
-            seen = run.select("line", F.lit(True).alias("seen"))
+        for name, _ in (run for level in self.levels for run in level):
+            seen = self.spark.table(name).select("line", F.lit(True).alias("seen"))
             lines = lines.join(seen, "line", "left").select("line", "docs", F.when(F.col("seen").isNull(), F.col("keeper")).alias("keeper"))
-        self.levels[0].append(self.write(lines.repartition(self.buckets, "line")))
+        self.levels[0].append(self.write(lines))
         for number, level in enumerate(self.levels):
             if len(level) >= self.fanout:
                 if number + 1 == len(self.levels):
@@ -71,14 +69,11 @@ class LineRuns:
                 self.levels[number + 1].append(self.write(self.merged(level)))
                 level.clear()
 
-    def merged(self, names: list[str] | None = None) -> DataFrame:
-        """One row per line over the runs ``names``, or over all.
-
-        The rows are shuffled expressly: Spark 4.1 takes a union of bucketed tables to lie in their buckets, but reads it by file.
-        """
-        names = names or [name for level in self.levels for name in level]
-        rows = reduce(DataFrame.unionByName, map(self.spark.table, names))
-        return rows.repartition(self.buckets, "line").groupBy("line").agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
+    def merged(self, runs: list[tuple[str, str]] | None = None) -> DataFrame:
+        """One row per line over ``runs``, or over all."""
+        runs = runs or [run for level in self.levels for run in level]
+        rows = self.spark.read.schema("line binary, docs long, keeper long").parquet(*(path for _, path in runs))
+        return rows.groupBy("line").agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
 
     def forget(self) -> None:
         """Take the runs written here out of the catalog; their files stay."""
