@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tabspark.functions.text import alnum_only, name_key
+from tabspark.sources.json_text import parse_as_written
 
 # Canonical metadata fields and the document keys that may carry each, in
 # priority order: the first non-null value wins.
@@ -42,15 +45,14 @@ def is_json_object(doc: F.Column) -> F.Column:
 def canonicalize(metadata: DataFrame, doc: str = "doc", aliases=None) -> DataFrame:
     """Canonical fields from JSON documents whose keys drift.
 
-    Each document is parsed once (``json_tuple`` over every alias key); a key
-    that is absent or holds JSON null counts as missing. Rows whose document is
-    not a JSON object are dropped (see :func:`invalid_documents`).
+    A key that is absent or holds JSON null counts as missing; other values stay as
+    written. Rows whose document is not a JSON object are dropped (see :func:`invalid_documents`).
     """
     aliases = aliases or METADATA_ALIASES
     keys = sorted({k for names in aliases.values() for k in names})
     valid = metadata.where(is_json_object(F.col(doc)))
-    parsed = valid.select("*", F.json_tuple(F.col(doc), *keys).alias(*[f"_k_{k}" for k in keys]))
-    fields = [F.coalesce(*[F.col(f"_k_{k}") for k in names]).alias(target)
+    parsed = parse_as_written(valid, doc, StructType([StructField(k, StringType()) for k in keys]))
+    fields = [F.coalesce(*[F.col(doc)[k] for k in names]).alias(target)
               for target, names in aliases.items()]
     others = [c for c in metadata.columns if c != doc]
     return parsed.select(*others, *fields)
@@ -62,8 +64,8 @@ def invalid_documents(metadata: DataFrame, doc: str = "doc") -> DataFrame:
 
 
 def key_inventory(metadata: DataFrame, doc: str = "doc") -> DataFrame:
-    """Documents containing each top-level key (JSON null values included)."""
-    keys = metadata.select(F.explode(F.array_distinct(F.json_object_keys(F.col(doc)))).alias("key_name"))
+    """JSON objects containing each top-level key (JSON null values included)."""
+    keys = metadata.where(is_json_object(F.col(doc))).select(F.explode(F.array_distinct(F.json_object_keys(F.col(doc)))).alias("key_name"))
     return keys.groupBy("key_name").agg(F.count(F.lit(1)).alias("n_records"))
 
 
@@ -104,3 +106,18 @@ def trait_shares(animals: DataFrame, classes: DataFrame, traits=None) -> DataFra
                            F.col("class_type").alias("class_name"))
     return (long.join(names, "class_type", "left")
             .select("class_type", "class_name", "trait", "n_animals", "share"))
+
+
+def field_profile(fields: DataFrame) -> DataFrame:
+    """Per ``source`` and ``field``: the source's records, those with a value, and the different values.
+
+    ``fields`` has one row per record and field, with its text as ``value``, and one
+    per record whose ``field`` is NULL. Empty text is no value.
+    """
+    value = F.when(F.col("value") != "", F.col("value"))
+    counts = fields.groupBy("source", "field", value.alias("value")).agg(F.count("*").alias("n"))
+    profile = counts.groupBy("source", "field").agg(
+        F.sum("n").alias("_n"), F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("n_filled"), F.count("value").alias("n_distinct"))
+    records = F.max(F.when(F.col("field").isNull(), F.col("_n"))).over(Window.partitionBy("source"))
+    return (profile.withColumn("n_records", F.coalesce(records, F.lit(0))).where(F.col("field").isNotNull())
+            .select("source", "field", "n_records", "n_filled", "n_distinct"))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tabspark.operators import animals as ops
 from tabspark.plans.common import new_version, output_path
-from tabspark.sources.files import write_csv, write_json_lines
+from tabspark.sources.files import read_csv, read_csv_raw, write_csv, write_json_lines
+from tabspark.sources.json_text import last_values, read_json_arrays
 from tabspark.sources.tables import read_table
 
 # Schema of the canonical metadata records written as JSON Lines.
@@ -58,3 +63,32 @@ def animal_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def class_trait_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.trait_shares(read_table(spark, tables_dir, "zoo_animals"),
                             read_table(spark, tables_dir, "animal_classes"))
+
+
+def _csv_fields(spark: SparkSession, source: str, path: str, header: list[str]) -> DataFrame:
+    """Every field of a header CSV as text, one row each, and one more per record."""
+    schema = StructType([StructField(name, StringType()) for name in header])
+    fields = [F.struct(F.lit(name).alias("field"), F.col(f"`{name}`").alias("value")) for name in header]
+    record = F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("value"))
+    return read_csv(spark, path, schema, multiline=True).select(F.lit(source).alias("source"), F.inline(F.array(record, *fields)))
+
+
+def _json_fields(spark: SparkSession, source: str, path: str) -> DataFrame:
+    """Every top-level field of JSON records as text, one row each, and one more per record."""
+    record = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("value")))
+    fields = F.transform(last_values(F.col("record")), lambda e: F.struct(e["key"].alias("field"), e["value"].alias("value")))
+    return read_json_arrays(spark, path).select(F.lit(source).alias("source"), F.inline(F.concat(record, fields)))
+
+
+def profile_files(spark: SparkSession, csv: dict[str, str], json: dict[str, str]) -> DataFrame:
+    """Profile every field of CSV files and JSON arrays before types are chosen.
+
+    ``csv`` and ``json`` give the path of each named source. One row per source and field,
+    as written: records of the source, records with a value and different values.
+    """
+    headers = {source: list(read_csv_raw(spark, path, multiline=True).first() or []) for source, path in csv.items()}
+    parts = [_csv_fields(spark, source, path, headers[source]) for source, path in csv.items()]
+    parts += [_json_fields(spark, *item) for item in json.items()]
+    columns = spark.createDataFrame([(source, name) for source, names in headers.items() for name in names], "source string, field string")
+    profile = ops.field_profile(reduce(DataFrame.unionByName, parts))
+    return profile.join(columns, ["source", "field"], "full").fillna(0)     # a file without records still has its columns

@@ -61,3 +61,25 @@ def test_only_whole_json_objects_are_valid(spark):
             '{"animal_name":"x"} trailing': False, '{"a":1},{"b":2}': False, '{"a":1': False, "[1]": False, "": False}
     df = spark.createDataFrame([(d,) for d in docs], "doc string")
     assert {r.doc: r.ok for r in df.select("doc", ops.is_json_object(df.doc).alias("ok")).collect()} == docs
+
+
+def test_values_stay_as_written_and_invalid_documents_add_no_keys(spark):
+    # Made-up metadata documents whose values a JSON parser would write differently.
+    docs = [(1, '{"animal_name": 1.50, "habitat":{"x" : 1,\n "y":[1e2]}, "diet": "a\\u00e9\\n"}'), (2, '{"b":1} trailing'), (3, "{'c':1}"), (4, '{"d":1}{"e":2}'), (None, '{"diet_type":-0.0}')]
+    df = spark.createDataFrame(docs, "record_id long, doc string")
+    got = sorted(map(tuple, ops.canonicalize(df).collect()), key=str)
+    assert got == [(1, "1.50", '{"x" : 1,\n "y":[1e2]}', None, "aé\n"), (None, None, None, None, "-0.0")]
+    assert {r.key_name for r in ops.key_inventory(df).collect()} == {"animal_name", "habitat", "diet", "diet_type"}
+
+
+def test_profile_of_untyped_files(spark, tmp_path):
+    # Made-up exports: quoted line breaks, padding and a record that lacks most keys.
+    (tmp_path / "a.csv").write_text('name,legs,Note\nOwl,2,\n"owl ",2,"two\nlines"\nOwl,,""\n')
+    (tmp_path / "none.csv").write_text("x,y\n")
+    (tmp_path / "j").mkdir()
+    (tmp_path / "j" / "1.json").write_text('[{"k": 1.0, "K": "", "k": 1.00}, {"k": "1.00", "n": null},\n {}]')
+    (tmp_path / "j" / "2.json").write_text('[{"k": {"a": [1]}}]')
+    found = q.profile_files(spark, {"a": str(tmp_path / "a.csv"), "none": str(tmp_path / "none.csv")}, {"j": str(tmp_path / "j")})
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", "Note", 3, 1, 1), ("a", "legs", 3, 2, 1), ("a", "name", 3, 3, 2),
+        ("j", "K", 4, 0, 0), ("j", "k", 4, 3, 2), ("j", "n", 4, 0, 0), ("none", "x", 0, 0, 0), ("none", "y", 0, 0, 0)]
