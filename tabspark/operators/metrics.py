@@ -11,9 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from tabspark.session import shared_root
+from tabspark.operators.running import in_ranges, running_sums
 
 
 def _keys(by: str | Sequence[str] | None) -> list[str]:
@@ -78,47 +77,6 @@ def score_counts(df: DataFrame, label: str, score: str, by=None) -> DataFrame:
                  F.count_if(F.col(label) == 0).alias("neg")))
 
 
-def _ranged(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """``counts`` range-partitioned by (group, score), with the number of each row's ``_range``.
-
-    Range bounds come from a sample that is drawn anew whenever the plan runs,
-    so a checkpoint fixes the ranges before several readers use them.
-    """
-    ranges = counts.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    shared_root(counts.sparkSession)
-    return (counts.repartitionByRange(int(ranges), *keys, "score")
-            .withColumn("_range", F.spark_partition_id()).checkpoint())
-
-
-def _running_sums(ranged: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Add, for each of ``columns``, its sum over the group's lower scores (``<c>_below``) and over the group (``<c>_all``).
-
-    Sums are taken in two levels, so no task holds all of a group's scores:
-    within each range, and over the earlier ranges of the same group (a table
-    of groups x ranges). ``_lower`` holds ``columns`` of the next lower score, NULL for the lowest.
-    """
-    by_group = Window.partitionBy(*keys).orderBy("_range")
-    earlier = by_group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = by_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    values = F.struct(*columns)
-    ranges = ranged.groupBy(*keys, "_range").agg(
-        *(F.sum(c).alias(c) for c in columns), F.max_by(values, "score").alias("_top"))
-    offsets = ranges.select(
-        *(F.col(k).alias(f"_key_{k}") for k in keys), F.col("_range").alias("_at"), F.lag("_top").over(by_group).alias("_before"),
-        *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}_before") for c in columns),
-        *(F.sum(c).over(whole).alias(f"{c}_all") for c in columns))
-    in_range = Window.partitionBy(*keys, "_range").orderBy("score")
-    below = in_range.rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.select("*", F.lag(values).over(in_range).alias("_local"),
-                          *(F.coalesce(F.sum(c).over(below), F.lit(0)).alias(f"_{c}_local") for c in columns))
-    same = F.col("_range") == F.col("_at")
-    for k in keys:
-        same &= F.col(k).eqNullSafe(F.col(f"_key_{k}"))
-    return local.join(offsets, same).select(
-        *ranged.columns, F.coalesce("_local", "_before").alias("_lower"), *(f"{c}_all" for c in columns),
-        *((F.col(f"_{c}_before") + F.col(f"_{c}_local")).alias(f"{c}_below") for c in columns))
-
-
 def roc_auc(df: DataFrame, label: str, score: str, by=None) -> DataFrame:
     """Exact ROC AUC per ``by``: n_pos, n_neg, roc_auc (tied scores count one half).
 
@@ -126,7 +84,7 @@ def roc_auc(df: DataFrame, label: str, score: str, by=None) -> DataFrame:
     divided by P * N; NULL when either class is absent.
     """
     keys = _keys(by)
-    points = _running_sums(_ranged(score_counts(df, label, score, by), keys), keys, ["neg"])
+    points = running_sums(in_ranges(score_counts(df, label, score, by), keys, ["score"]), keys, ["score"], ["neg"])
     agg = points.groupBy(*keys).agg(
         F.sum("pos").cast("bigint").alias("n_pos"),
         F.sum("neg").cast("bigint").alias("n_neg"),
@@ -148,15 +106,15 @@ def roc_curve(df: DataFrame, label: str, score: str, by=None,
     """
     keys = _keys(by)
     counts = score_counts(df, label, score, by).where(F.col("pos") + F.col("neg") > 0)
-    ranged = _ranged(counts, keys)
-    points = _running_sums(ranged, keys, ["pos", "neg"]).where((F.col("pos_all") > 0) & (F.col("neg_all") > 0))
+    ranged = in_ranges(counts, keys, ["score"])
+    points = running_sums(ranged, keys, ["score"], ["pos", "neg"]).where((F.col("pos_all") > 0) & (F.col("neg_all") > 0))
     tp, fp = F.col("pos_all") - F.col("pos_below"), F.col("neg_all") - F.col("neg_below")
     # A point's step is its own counts, the step after it those of the next lower score.
     highest = (tp == F.col("pos")) & (fp == F.col("neg"))
     straight = ~highest & F.coalesce(F.col("_lower") == F.struct("pos", "neg"), F.lit(False))
     kept = F.lit(1) if not drop_intermediate else F.when(straight, 0).otherwise(1)
     points = points.select(*keys, "score", "_range", (tp / F.col("pos_all")).alias("tpr"), (fp / F.col("neg_all")).alias("fpr"), kept.alias("kept"))
-    numbered = _running_sums(points, keys, ["kept"]).where("kept = 1").select(
+    numbered = running_sums(points, keys, ["score"], ["kept"]).where("kept = 1").select(
         *keys, (F.col("kept_all") - F.col("kept_below")).cast("int").alias("point_no"), F.col("score").alias("threshold"), "fpr", "tpr")
     origin = numbered.where("point_no = 1").select(
         *keys, F.lit(0).alias("point_no"), F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))

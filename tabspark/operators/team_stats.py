@@ -32,6 +32,13 @@ def match_winner(home: Column, away: Column, home_goals: Column, away_goals: Col
     return F.when(home_goals > away_goals, home).when(home_goals < away_goals, away)
 
 
+def knockout_winner(home: Column, away: Column, home_goals: Column, away_goals: Column, win_conditions: Column) -> Column:
+    """The side with more goals or, on equal or missing goals, the one named as winning on penalties; else NULL."""
+    on_penalties = F.when(win_conditions.startswith(F.concat(home, F.lit(" win on penalties"))), home).when(
+        win_conditions.startswith(F.concat(away, F.lit(" win on penalties"))), away)
+    return F.when(home_goals > away_goals, home).when(home_goals < away_goals, away).otherwise(on_penalties)
+
+
 def side_rows(matches: DataFrame, *carry: str) -> DataFrame:
     """One row per (match, side): ``team``, ``side``, ``goals_for``, ``goals_against``.
 
@@ -290,12 +297,7 @@ def edition_results(current: DataFrame) -> DataFrame:
     without exactly one final has no champion.
     """
     hg, ag = F.col(HOME_GOALS), F.col(AWAY_GOALS)
-    home, away, cond = F.col(HOME), F.col(AWAY), F.col("win_conditions")
-    on_penalties = (
-        F.when(cond.startswith(F.concat(home, F.lit(" win on penalties"))), home)
-        .when(cond.startswith(F.concat(away, F.lit(" win on penalties"))), away)
-    )
-    champion = F.when(hg > ag, home).when(hg < ag, away).otherwise(on_penalties)
+    champion = knockout_winner(F.col(HOME), F.col(AWAY), hg, ag, F.col("win_conditions"))
     final = is_final_stage(F.col("stage"))
     agg = current.groupBy("edition_id").agg(
         F.max("competition").alias("competition"),
@@ -309,3 +311,43 @@ def edition_results(current: DataFrame) -> DataFrame:
         "edition_id", "competition", "year", "matches", "goals",
         F.when(F.col("_finals") == 1, F.col("_final.c")).alias("champion"),
     )
+
+
+KNOCKOUT_ROUNDS = {"round of 16": 8, "quarter-finals": 4, "semi-finals": 2, "final": 1}    # and their matches
+
+
+def bracket_consistency(current: DataFrame) -> DataFrame:
+    """Per edition, whether its knockout matches form one bracket: ``edition_id``, ``knockout_matches`` and ``status``.
+
+    ``status`` is the first that holds of: ``wrong_size`` unless the rounds have 8, 4,
+    2 and 1 matches, of which the first rounds may be absent; ``unreadable`` if a name is missing or has an unreadable
+    character; ``consistent`` if of every match exactly one side, its winner if it has one, plays in the next round, and
+    no one else does; ``inconsistent``. Only the matches of editions of the right size, 15 at most, are brought together.
+    """
+    sizes = list(KNOCKOUT_ROUNDS.values())
+    stage = F.lower(strip_all(F.col("stage")))
+    number = F.coalesce(*(F.when(stage == name, i) for i, name in enumerate(KNOCKOUT_ROUNDS)))
+    home, away = F.col(HOME), F.col(AWAY)
+    winner = knockout_winner(home, away, F.col(HOME_GOALS), F.col(AWAY_GOALS), F.col("win_conditions"))
+    matches = current.select("edition_id", number.alias("r"), loose_name(home).alias("a"), loose_name(away).alias("b"), loose_name(winner).alias("w"),
+                             F.coalesce(home.contains("\ufffd") | away.contains("\ufffd"), F.lit(True)).alias("odd"))
+    editions = matches.groupBy("edition_id").agg(
+        F.count("r").alias("knockout_matches"), F.array(*(F.count_if(F.col("r") == i) for i in range(4))).alias("sizes"),
+        F.coalesce(F.max(F.when(F.col("r").isNotNull(), F.col("odd"))), F.lit(False)).alias("odd"))
+    right_sizes = [F.array(*(F.lit(n if i >= first else 0).cast("long") for i, n in enumerate(sizes))) for first in range(4)]
+    editions = editions.withColumn("right", F.col("sizes").isin(right_sizes))
+
+    readable = editions.where(F.col("right") & ~F.col("odd")).select("edition_id")
+    rounds = matches.where(F.col("r").isNotNull()).join(readable, "edition_id").groupBy("edition_id").agg(F.collect_list(F.struct("r", "a", "b", "w")).alias("m"))
+    sides = lambda r: F.flatten(F.transform(F.filter("m", lambda x: x["r"] == r), lambda x: F.array(x["a"], x["b"])))
+
+    def advances(match: Column) -> Column:
+        teams = sides(match["r"] + 1)
+        a, b = F.array_contains(teams, match["a"]), F.array_contains(teams, match["b"])
+        return (a != b) & (match["w"].isNull() | F.array_contains(teams, match["w"]))
+
+    one_each = F.forall("m", lambda x: (x["r"] == 3) | advances(x))
+    no_one_else = [(F.size(sides(F.lit(r))) == 0) | (F.size(F.array_except(sides(F.lit(r + 1)), sides(F.lit(r)))) == 0) for r in range(3)]
+    fits = rounds.select("edition_id", (one_each & no_one_else[0] & no_one_else[1] & no_one_else[2]).alias("fits"))
+    status = F.when(~F.col("right"), "wrong_size").when(F.col("odd"), "unreadable").when(F.col("fits"), "consistent").otherwise("inconsistent")
+    return editions.join(fits, "edition_id", "left").select("edition_id", "knockout_matches", status.alias("status"))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tabspark.functions.text import strip_all
-from tabspark.operators import team_stats
+from tabspark.operators import ratings, team_stats
+from tabspark.operators.running import quantiles
 from tabspark.operators.versions import latest_version, version_history
 from tabspark.plans.common import output_path, publish
 from tabspark.session import fresh_path
@@ -150,6 +151,17 @@ def edition_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return team_stats.edition_results(current_matches(spark, tables_dir, cols))
 
 
+def edition_bracket_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the knockout matches of every edition form one bracket, to find mislabelled stages."""
+    cols = team_stats.STAT_COLUMNS + ["edition_id", "stage", "win_conditions"]
+    return team_stats.bracket_consistency(current_matches(spark, tables_dir, cols))
+
+
+def team_strength_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every team's strength, estimated from all results at once."""
+    return ratings.strengths(current_matches(spark, tables_dir, team_stats.STAT_COLUMNS))
+
+
 def group_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Results, goals, points and position of every team in every group."""
     return team_stats.group_standings(current_matches(spark, tables_dir, team_stats.STAT_COLUMNS + ["edition_id", "stage"]))
@@ -267,7 +279,8 @@ def feed_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lag = F.expr("timestampdiff(MICROSECOND, played_at, loaded_at) / 1e6D")
     rows = read_table(spark, tables_dir, FEED).select("competition", "year", lag.alias("lag"))
-    return rows.groupBy("competition", "year").agg(
-        F.count("*").alias("n_rows"), F.percentile("lag", F.array(F.lit(0.5), F.lit(0.95))).alias("p"),
-        F.avg((F.col("lag") > LATE_SECONDS).cast("int")).alias("late_share"),
-    ).select("competition", "year", "n_rows", F.col("p")[0].alias("median_lag_s"), F.col("p")[1].alias("p95_lag_s"), "late_share")
+    keys = ["competition", "year"]
+    late = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.avg((F.col("lag") > LATE_SECONDS).cast("int")).alias("late_share"))
+    found = quantiles(rows, keys, "lag", {"median_lag_s": 0.5, "p95_lag_s": 0.95}).withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = late.competition.eqNullSafe(F.col("_competition")) & late.year.eqNullSafe(F.col("_year"))
+    return late.join(found, same, "left").select(*keys, "n_rows", "median_lag_s", "p95_lag_s", "late_share")
