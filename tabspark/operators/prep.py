@@ -120,7 +120,7 @@ class Preprocessor:
     medians: dict[str, float]
     means: dict[str, float]
     scales: dict[str, float]
-    categorical: str
+    categorical: str | None
     categories: list[str]
     dropped: list[str] = field(default_factory=list)
 
@@ -147,8 +147,7 @@ class Preprocessor:
         """SQL adding one column per feature to ``__THIS__``."""
         columns = self.columns()
         parts = [f"{self._numeric_sql(c)} AS {_ident(name)}" for c, name in zip(self.numeric, columns)]
-        cat = self._category_sql()
-        parts += [f"CASE WHEN {cat} = {_lit_string(v)} THEN 1.0D ELSE 0.0D END AS {_ident(name)}"
+        parts += [f"CASE WHEN {self._category_sql()} = {_lit_string(v)} THEN 1.0D ELSE 0.0D END AS {_ident(name)}"
                   for v, name in zip(self.categories, columns[len(self.numeric):])]
         return "SELECT *, " + ", ".join(parts) + " FROM __THIS__"
 
@@ -185,9 +184,9 @@ def finite_double(c: str) -> Column:
     return finite_or_null(F.col(c).cast("double"))
 
 
-def fit_preprocessor(train: DataFrame, numeric: list[str], categorical: str) -> Preprocessor:
+def fit_preprocessor(train: DataFrame, numeric: list[str], categorical: str | None = None) -> Preprocessor:
     """Fit medians, then mean and population standard deviation of the filled
-    values, then the sorted categories, on ``train``: two aggregations and one
+    values, then the sorted categories if there is a categorical column, on ``train``: two aggregations and one
     distinct, each returning a handful of statistics."""
     med = train.agg(*[F.median(finite_double(c)).alias(c) for c in numeric]).first().asDict()
     kept = [c for c in numeric if med[c] is not None]
@@ -202,7 +201,7 @@ def fit_preprocessor(train: DataFrame, numeric: list[str], categorical: str) ->
         moments = {}
     means = {c: float(moments[f"m_{c}"]) for c in kept}
     scales = {c: (float(moments[f"s_{c}"]) if moments[f"s_{c}"] else 1.0) for c in kept}
-    cats = sorted(
+    cats = [] if categorical is None else sorted(
         r[0] for r in train.select(F.coalesce(F.col(categorical), F.lit(UNKNOWN_CATEGORY)).alias("c"))
         .distinct().collect())
     return Preprocessor(kept, {c: float(med[c]) for c in kept}, means, scales, categorical, cats, dropped)

@@ -123,6 +123,18 @@ def labelled_season_stats(current: DataFrame, final: Column) -> DataFrame:
         F.coalesce("_label", F.lit(0)).alias("is_finalist"))
 
 
+def with_earlier_seasons(seasons: DataFrame) -> DataFrame:
+    """Replace each team-season's ``goal_diff`` and ``win_rate`` by those of the team's earlier seasons together.
+
+    ``appearances`` counts these. For a team's first season it is 0 and the others are NULL.
+    """
+    earlier = Window.partitionBy("team").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    wins, matches = F.sum("wins").over(earlier), F.sum("matches_played").over(earlier)
+    return seasons.select(
+        "year", "team", "is_finalist", F.sum("goal_diff").over(earlier).alias("goal_diff"),
+        safe_ratio(wins, matches).alias("win_rate"), F.count("*").over(earlier).cast("int").alias("appearances"))
+
+
 def group_standings(current: DataFrame) -> DataFrame:
     """The final table of every group of every edition.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tabspark.operators import metrics, models, prep, team_stats
+from tabspark.operators.drift import feature_drift
 from tabspark.plans.brackets.queries import bracket_of_16
 from tabspark.plans.common import materialize, new_version, output_path, publish
 from tabspark.plans.matches.queries import current_matches
@@ -100,11 +101,15 @@ def finalist_logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _forest_on_training_split(spark: SparkSession, tables_dir: str):
-    """Forest on the training split, with preprocessing fitted on the whole table."""
-    rows, p = _whole_table_prep(spark, tables_dir)
+    """The forest and its preprocessing, both fitted on the training split only, and all modeling rows."""
+    rows = modeling_rows(spark, tables_dir)
+    return forest_on_training_rows(rows), rows
+
+
+def forest_on_training_rows(rows: DataFrame) -> PipelineModel:
     split = materialize(prep.stratified_split(rows, LABEL, TEST_SIZE, SPLIT_SEED))
     train = split.where(F.col("split") == "train").drop("split")
-    return fit_forest(train, p), rows
+    return fit_forest(train, prep.fit_preprocessor(train, NUMERIC, CATEGORICAL))
 
 
 def finalist_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,6 +235,42 @@ def matches_to_champion(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("score").alias("probability_finalist"), F.col("match").alias("final")))
 
 
+# ---------------------------------------------------------------- forecasts and drift
+
+FORECAST_FEATURES = ["goal_diff", "win_rate", "appearances"]
+FORECAST_TRAINING, FORECAST_YEARS = (1998, 2014), (2015, 2022)
+
+
+def finalist_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast each later season's finalists from earlier seasons only, beside the actual finalists.
+
+    Writes the forecasts, their ROC AUC per year and the fitted model. Without both labels in the training years there are no forecasts.
+    """
+    current = current_matches(spark, tables_dir, team_stats.STAT_COLUMNS + ["stage"])
+    labelled = team_stats.labelled_season_stats(current, team_stats.is_final_stage(F.col("stage")))
+    rows = materialize(team_stats.with_earlier_seasons(labelled).where(F.col("year").between(FORECAST_TRAINING[0], FORECAST_YEARS[1])))
+    train = materialize(rows.where(F.col("year").between(*FORECAST_TRAINING)).select("year", "team", LABEL, *FORECAST_FEATURES))
+    later = rows.where(F.col("year").between(*FORECAST_YEARS))
+    if train.select(LABEL).distinct().count() == 2:
+        model = fit_forest(train, prep.fit_preprocessor(train, FORECAST_FEATURES))
+        models.save_model(model, new_version(output_path(spark, "finalist_forecast_model", tables_dir)))
+        scored = models.score(model, later, "probability_finalist")
+    else:
+        scored = later.withColumn("probability_finalist", F.lit(0.0)).limit(0)
+    best_first = Window.partitionBy("year").orderBy(F.desc("probability_finalist"), "team")
+    forecast = publish(
+        scored.select("year", "team", "probability_finalist", F.row_number().over(best_first).cast("int").alias("rank"), F.col(LABEL).cast("int").alias(LABEL)),
+        output_path(spark, "finalist_forecast_backtest", tables_dir))
+    publish(metrics.roc_auc(forecast, LABEL, "probability_finalist", "year"), output_path(spark, "finalist_forecast_auc", tables_dir))
+    return forecast
+
+
+def candidate_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the candidates' features lie from those the finalist model is trained on."""
+    candidates = read_table(spark, tables_dir, "finalist_candidates").distinct()
+    return feature_drift(modeling_rows(spark, tables_dir), candidates, NUMERIC, CATEGORICAL)
+
+
 # ---------------------------------------------------------------- win-rate score per season
 
 def _win_rate_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
