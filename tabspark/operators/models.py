@@ -30,6 +30,7 @@ FOREST_SEED = 42
 FOREST_MAX_DEPTH = 30
 FOREST_MAX_BINS = 64
 FOREST_NODE_MEMORY_MB = 1024
+TASK_ROWS = 2000    # training rows that a task holds, as long as there are shuffle partitions for more tasks
 LOGISTIC_C = 1.0
 LOGISTIC_MAX_ITER = 1000
 
@@ -58,9 +59,13 @@ def stable_order(df: DataFrame) -> DataFrame:
 
     Bootstrap samples and per-partition statistics depend on where and in which
     order rows sit; this makes them depend only on the rows, so a refit on the
-    same rows with the same seed gives the same model.
+    same rows with the same seed gives the same model. A fit passes over the rows many times and
+    spends its time on the processor, so even a small table is spread over tasks,
+    which adaptive execution would put into one.
     """
-    return df.repartition(*df.columns).sortWithinPartitions(*df.columns)
+    most = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(most, df.count() // TASK_ROWS + 1)
+    return df.repartition(tasks, *df.columns).sortWithinPartitions(*df.columns)
 
 
 def fit_pipeline(train: DataFrame, prep: Preprocessor, estimator) -> PipelineModel:
