@@ -20,11 +20,9 @@ ship_by_value(__name__)
 
 PUNCTUATION = ".,;:!?\"'()[]{}<>*#$%&|-_=+/\\`~^@"
 BLOCK_WORDS = 1 << 20   # words of benchmark items that are searched for at once
-STRIDE = 3              # words between the windows of a text
-ANCHOR_WORDS = 24       # words between the places at which an item is indexed, at most
 REPEATS = 6             # independent walks
-DRAWS = 5               # embedding positions that form a key, one from each stretch of a walk
-STEPS = (24, 12, 6, 3, 1)   # steps of a walk, by the length of the item
+DRAWS = 6               # embedding positions that form a key, one from each stretch of a walk
+STEPS = 8               # steps of a walk; items of fewer words have one step for every two words
 TABLE_BITS = 16
 BATCH_WORDS = 1 << 19
 NO_WORD, END = 0, 1     # symbols of words that no item has, and of the end of a text
@@ -46,7 +44,8 @@ def walk_keys(symbols: np.ndarray, starts: np.ndarray, moves: np.ndarray, draws:
     The embedding reads a window word by word. At each step it writes down the
     current word and moves on or stays, as ``moves`` says for that step and word. So two
     windows that differ by few edits soon read the same words at the same steps
-    again, and edit distance becomes Hamming distance. A key is a sample of the steps.
+    again, and edit distance becomes Hamming distance. A key is a sample of the steps. It is 0,
+    which means none, for a walk that hardly moved: its few words are found in too many places.
     """
     at = starts.copy()
     keys = {steps: np.full(len(starts), steps, np.uint64) for steps in draws}
@@ -56,6 +55,8 @@ def walk_keys(symbols: np.ndarray, starts: np.ndarray, moves: np.ndarray, draws:
             if step in drawn:
                 keys[steps] = (keys[steps] ^ symbol.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
                 keys[steps] ^= keys[steps] >> np.uint64(29)
+            if step == steps - 1:
+                keys[steps][at - starts < steps // 4] = 0
         at += moves[step].take(symbol, mode="clip")
     return keys
 
@@ -98,9 +99,8 @@ class ItemIndex:
 def build_index(ids: list[int], texts: list[str], seed: int = 7) -> ItemIndex:
     """Index items whose texts have a word.
 
-    Windows of a corpus text begin at every ``STRIDE``-th word. So an item is indexed from as
-    many neighbouring words, one of which meets a window's start, at its beginning, middle and end. Long items
-    are indexed at more places, so that windows cover them whole and any part that is left unedited is found.
+    Walks start at every word of an item and of a text. A fifth of an item's words may be
+    edited anywhere, which leaves runs of four unedited words, so walks are short and an item has many.
     """
     listed = words_of(pa.array(texts, pa.string()))
     vocabulary = pc.unique(listed.values)
@@ -109,27 +109,25 @@ def build_index(ids: list[int], texts: list[str], seed: int = 7) -> ItemIndex:
     items = [numbers[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
     held = [i for i, item in enumerate(items) if len(item)]
     ids, items = [ids[i] for i in held], [items[i] for i in held]
+    lengths = np.array([len(item) for item in items], int)
+    symbols = np.append(np.concatenate([*items, np.zeros(0, np.int32)]), np.full(STEPS, END, np.int32))
+    item_of = np.repeat(np.arange(len(items)), lengths)
+    offset = np.arange(len(item_of)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    steps_of = np.clip((lengths + 1) // 2, 1, STEPS)[item_of]
+    fits = offset + steps_of <= lengths[item_of]    # a walk never leaves its item
     rng = np.random.default_rng(seed)
-    moves = rng.integers(0, 2, (REPEATS, max(STEPS), len(vocabulary) + 2))
+    moves = rng.integers(0, 2, (REPEATS, STEPS, len(vocabulary) + 2))
     draws, keys = [], []
     for walk in range(REPEATS):
-        draws.append({steps: np.array([rng.choice(part) for part in np.array_split(np.arange(steps), min(DRAWS, steps))]) for steps in STEPS})
-        found: dict[int, list] = defaultdict(list)
-        for i, item in enumerate(items):
-            steps = next((s for s in STEPS if s + STRIDE - 1 <= len(item)), 1)
-            last = len(item) - steps - STRIDE + 1
-            gaps = max(2, -(-last // ANCHOR_WORDS))
-            ways = {last * gap // gaps + o for gap in range(gaps + 1) for o in range(STRIDE)} if last >= 0 else set(range(len(item)))
-            starts = np.array(sorted(ways))
-            padded = np.append(item, np.full(max(STEPS), END, np.int32))
-            found[steps] += zip(walk_keys(padded, starts, moves[walk], {steps: draws[-1][steps]})[steps].tolist(), [i] * len(starts), starts.tolist())
+        draws.append({int(steps): np.array([rng.choice(part) for part in np.array_split(np.arange(steps), min(DRAWS, steps))]) for steps in np.unique(steps_of)})
         tables = {}
-        for steps, rows in found.items():
-            rows.sort()
-            key = np.array([r[0] for r in rows], np.uint64)
+        for steps, drawn in draws[-1].items():
+            starts = np.flatnonzero(fits & (steps_of == steps))
+            key = walk_keys(symbols, starts, moves[walk], {steps: drawn})[steps]
+            order = np.argsort(key, kind="stable")
             some = np.zeros(1 << TABLE_BITS, bool)
             some[key >> np.uint64(64 - TABLE_BITS)] = True
-            tables[steps] = (key, np.array([r[1] for r in rows]), np.array([r[2] for r in rows]), some)
+            tables[steps] = (key[order], item_of[starts[order]], offset[starts[order]], some)
         keys.append(tables)
     return ItemIndex(vocabulary, ids, items, moves, draws, keys)
 
@@ -139,14 +137,9 @@ def leaks_in(index: ItemIndex, texts: pa.Array, similarity: float) -> list[tuple
     listed = words_of(texts)
     numbers = pc.fill_null(pc.index_in(listed.values, index.vocabulary), -2).to_numpy(zero_copy_only=False).astype(np.int32) + 2
     cuts = listed.offsets.to_numpy()
-    symbols = np.append(numbers, np.full(max(STEPS), END, np.int32))
+    symbols = np.append(numbers, np.full(STEPS, END, np.int32))
     lengths = np.diff(cuts)
-    # Short items are compared at every word, others at every STRIDE-th.
-    small = any(len(item) < STRIDE for item in index.items)
-    stride = 1 if small else STRIDE
-    counts = -(-lengths // stride)
-    text_of = np.repeat(np.arange(len(lengths)), counts)
-    starts = (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)) * stride + cuts[text_of]
+    text_of, starts = np.repeat(np.arange(len(lengths)), lengths), np.arange(len(numbers))
     known = symbols[starts] != NO_WORD  # a window that begins with a foreign word is met from a neighbour
     starts, text_of = starts[known], text_of[known]
     places: set[tuple[int, int, int]] = set()
@@ -155,13 +148,14 @@ def leaks_in(index: ItemIndex, texts: pa.Array, similarity: float) -> list[tuple
         for walk, tables in enumerate(index.keys):
             keys = walk_keys(symbols, here, index.moves[walk], {s: index.draws[walk][s] for s in tables})
             for steps, (key, item, offset, some) in tables.items():
-                hit = np.flatnonzero(some[keys[steps] >> np.uint64(64 - TABLE_BITS)])
+                hit = np.flatnonzero(some[keys[steps] >> np.uint64(64 - TABLE_BITS)] & (keys[steps] > 0))
                 low, high = np.searchsorted(key, keys[steps][hit], "left"), np.searchsorted(key, keys[steps][hit], "right")
                 for h, a, b in zip(hit[high > low], low[high > low], high[high > low]):
                     for k in range(a, b):
                         places.add((int(text_of[part + h]), int(item[k]), int(here[h] - offset[k])))
     best: dict[tuple[int, int], tuple[int, int, int]] = {}
     checked: dict[tuple[int, int], int] = {}
+    present = np.zeros(len(index.vocabulary) + 2, bool)
     for text, number, start in sorted(places):
         item = index.items[number]
         allowed = int((1 - similarity) * len(item) + 1e-9)
@@ -169,6 +163,11 @@ def leaks_in(index: ItemIndex, texts: pa.Array, similarity: float) -> list[tuple
             continue
         low, high = max(cuts[text], start - 2 * allowed), min(cuts[text + 1], start + len(item) + 3 * allowed + 1)
         checked[text, number] = start + allowed
+        present[numbers[low:high]] = True
+        absent = len(item) - np.count_nonzero(present[item])
+        present[numbers[low:high]] = False
+        if absent > allowed:    # each of these words is an edit
+            continue
         edits, end = edit_distance_within(item, numbers[low:high])
         if edits <= allowed:
             end += low - cuts[text]

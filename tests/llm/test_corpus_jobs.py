@@ -128,6 +128,29 @@ def test_long_leaks_survive_clustered_edits(n):
     assert {leak[:2] for leak in decontaminate.leaks_in(index, pa.array(texts), 0.8)} == {(i, i) for i in range(30)}
 
 
+@pytest.mark.parametrize("runs", [None, 1, 2, 4])
+@pytest.mark.parametrize("n", [15, 16, 20, 29, 30, 45, 70, 100])
+def test_leaks_survive_edits_of_a_fifth_of_any_item(n, runs):
+    """``runs`` of edited words, or single ones all over the item."""
+    rng = random.Random(n)
+    words = [f"w{i}" for i in range(3000)]
+    items = [rng.choices(words, k=n) for _ in range(100)]
+    texts = []
+    for item in items:
+        edits, held = n // 5, list(item)
+        if runs is None:
+            places = rng.sample(range(n), edits)
+        else:
+            gaps = sorted(rng.choices(range(n - edits + 1), k=runs))
+            places = [gap + i for i, gap in enumerate(sorted(gaps[i % runs] for i in range(edits)))]
+        for place in places:
+            held[place] = rng.choice(words)
+        texts.append(" ".join([*rng.choices(words, k=rng.randrange(9)), *held, *rng.choices(words, k=5)]))
+    index = decontaminate.build_index(list(range(100)), [" ".join(item) for item in items])
+    found = {leak[:2] for leak in decontaminate.leaks_in(index, pa.array(texts), 0.8)}
+    assert len(found & {(i, i) for i in range(100)}) >= 95
+
+
 def test_packed_texts_round_trip(spark):
     rng = random.Random(10)
     texts = [None, "", " ", "a  b", "tab\t x", "line \n next", "trailing ", "\u2003wide\u2003 space", "é" * 300, "it's 12 %%"] + ["".join(rng.choices("ab .\n'1é", k=rng.randrange(200))) for _ in range(200)]
