@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.llm.common import WHITE, save
+from tabspark.session import fresh_path
 from tabspark.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -106,12 +107,10 @@ def normalised(text: Column) -> Column:
     return F.translate(F.coalesce(text.cast("string"), F.lit("")), WHITE, "")
 
 
-def differing_rows(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """Rows of groups whose text is not, byte for byte, that of the row that stays."""
-    members = found.where("group_size > 1").select("doc_id", "keep_id").distinct()
-    texts = texts.select("doc_id", F.col("text").cast("binary").alias("text")).join(members, "doc_id")
-    stays = texts.where("doc_id = keep_id").select("keep_id", F.col("text").alias("_stays"))
-    return texts.where("doc_id <> keep_id").join(stays, "keep_id").where("text <> _stays").select("doc_id")
+def differing_texts(texts: DataFrame, digests: DataFrame) -> DataFrame:
+    """Those of ``digests`` whose ``texts`` are not all the same, byte for byte. Tasks pass on two texts of each at most."""
+    shared = texts.join(digests, "digest", "left_semi").groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("most"))
+    return shared.where("least <> most").select("digest")
 
 
 def exact_groups(docs: DataFrame, in_snapshot: Column) -> DataFrame:
@@ -120,7 +119,7 @@ def exact_groups(docs: DataFrame, in_snapshot: Column) -> DataFrame:
     Rows for which ``in_snapshot`` holds are the earlier, immutable snapshot,
     the others a new batch. The batch's digests are grouped by themselves, and
     the snapshot's filters screen them. Only those let through are joined with the snapshot's exact digests.
-    The texts of all groups of several rows are then compared byte by byte with the text of the row that stays.
+    The texts of all groups of several rows are then compared byte by byte.
 
     Texts are equal if they are identical without white space; null counts as
     empty. Of a group, the row of the longest original text, then the smallest
@@ -128,7 +127,8 @@ def exact_groups(docs: DataFrame, in_snapshot: Column) -> DataFrame:
     ``group_size``, ``kept`` and ``text_sha256``. An empty table gives no rows; other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), normalised(F.col("text")).alias("text"), F.coalesce(F.length("text"), F.lit(0)).alias("length"), F.coalesce(in_snapshot, F.lit(False)).alias("old"))
-    rows = save(texts.select("doc_id", "old", "length", F.unhex(F.sha2("text", 256)).alias("digest")))
+    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    rows = save(texts.select("doc_id", "old", "length", "digest"))
 
     best = F.max(F.struct("length", (-F.col("doc_id")).alias("id")))
     groups = rows.groupBy("digest", "old").agg(F.count("*").alias("n"), best.alias("best"))
@@ -140,10 +140,12 @@ def exact_groups(docs: DataFrame, in_snapshot: Column) -> DataFrame:
     shared = old.join(seen, "digest", "left_semi").unionByName(new.join(seen, "digest", "left_semi"))
     merged = shared.groupBy("digest").agg(F.sum("n").alias("n"), F.max("best").alias("best"))
     alone = groups.where("n > 1").join(seen, "digest", "left_anti").select("digest", "n", "best")
-    several = save(merged.where("n > 1").unionByName(alone).select("digest", F.col("n").alias("group_size"), (-F.col("best.id")).alias("keep_id")))
+    path = fresh_path(docs.sparkSession, "text_groups")     # a table, unlike a checkpoint, has a size to plan joins by
+    merged.where("n > 1").unionByName(alone).select("digest", F.col("n").alias("group_size"), (-F.col("best.id")).alias("keep_id")).write.parquet(path)
+    several = docs.sparkSession.read.schema("digest binary, group_size long, keep_id long").parquet(path)
 
-    found = save(rows.join(several, "digest", "left").select("doc_id", "digest", "keep_id", "group_size"))
-    if not differing_rows(texts, found).isEmpty():
+    found = rows.join(several, "digest", "left")
+    if not differing_texts(texts.select("digest", "text"), several.select("digest")).isEmpty():
         raise ValueError("texts of equal SHA-256 digests differ")
     return found.select(
         "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),

@@ -36,6 +36,17 @@ def test_exact_groups_match_plain_grouping(odd_docs):
     assert exact_dedup.exact_groups(odd_docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_exact_groups_of_repeated_ids(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "b"), (2, " a"), (None, "b"), (None, None)], "doc_id long, text string")
+    found = exact_dedup.exact_groups(docs, F.lit(False)).select("doc_id", "keep_id", "group_size", "kept").collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 1, 2, True), (1, 2, 2, False), (2, 2, 2, True), (None, 1, 2, False), (None, None, 1, True)]
+
+
+def test_texts_of_one_digest_are_compared(spark):
+    texts = spark.createDataFrame([(b"1", "a"), (b"1", "a"), (b"2", "a"), (b"2", "b"), (b"3", "x"), (b"3", "y")], "digest binary, text string")
+    assert [r.digest for r in exact_dedup.differing_texts(texts, texts.select("digest").where("digest < X'33'")).collect()] == [b"2"]
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 3, 10, 1000, 50_000])
 def test_filter_holds_its_keys_and_few_others(n):
     rng = np.random.default_rng(n)
