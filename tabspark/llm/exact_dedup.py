@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabspark.llm.common import WHITE, save
-from tabspark.session import fresh_path
 from tabspark.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -107,10 +106,9 @@ def normalised(text: Column) -> Column:
     return F.translate(F.coalesce(text.cast("string"), F.lit("")), WHITE, "")
 
 
-def differing_texts(texts: DataFrame, digests: DataFrame) -> DataFrame:
-    """Those of ``digests`` whose ``texts`` are not all the same, byte for byte. Tasks pass on two texts of each at most."""
-    shared = texts.join(digests, "digest", "left_semi").groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("most"))
-    return shared.where("least <> most").select("digest")
+def differing_texts(texts: DataFrame) -> DataFrame:
+    """Digests whose ``texts`` are not all the same, byte for byte. A task passes on two texts of each digest at most."""
+    return texts.groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("most")).where("least <> most").select("digest")
 
 
 def exact_groups(docs: DataFrame, in_snapshot: Column) -> DataFrame:
@@ -119,7 +117,7 @@ def exact_groups(docs: DataFrame, in_snapshot: Column) -> DataFrame:
     Rows for which ``in_snapshot`` holds are the earlier, immutable snapshot,
     the others a new batch. The batch's digests are grouped by themselves, and
     the snapshot's filters screen them. Only those let through are joined with the snapshot's exact digests.
-    The texts of all groups of several rows are then compared byte by byte.
+    The texts of equal digests are then compared byte by byte.
 
     Texts are equal if they are identical without white space; null counts as
     empty. Of a group, the row of the longest original text, then the smallest
@@ -140,12 +138,10 @@ def exact_groups(docs: DataFrame, in_snapshot: Column) -> DataFrame:
     shared = old.join(seen, "digest", "left_semi").unionByName(new.join(seen, "digest", "left_semi"))
     merged = shared.groupBy("digest").agg(F.sum("n").alias("n"), F.max("best").alias("best"))
     alone = groups.where("n > 1").join(seen, "digest", "left_anti").select("digest", "n", "best")
-    path = fresh_path(docs.sparkSession, "text_groups")     # a table, unlike a checkpoint, has a size to plan joins by
-    merged.where("n > 1").unionByName(alone).select("digest", F.col("n").alias("group_size"), (-F.col("best.id")).alias("keep_id")).write.parquet(path)
-    several = docs.sparkSession.read.schema("digest binary, group_size long, keep_id long").parquet(path)
+    several = save(merged.where("n > 1").unionByName(alone).select("digest", F.col("n").alias("group_size"), (-F.col("best.id")).alias("keep_id")))
 
     found = rows.join(several, "digest", "left")
-    if not differing_texts(texts.select("digest", "text"), several.select("digest")).isEmpty():
+    if not differing_texts(texts.select("digest", "text")).isEmpty():
         raise ValueError("texts of equal SHA-256 digests differ")
     return found.select(
         "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),

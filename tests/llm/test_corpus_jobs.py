@@ -43,8 +43,8 @@ def test_exact_groups_of_repeated_ids(spark):
 
 
 def test_texts_of_one_digest_are_compared(spark):
-    texts = spark.createDataFrame([(b"1", "a"), (b"1", "a"), (b"2", "a"), (b"2", "b"), (b"3", "x"), (b"3", "y")], "digest binary, text string")
-    assert [r.digest for r in exact_dedup.differing_texts(texts, texts.select("digest").where("digest < X'33'")).collect()] == [b"2"]
+    texts = spark.createDataFrame([(b"1", "a"), (b"1", "a"), (b"2", "a"), (b"2", "b"), (b"3", "x")], "digest binary, text string")
+    assert [r.digest for r in exact_dedup.differing_texts(texts).collect()] == [b"2"]
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 3, 10, 1000, 50_000])
