@@ -13,9 +13,6 @@ MARK_RANGE = (0.0, 100.0)
 # Exact type of a mark's own digits, and of a student's total and subject count. Their
 # quotient keeps 27 fractional digits, so an average just below a grade's bound stays below it.
 WRITTEN, TOTAL, SUBJECTS = "decimal(24,20)", "decimal(28,20)", "decimal(6,0)"
-# Decimal type for sums that a stream keeps for marks as written (values below 10,000). Kept narrow so
-# that dividing a sum of them by a count keeps 24 fractional digits.
-EXACT = "decimal(16,12)"
 
 
 def validate_marks(entries: DataFrame, text: str = "marks", lo: float = MARK_RANGE[0],

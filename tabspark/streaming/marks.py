@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tabspark.functions.grades import grade_band
-from tabspark.operators.marks import EXACT, validate_marks
+from tabspark.functions.numbers import number_text
+from tabspark.operators.marks import SUBJECTS, TOTAL, WRITTEN, validate_marks
 from tabspark.sources.tables import SCHEMAS
 from tabspark.streaming.common import read_arrivals, start, write_batch_partition
 from tabspark.workers import ship_by_value
 
-STATE_SCHEMA = "entry_id LONG, value DOUBLE"
+STATE_SCHEMA = "entry_id LONG, value STRING"    # a mark's own digits, as text
 
 ship_by_value(__name__)
-DELTA_SCHEMA = "student_id LONG, subjects LONG, marks DOUBLE"
+DELTA_SCHEMA = "student_id LONG, subjects LONG, marks STRING"
 
 
 def _latest_entry(key, batches: Iterator[pd.DataFrame], state):
@@ -37,13 +38,13 @@ def _latest_entry(key, batches: Iterator[pd.DataFrame], state):
             continue
         row = pdf.loc[pdf["entry_id"].idxmax()]
         if newest is None or row["entry_id"] > newest[0]:
-            newest = (int(row["entry_id"]), float(row["value"]))
+            newest = (int(row["entry_id"]), row["value"])
     rows = []
     if newest is not None:
         stored = state.get if state.exists else None
         if stored is None or newest[0] > stored[0]:
             if stored is not None:
-                rows.append((student_id, -1, -float(stored[1])))
+                rows.append((student_id, -1, f"-{stored[1]}"))
             rows.append((student_id, 1, newest[1]))
             state.update(newest)
     yield pd.DataFrame(rows, columns=["student_id", "subjects", "marks"])
@@ -54,7 +55,7 @@ def marks_report_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
     """Start the marks report over mark-entry files arriving in ``source_dir``."""
     entries = read_arrivals(spark, source_dir, SCHEMAS["mark_entries"], max_files_per_trigger)
     valid = (validate_marks(entries).where(F.col("reject_reason").isNull())
-             .select("student_id", "subject", "entry_id", "value"))
+             .select("student_id", "subject", "entry_id", F.abs(number_text(F.col("marks")).try_cast(WRITTEN)).cast("string").alias("value")))
     deltas = valid.groupBy("student_id", "subject").applyInPandasWithState(
         _latest_entry, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     path = f"{out_dir}/deltas"
@@ -62,7 +63,7 @@ def marks_report_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
     def sink(batch: DataFrame, batch_id: int) -> None:
         summed = batch.groupBy("student_id").agg(
             F.sum("subjects").alias("subjects"),
-            F.sum(F.col("marks").cast(EXACT)).alias("marks"))
+            F.sum(F.col("marks").cast(WRITTEN)).alias("marks"))
         write_batch_partition(summed.withColumn("batch_id", F.lit(batch_id)), path, batch_id)
 
     writer = deltas.writeStream.outputMode("append").foreachBatch(sink)
@@ -75,7 +76,7 @@ def marks_report(spark: SparkSession, out_dir: str) -> DataFrame:
     totals = deltas.groupBy("student_id").agg(
         F.sum("subjects").cast("bigint").alias("n_subjects"),
         F.sum("marks").alias("_total"))
-    exact_avg = F.col("_total") / F.col("n_subjects")
+    exact_avg = F.col("_total").cast(TOTAL) / F.col("n_subjects").cast(SUBJECTS)
     return totals.where(F.col("n_subjects") > 0).select(
         "student_id", "n_subjects", exact_avg.cast("double").alias("average"),
         grade_band(exact_avg).alias("grade"))

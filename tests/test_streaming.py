@@ -77,6 +77,14 @@ def test_team_stats_stream_settles_to_current_matches(spark, tables_dir):
     assert rows(got) == rows(want)
 
 
+def test_marks_stream_compares_averages_exactly(spark, tmp_path):
+    marks = [(1, "a", "80"), (1, "a", "89.9999999999996"), (2, "a", "+90"), (2, "b", " 9e1 "), (3, "a", "-0"), (3, "b", ".1"), (3, "a", "x"), (3, "b", "100")]
+    entries = spark.createDataFrame([(i, *m) for i, m in enumerate(marks)], "entry_id long, student_id long, subject string, marks string").withColumn(
+        "entered_at", F.lit("2025-01-01").cast("timestamp_ntz"))
+    out = _run_in_two_sessions(spark, entries, "entry_id", marks_stream.marks_report_stream, str(tmp_path))
+    assert {r.student_id: (r.n_subjects, r.grade) for r in marks_stream.marks_report(spark, out).collect()} == {1: (1, "A"), 2: (2, "A+"), 3: (2, "D")}
+
+
 def test_marks_stream_equals_batch_report(spark, tables_dir):
     tmp = tempfile.mkdtemp(prefix="tabspark-stream-")
     entries = read_table(spark, tables_dir, "mark_entries")
