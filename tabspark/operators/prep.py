@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tabspark.functions.numbers import finite_or_null
+from tabspark.operators.running import in_ranges, running_sums
 
 UNKNOWN_CATEGORY = "UNKNOWN"
 # Prefix of the preprocessed feature columns added next to the input columns.
@@ -176,9 +177,6 @@ class Preprocessor:
     def scaler_rows(self) -> list[tuple[str, float, float]]:
         return [(c, self.means[c], self.scales[c]) for c in self.numeric]
 
-    def category_rows(self) -> list[tuple[str, int, str]]:
-        return [(v, i, n) for i, (v, n) in enumerate(zip(self.categories, self.one_hot_names()))]
-
 
 def finite_double(c: str) -> Column:
     return finite_or_null(F.col(c).cast("double"))
@@ -207,6 +205,17 @@ def fit_preprocessor(train: DataFrame, numeric: list[str], categorical: str | No
     return Preprocessor(kept, {c: float(med[c]) for c in kept}, means, scales, categorical, cats, dropped)
 
 
+def one_hot_columns(train: DataFrame, categorical: str) -> DataFrame:
+    """The one-hot columns of ``categorical``: ``category``, 0-based ``position`` by code point, and ``column_name``.
+
+    The categories stay in a table however many there are, unlike those of a
+    :class:`Preprocessor`, which a model keeps with it.
+    """
+    categories = train.select(F.coalesce(F.col(categorical), F.lit(UNKNOWN_CATEGORY)).alias("category")).distinct().withColumn("n", F.lit(1))
+    numbered = running_sums(in_ranges(categories, [], ["category"]), [], ["category"], ["n"])
+    return numbered.select("category", F.col("n_below").cast("int").alias("position"), F.concat(F.lit(f"{categorical}_"), "category").alias("column_name"))
+
+
 # ---------------------------------------------------------------- class weights
 
 def class_weights(df: DataFrame, label: str) -> DataFrame:

@@ -68,8 +68,7 @@ def train_standardizer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def confederation_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, p = _whole_table_prep(spark, tables_dir)
-    return spark.createDataFrame(p.category_rows(), "category string, position int, column_name string")
+    return prep.one_hot_columns(modeling_rows(spark, tables_dir), CATEGORICAL)
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

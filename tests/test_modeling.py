@@ -201,3 +201,10 @@ def test_category_may_hold_a_dot(spark):
     p = prep.fit_preprocessor(df, ["x"], "c")
     model = Pipeline(stages=[*p.stages(), models.logistic("y", "w", 20.0)]).fit(df)
     assert models.feature_names(model, df) == ["x", "c_A.B", "c_C`D %"]
+
+
+def test_one_hot_columns_of_many_categories(spark):
+    df = spark.range(100_000).select(F.sha2(F.col("id").cast("string"), 256).alias("c")).unionByName(spark.createDataFrame([(None,), ("é",), ("é",)], "c string"))
+    found = prep.one_hot_columns(df, "c").orderBy("position").toPandas()
+    assert list(found.position) == list(range(100_002)) and found.category.is_monotonic_increasing
+    assert found.category.iloc[0] < "UNKNOWN" < found.category.iloc[-1] == "é" and found.column_name.iloc[-1] == "c_é"
