@@ -22,8 +22,9 @@ NAME = r"(?<![A-Za-z0-9])"
 VALUE = r"""["']?\x20*[:=]\x20*["']?([^\s"',;<>]{3,}+)"""
 PARTS = {
     "identifier": re.compile(NAME + r"(?:user|user_?name|login|account|client_?id|access_?key_?id)" + VALUE, re.I | re.A),
-    "weak_secret": re.compile(NAME + r"(?:pass|pwd|pw|pin|auth|credential|client_?key|private_?key|(?:secret_?)?access_?key)" + VALUE, re.I | re.A),
-    "endpoint": re.compile(NAME + r"""(?:[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]{3,}+|(?:host|host_?name|server|endpoint)""" + VALUE + ")", re.I | re.A),
+    "weak_secret": re.compile(NAME + r"(?:pass|passwd|password|secret|token|api_?key|pwd|pw|pin|auth|credential|client_?key|private_?key|(?:secret_?)?access_?key)" + VALUE, re.I | re.A),
+    # A web link is one only with a login, or as the value of a setting.
+    "endpoint": re.compile(NAME + r"""(?:(?!https?://)[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]{3,}+|https?://[^\s"'<>/@]+@[^\s"'<>]+|(?:host|host_?name|server|endpoint|url|uri)""" + VALUE + ")", re.I | re.A),
 }
 
 KINDS = {kind: rank for rank, kind in enumerate(["assign", "access", "hex", *PARTS])}
@@ -50,15 +51,22 @@ def linked_spans(text: str, sure: list[tuple[str, int, int]]) -> list[tuple[str,
 
     A part reaches as far as its scope. So a weak secret joins every identifier
     and endpoint of its scope, and all parts of such a scope are reported.
-    Access ids among the ``sure`` spans serve as identifiers, but are not reported again.
+    Among the ``sure`` spans, assignments serve as secrets and access ids as identifiers, but are not reported again.
     """
     if "=" not in text and ":" not in text:
         return []
-    secrets = [m.span() for m in PARTS["weak_secret"].finditer(text)]
-    if not secrets:
+    assigned = [(start, end) for kind, start, end in sure if kind == "assign"]
+    starts = [start for start, _ in assigned]
+
+    def is_assigned(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return before > 0 and assigned[before - 1][1] > start
+
+    secrets = [m.span() for m in PARTS["weak_secret"].finditer(text) if not is_assigned(*m.span())]
+    if not secrets and not assigned:
         return []
     ends = scopes(text)
-    secret_scopes = {bisect_left(ends, start) for start, _ in secrets}
+    secret_scopes = {bisect_left(ends, start) for start, _ in secrets + assigned}
     others = [(kind, *m.span()) for kind in ("identifier", "endpoint") for m in PARTS[kind].finditer(text)]
     joined = [part for part in others if bisect_left(ends, part[1]) in secret_scopes]
     complete = {bisect_left(ends, start) for _, start, _ in joined + [s for s in sure if s[0] == "access"]}

@@ -78,6 +78,18 @@ def test_weak_secrets_join_all_parts_of_their_scope():
     assert [kind for kind, _ in credential_parts(f"login=eve\n\n{block}\n\npin=1234")] == ["identifier", "endpoint", "weak_secret"]
 
 
+def test_any_password_completes_its_user_and_host():
+    assert credential_parts("user=bob password=hunter22 host=db1") == [("identifier", "user=bob"), ("assign", "password=hunter22"), ("endpoint", "host=db1")]
+    assert credential_parts('user=bob password="p@ss!word99" host=db1') == [("identifier", "user=bob"), ("weak_secret", 'password="p@ss!word99'), ("endpoint", "host=db1")]
+    assert credential_parts('password="p@ss!word99"') == []
+
+
+def test_web_links_need_a_login_or_a_setting():
+    assert credential_parts("auth: required, see https://site.example/help") == []
+    for link in ("https://bob@site.example/x", "API_URL=https://site.example/x"):
+        assert [kind for kind, _ in credential_parts(f"auth: hunter22 {link}")] == ["weak_secret", "endpoint"]
+
+
 def test_scans_return_every_odd_row(odd_docs):
     for scan in (credentials.find_credentials, personal_data.find_personal_data, licenses.find_licenses, lambda d: toxicity.score_texts(d, toxicity.ToxicityModel({"same": 1.0}, -1.0))):
         rows = scan(odd_docs).collect()
