@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tabspark.functions.text import alnum_only, name_key
+from tabspark.session import shared_root
 from tabspark.sources.json_text import parse_as_written
 
 # Canonical metadata fields and the document keys that may carry each, in
@@ -26,6 +27,8 @@ TRAITS = [
     "backbone", "breathes", "venomous", "fins", "tail", "domestic", "catsize",
 ]
 
+SCORE_TOLERANCE = 1e-9  # difference of log scores below which classes tie
+
 
 def normalize_names(animals: DataFrame, col: str = "animalname") -> DataFrame:
     """Reduce ``col`` to ASCII letters and digits; every other column is unchanged."""
@@ -121,3 +124,46 @@ def field_profile(fields: DataFrame) -> DataFrame:
     records = F.max(F.when(F.col("field").isNull(), F.col("_n"))).over(Window.partitionBy("source"))
     return (profile.withColumn("n_records", F.coalesce(records, F.lit(0))).where(F.col("field").isNotNull())
             .select("source", "field", "n_records", "n_filled", "n_distinct"))
+
+
+def class_review(animals: DataFrame, classes: DataFrame, traits=None) -> DataFrame:
+    """Animals whose class is unknown or not the one that their traits make most likely.
+
+    Each class scores its share of the animals of known class, times (m + 1) / (n + k) for every
+    trait of the animal: m of the class's n animals with that trait recorded have the animal's value, and
+    the trait has k values in all. ``confidence`` is the best score's share of all scores. Of equal
+    scores, within one part in a billion, the smallest class number wins.
+
+    Scores are computed once for each combination of traits, however many animals share it.
+    """
+    traits = traits or [*TRAITS, "legs"]
+    names = classes.select(F.col("class_number").alias("class"), F.col("class_type").alias("class_name"))
+    # The text tells missing values from others and can be a join key.
+    rows = animals.select("animalname", "class_type", F.to_json(F.struct(*traits)).alias("profile"), *traits)
+    shared_root(animals.sparkSession)
+    counts = rows.groupBy("profile", *traits, "class_type").agg(F.count("*").alias("n")).checkpoint()
+    values = [F.struct(F.lit(t).alias("trait"), F.col(t).alias("value")) for t in traits]
+    recorded = counts.select("class_type", "n", F.inline(F.array(*values))).groupBy("trait", "value", F.col("class_type").alias("class")).agg(F.sum("n").alias("m"))
+
+    known = recorded.join(names.select("class"), "class")
+    sizes = known.groupBy("trait", "class").agg(F.sum(F.when(F.col("value").isNotNull(), F.col("m")).otherwise(0)).alias("n"))
+    options = recorded.where(F.col("value").isNotNull()).select("trait", "value").distinct()
+    numbers = options.groupBy("trait").agg(F.count("*").alias("k"))
+    factor = F.log((F.coalesce("m", F.lit(0)) + 1) / (F.col("n") + F.col("k")))
+    factors = options.join(numbers, "trait").join(sizes, "trait").join(known, ["trait", "value", "class"], "left").select("trait", "value", "class", factor.alias("factor"))
+    # A class's share of the known animals enters as the factor of a trait that all animals have.
+    shares = counts.join(names, F.col("class_type") == F.col("class")).groupBy("class").agg(F.sum("n").alias("n"))
+    everything = Window.partitionBy()
+    factors = factors.unionByName(shares.select(F.lit("").alias("trait"), F.lit(0).alias("value"), "class", F.log(F.col("n") / F.sum("n").over(everything)).alias("factor")))
+
+    profiles = counts.select("profile", *traits).distinct().select("profile", F.inline(F.array(
+        F.struct(F.lit("").alias("trait"), F.lit(0).alias("value")), *values)))
+    scores = profiles.join(factors, ["trait", "value"]).groupBy("profile", "class").agg(F.sum("factor").alias("score"))
+    best = F.col("scores")[0]["score"]
+    ranked = scores.groupBy("profile").agg(F.sort_array(F.collect_list(F.struct("score", "class")), asc=False).alias("scores"))
+    tied = F.filter("scores", lambda s: s["score"] >= best - SCORE_TOLERANCE)
+    total = F.aggregate("scores", F.lit(0.0), lambda t, s: t + F.exp(s["score"] - best))
+    likely = F.array_sort(F.transform(tied, lambda s: F.struct(s["class"].alias("class"), s["score"].alias("score"))))[0]
+    verdicts = ranked.select("profile", likely["class"].alias("class"), (F.exp(likely["score"] - best) / total).alias("confidence")).join(names, "class")
+    return rows.join(verdicts, "profile").where(~F.col("class_type").eqNullSafe(F.col("class"))).select(
+        "animalname", "class_type", F.col("class").alias("likely_class"), F.col("class_name").alias("likely_class_name"), "confidence")

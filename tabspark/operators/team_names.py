@@ -22,6 +22,25 @@ def unreadable_places(form: Column) -> Column:
     return F.array_compact(F.transform(F.split(form, ""), lambda c, i: F.when(c == UNREADABLE, i + 1)))
 
 
+def compare_squad_sizes(lists: DataFrame, pages: DataFrame, registry: DataFrame) -> DataFrame:
+    """The squad sizes of two sources per year and registry team, and whether they agree.
+
+    Both have ``name``, ``year`` and ``size``. Rows without a year, a size or a single
+    registry team are left out. ``status`` is 'only_list', 'only_page', 'agree' if both have one size, the same, or else 'conflict'.
+    """
+    rows = lists.select(F.lit("list").alias("source"), "name", "year", "size").unionByName(pages.select(F.lit("page").alias("source"), "name", "year", "size"))
+    rows = rows.dropna().distinct()
+    teams = match_registry(rows.select("name").distinct(), registry).where(F.col("registry_team").isNotNull()).select("name", "registry_team")
+
+    def sizes(source: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("source") == source, F.col("size")))).alias(f"{source}_sizes")
+
+    listed, stored = F.col("list_sizes"), F.col("page_sizes")
+    status = (F.when(F.size(stored) == 0, "only_list").when(F.size(listed) == 0, "only_page")
+              .when((F.size(listed) == 1) & (listed == stored), "agree").otherwise("conflict"))
+    return rows.join(teams, "name").groupBy("year", "registry_team").agg(sizes("list"), sizes("page")).withColumn("status", status)
+
+
 def match_registry(names: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``registry_team`` and ``n_candidates`` to each row of ``names`` by its column ``name``.
 

@@ -8,6 +8,9 @@ matches only adds one partial row per map task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -135,6 +138,37 @@ def with_earlier_seasons(seasons: DataFrame) -> DataFrame:
         safe_ratio(wins, matches).alias("win_rate"), F.count("*").over(earlier).cast("int").alias("appearances"))
 
 
+def season_restatements(feed: DataFrame) -> DataFrame:
+    """How the team-season totals of each monthly publication differ from those of the month before.
+
+    Totals are published on the first day of every month at 00:00 from the newest version of
+    every match delivered before. ``feed`` holds all delivered versions. A version enters the totals with the first publication
+    after its delivery and leaves them with the first after the next version's, so the
+    publications are running sums of these changes and none is computed from all matches.
+    ``change`` is 'new', 'removed' or 'changed'; the ``old_`` columns hold the totals of the month before.
+    """
+    def published(loaded_at: Column) -> Column:
+        return F.add_months(F.trunc(loaded_at.cast("date"), "month"), 1)
+
+    # A repeated row is followed by its like at once, so it never enters.
+    following = F.lead("loaded_at").over(Window.partitionBy("match_id").orderBy("loaded_at"))
+    versions = feed.select(*STAT_COLUMNS, published(F.col("loaded_at")).alias("_enters"), published(following).alias("_leaves"))
+    versions = complete_matches(versions.where(F.col("_leaves").isNull() | (F.col("_enters") < F.col("_leaves"))))
+    moves = F.inline(F.array(*(F.struct(F.col(c).alias("published_on"), F.lit(sign).alias("sign")) for c, sign in (("_enters", 1), ("_leaves", -1)))))
+    sides = side_rows(versions, "year", "_enters", "_leaves").select("year", "team", "goals_for", "goals_against", moves).where("published_on is not null")
+
+    gf, ga = F.col("goals_for"), F.col("goals_against")
+    amounts = {"matches_played": F.lit(1), "wins": _won(gf, ga), "goals_for": F.coalesce(gf, F.lit(0)), "goals_against": F.coalesce(ga, F.lit(0))}
+    changes = sides.groupBy("year", "team", "published_on").agg(*(F.sum(F.col("sign") * x).alias(c) for c, x in amounts.items()))
+    so_far = Window.partitionBy("year", "team").orderBy("published_on")
+    totals = changes.select("published_on", "year", "team", *(F.sum(c).over(so_far).alias(c) for c in amounts), *(F.col(c).alias(f"_{c}") for c in amounts))
+    differs = reduce(or_, (F.col(f"_{c}") != 0 for c in amounts))
+    now, before = F.col("matches_played") > 0, F.col("matches_played") > F.col("_matches_played")
+    return totals.where(differs).select(
+        "published_on", "year", "team", F.when(~before, "new").when(~now, "removed").otherwise("changed").alias("change"),
+        *(F.when(now, F.col(c)).alias(c) for c in amounts), *(F.when(before, F.col(c) - F.col(f"_{c}")).alias(f"old_{c}") for c in amounts))
+
+
 def group_standings(current: DataFrame) -> DataFrame:
     """The final table of every group of every edition.
 

@@ -65,6 +65,11 @@ def class_trait_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                             read_table(spark, tables_dir, "animal_classes"))
 
 
+def animal_class_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Animals whose class is unknown or contradicts their traits, with the class that the traits make most likely."""
+    return ops.class_review(read_table(spark, tables_dir, "zoo_animals"), read_table(spark, tables_dir, "animal_classes"))
+
+
 def _csv_fields(spark: SparkSession, source: str, path: str, header: list[str]) -> DataFrame:
     """Every field of a header CSV as text, one row each, and one more per record."""
     schema = StructType([StructField(name, StringType()) for name in header])

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from tabspark.functions.numbers import finite_or_null
 from tabspark.operators.brackets import (
     assign_seeds,
+    bracket_odds,
     flag_champion,
     is_power_of_two,
     resolve_bracket,
     with_field_size,
 )
 from tabspark.plans.common import output_path, publish
+from tabspark.plans.matches.queries import team_strength_ratings
 from tabspark.sources.tables import read_table
 
 FIELD = 16
@@ -74,3 +76,15 @@ def knockout_bracket_full_field(spark: SparkSession, tables_dir: str) -> DataFra
     rounds = max(int(largest).bit_length() - 1, 1)
     return resolve_bracket(sized, "cohort_id", rounds).select(
         "cohort_id", "field_size", *BRACKET_COLUMNS[1:])
+
+
+def champion_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return every seeded candidate's chance of reaching each knockout round and of winning the title.
+
+    Strengths come from all results; a team without any has strength 0.
+    """
+    ratings = team_strength_ratings(spark, tables_dir).select("team", "strength")
+    seeded = seeds(scored_candidates(read_table(spark, tables_dir, "finalist_candidates")))
+    odds = bracket_odds(seeded.join(ratings, "team", "left").fillna(0.0, ["strength"]), "cohort_id", ROUNDS_OF_16)
+    columns = ["p_quarterfinals", "p_semifinals", "p_final", "p_champion"]
+    return publish(odds.select("cohort_id", "seed", "team", *(F.col("odds")[i].alias(c) for i, c in enumerate(columns))), output_path(spark, "champion_odds", tables_dir))

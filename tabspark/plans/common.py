@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabspark.session import shared_path
+from tabspark.session import shared_path, shared_root
 
 
 def output_path(spark: SparkSession, job: str, tables_dir: str) -> str:
@@ -49,4 +49,5 @@ def materialize(df: DataFrame) -> DataFrame:
     Used for intermediate tables that several later steps read (model fits,
     iterative rounds): each gets files of its own that no rerun overwrites.
     """
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -9,13 +9,21 @@ confederation.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+import math
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from tabspark.functions.numbers import finite_or_null
+from tabspark.functions.text import strip_all
 from tabspark.operators import metrics, models, prep, team_stats
 from tabspark.operators.drift import feature_drift
+from tabspark.operators.versions import latest_version
 from tabspark.plans.brackets.queries import bracket_of_16
 from tabspark.plans.common import materialize, new_version, output_path, publish
 from tabspark.plans.matches.queries import current_matches
@@ -82,10 +90,10 @@ def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fits
 
-def fit_logistic(train: DataFrame, p: prep.Preprocessor) -> PipelineModel:
+def fit_logistic(train: DataFrame, p: prep.Preprocessor, c: float = models.LOGISTIC_C) -> PipelineModel:
     train = weighted(train)
     total = train.agg(F.sum(WEIGHT)).first()[0]
-    return models.fit_pipeline(train, p, models.logistic(LABEL, WEIGHT, total))
+    return models.fit_pipeline(train, p, models.logistic(LABEL, WEIGHT, total, c))
 
 
 def fit_forest(train: DataFrame, p: prep.Preprocessor) -> PipelineModel:
@@ -234,6 +242,64 @@ def matches_to_champion(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("score").alias("probability_finalist"), F.col("match").alias("final")))
 
 
+# ---------------------------------------------------------------- choice of the penalty
+
+PENALTIES = [0.01, 0.1, 1.0, 10.0, 100.0]
+FITS_AT_ONCE = 8
+
+
+def score_unseen_year(rows: DataFrame, year: int) -> DataFrame:
+    """The rows of ``year`` scored by one logistic regression per penalty, fitted on all other years.
+
+    Preprocessing and class weights see the fitted rows only. Returns ``c``, ``year``, the label and ``score``.
+    """
+    others = materialize(weighted(rows.where(F.col("year") != year)))
+    p = prep.fit_preprocessor(others, NUMERIC, CATEGORICAL)
+    total = others.agg(F.sum(WEIGHT)).first()[0]
+    features = Pipeline(stages=p.stages()).fit(others)
+    train = features.transform(others).select("features", LABEL, WEIGHT).persist()
+    scored = features.transform(rows.where(F.col("year") == year)).select("year", LABEL, "features")
+    for i, c in enumerate(PENALTIES):
+        model = models.logistic(LABEL, WEIGHT, total, c).fit(train)
+        scored = models.score(model, scored, f"score_{i}")
+    train.unpersist()
+    scores = F.inline(F.array(*(F.struct(F.lit(c).alias("c"), F.col(f"score_{i}").alias("score")) for i, c in enumerate(PENALTIES))))
+    return materialize(scored.select("year", LABEL, scores))
+
+
+def compare_penalties(rows: DataFrame) -> DataFrame:
+    """ROC AUC of every penalty on every year, by models that haven't seen that year.
+
+    ``chosen`` marks the penalty of the highest mean, the smallest ``c`` of equal ones. A year gives no
+    rows if it, or all others together, lack one of the labels. Some years are fitted at the same time.
+    """
+    labels = {(r.year, r[LABEL]): r["count"] for r in rows.groupBy("year", LABEL).count().collect()}
+    years = sorted({y for y, _ in labels})
+    usable = [y for y in years if all((y, k) in labels and any((z, k) in labels for z in years if z != y) for k in (0, 1))]
+    if not usable:
+        return rows.sparkSession.createDataFrame([], "c double, year int, n_rows long, roc_auc double, chosen boolean")
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        scored = reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(rows.sparkSession)(lambda y: score_unseen_year(rows, y)), usable))
+    table = materialize(metrics.roc_auc(scored, LABEL, "score", ["c", "year"]))
+    found = table.select("c", "roc_auc").collect()      # one row per penalty and year
+    best = max(PENALTIES, key=lambda c: (math.fsum(r.roc_auc for r in found if r.c == c), -c))
+    return table.select("c", "year", (F.col("n_pos") + F.col("n_neg")).alias("n_rows"), "roc_auc", (F.col("c") == best).alias("chosen"))
+
+
+def logistic_penalty_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose the penalty of the finalist model by how well it ranks the teams of years it hasn't seen.
+
+    Saves the model with that penalty, fitted on all rows, together with its preprocessing.
+    """
+    rows = modeling_rows(spark, tables_dir)
+    table = compare_penalties(rows)
+    chosen = table.where("chosen").first()
+    if chosen:
+        model = fit_logistic(rows, prep.fit_preprocessor(rows, NUMERIC, CATEGORICAL), chosen.c)
+        models.save_model(model, new_version(output_path(spark, "finalist_model_chosen_penalty", tables_dir)))
+    return table
+
+
 # ---------------------------------------------------------------- forecasts and drift
 
 FORECAST_FEATURES = ["goal_diff", "win_rate", "appearances"]
@@ -264,6 +330,41 @@ def finalist_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFram
     return forecast
 
 
+def forecast_outcomes(ranked: DataFrame, finals: DataFrame) -> DataFrame:
+    """``ranked`` candidates of cohorts whose final is reported, with its ``year`` and ``is_finalist``.
+
+    The latest report of a cohort's final counts. Names are compared without surrounding white space and case.
+    """
+    def plain(name: str) -> F.Column:
+        return F.lower(strip_all(F.col(name)))
+
+    latest = latest_version(finals, "cohort_id", "reported_at")
+    played = latest.select("cohort_id", "year", F.array_compact(F.array(plain("home_team"), plain("away_team"))).alias("finalists"))
+    return ranked.join(played, "cohort_id").withColumn(LABEL, F.array_contains("finalists", plain("team")).cast("int")).drop("finalists")
+
+
+def evaluate_forecast(outcomes: DataFrame) -> DataFrame:
+    """Per year, how often a finalist scores higher than another candidate of the same cohort, by model and by win rate."""
+    sizes = outcomes.groupBy("year").agg(F.countDistinct("cohort_id").alias("n_cohorts"), F.count("*").alias("n_candidates"), F.sum(LABEL).alias("n_finalists"))
+    # A missing win rate ranks below all numbers.
+    scores = {"model_auc": F.col("probability_finalist"), "win_rate_auc": F.coalesce(finite_or_null(F.col("win_rate")), F.lit(float("-inf")))}
+    for name, score in scores.items():
+        cohorts = metrics.roc_auc(outcomes.withColumn("score", score), LABEL, "score", ["year", "cohort_id"])
+        pairs = F.col("n_pos") * F.col("n_neg")
+        pooled = cohorts.groupBy("year").agg(F.try_divide(F.sum(F.col("roc_auc") * pairs), F.sum(pairs)).alias(name))
+        sizes = sizes.join(pooled, "year")
+    return sizes
+
+
+def candidate_forecast_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast of the candidates against the finals played later, beside a plain order by win rate.
+
+    Writes every counted candidate with its probability and outcome.
+    """
+    outcomes = forecast_outcomes(candidate_finalist_ranking(spark, tables_dir), read_table(spark, tables_dir, "cohort_finals"))
+    return evaluate_forecast(publish(outcomes, output_path(spark, "candidate_forecast_outcomes", tables_dir)))
+
+
 def candidate_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the candidates' features lie from those the finalist model is trained on."""
     candidates = read_table(spark, tables_dir, "finalist_candidates").distinct()

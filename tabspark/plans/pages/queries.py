@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabspark.operators.team_names import match_registry
+from tabspark.operators.team_names import compare_squad_sizes, match_registry
 from tabspark.plans.common import materialize, output_path, publish
 from tabspark.sources.html_tables import extract_tables
 from tabspark.sources.tables import read_table
@@ -37,3 +37,10 @@ def team_name_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
         names = part if names is None else names.unionByName(part)
     found = match_registry(materialize(names), read_table(spark, tables_dir, "team_registry"))
     return publish(found.select("source", "name", "registry_team", "n_candidates"), output_path(spark, "team_name_crosswalk", tables_dir))
+
+
+def squad_source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The squad sizes of the squad lists beside those of the stored pages, to find missing and conflicting squads."""
+    lists = read_table(spark, tables_dir, "squad_lists").select(F.col("team").alias("name"), "year", F.col("players_listed").alias("size"))
+    pages = materialize(extract_tables(read_table(spark, tables_dir, "squad_pages"))).select(F.col("heading").alias("name"), "year", F.col("n_rows").alias("size"))
+    return compare_squad_sizes(lists, pages, read_table(spark, tables_dir, "team_registry"))

@@ -85,6 +85,11 @@ def team_season_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_team_season_etl(spark, tables_dir, output_path(spark, "team_season_etl", tables_dir))
 
 
+def team_season_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return, month by month, which published team-season totals changed, so that consumers can update their copies."""
+    return publish(team_stats.season_restatements(read_table(spark, tables_dir, "match_records")), output_path(spark, "team_season_restatements", tables_dir))
+
+
 def enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many ETL rows found a squad size, a confederation and appearances."""
     table = build_team_season_table(spark, tables_dir)

@@ -62,6 +62,8 @@ _DDL = {
         "cohort_id BIGINT, team STRING, goal_diff INT, win_rate DOUBLE, "
         "appearances INT, players_listed INT, confederation STRING"
     ),
+    # Reports of the finals that cohorts of candidates played later.
+    "cohort_finals": "cohort_id BIGINT, year INT, home_team STRING, away_team STRING, reported_at TIMESTAMP_NTZ",
     # Animal trait records.
     "zoo_animals": (
         "animalname STRING, hair INT, feathers INT, eggs INT, milk INT, airborne INT, "

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -33,6 +34,8 @@ def _norm(v, digits: int):
         return _norm(v.tolist(), digits)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
+    if type(v) is datetime.date:
+        return datetime.datetime(v.year, v.month, v.day)
     if v is pd.NaT:
         return None
     try:

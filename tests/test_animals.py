@@ -20,6 +20,7 @@ JOBS = [
     "animal_metadata_key_inventory",
     "animal_profiles",
     "class_trait_summary",
+    "animal_class_review",
 ]
 
 
@@ -83,3 +84,18 @@ def test_profile_of_untyped_files(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == [
         ("a", "Note", 3, 1, 1), ("a", "legs", 3, 2, 1), ("a", "name", 3, 3, 2),
         ("j", "K", 4, 0, 0), ("j", "k", 4, 3, 2), ("j", "n", 4, 0, 0), ("none", "x", 0, 0, 0), ("none", "y", 0, 0, 0)]
+
+
+def test_class_review_of_odd_animals(spark):
+    # Made-up animals: equally likely classes, missing traits, a class without known animals and none known at all.
+    rows = [("a", 1, 0, 2), ("b", 1, 0, 1), ("none", None, None, None), ("c", 0, 4, 9), ("d", 1, None, 1), ("e", 1, None, 1), ("f", 1, 4, 3)]
+    animals = spark.createDataFrame(rows, "animalname string, hair int, legs int, class_type int")
+    classes = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three"), (4, "four")], "class_number int, class_type string")
+    found = {r.animalname: (r.likely_class, r.likely_class_name, round(r.confidence, 6)) for r in ops.class_review(animals, classes, ["hair", "legs"]).collect()}
+    # Known: b, d, e in class 1, a in 2, f in 3. hair has two values and so has legs.
+    with_hair, no_legs, four_legs = [3 / 5 * 4 / 5, 1 / 5 * 2 / 3, 1 / 5 * 2 / 3], [2 / 3, 2 / 3, 1 / 3], [1 / 3, 1 / 3, 2 / 3]
+    score = lambda *parts: round(max(p := [x * y for x, y in zip(*parts)]) / sum(p), 6)
+    assert found == {
+        "a": (1, "one", score(with_hair, no_legs)), "f": (1, "one", score(with_hair, four_legs)), "none": (1, "one", 0.6),
+        "c": (3, "three", round((2 / 45) / (3 / 25 / 3 + 1 / 45 + 2 / 45), 6))}
+    assert ops.class_review(animals.where("class_type = 9"), classes, ["hair", "legs"]).count() == 0

@@ -93,3 +93,61 @@ def test_drift_of_the_candidates(spark, tables_dir):
     found = q.candidate_feature_drift(spark, tables_dir).collect()
     assert {r.feature for r in found} == {*q.NUMERIC, q.CATEGORICAL}
     assert all(0 <= r.distance <= 1 and 0 <= r.missing_share <= 1 for r in found)
+
+
+def test_forecast_is_compared_within_cohorts(spark):
+    rng = random.Random(9)
+    # Made-up cohorts and reports: a corrected final, padded names, a missing finalist, one who was no candidate and a cohort without a report.
+    reports = [(1, 2023, "a", "b", 1), (1, 2023, " A\t", "c", 2), (1, 2023, " A\t", "c", 2), (2, 2023, "b", None, 1), (3, 2024, "x", "y", 1), (4, 2023, "D", "e", 1)]
+    rows = [(c, t, rng.choice([None, math.nan, math.inf, 0.5, 0.25, -1.0]), rng.choice([0.1, 0.2, 0.3])) for c in range(1, 6) for t in "abcde"]
+    finals = spark.createDataFrame(reports, "cohort_id long, year int, home_team string, away_team string, reported_at int")
+    outcomes = q.forecast_outcomes(spark.createDataFrame(rows, "cohort_id long, team string, win_rate double, probability_finalist double"), finals)
+    found = {r.year: tuple(r)[1:] for r in q.evaluate_forecast(outcomes).collect()}
+    finalists = {1: "ac", 2: "b", 3: "", 4: "de"}
+
+    def auc(score):
+        pairs = [(score(x), score(y)) for x in rows for y in rows if x[0] == y[0] in (1, 2, 4) and x[1] in finalists[x[0]] and y[1] not in finalists[y[0]]]
+        return pytest.approx(sum((x > y) + (x == y) / 2 for x, y in pairs) / len(pairs))
+
+    assert found == {2023: (3, 15, 5, auc(lambda r: r[3]), auc(lambda r: r[2] if r[2] is not None and math.isfinite(r[2]) else -math.inf)), 2024: (1, 5, 0, None, None)}
+
+
+def plain_auc(rows, year, c):
+    """ROC AUC of ``year`` under a logistic regression on the other years, by Newton's method on the whole matrix."""
+    fitted, scored = [r for r in rows if r[0] != year], [r for r in rows if r[0] == year]
+    known = np.array([[math.nan if v is None else v for v in r[2:6]] for r in fitted], float)
+    medians = np.nanmedian(known, axis=0)
+    filled = np.where(np.isnan(known), medians, known)
+    categories = sorted({r[6] for r in fitted})
+
+    def matrix(part):
+        numbers = np.array([[m if v is None else v for v, m in zip(r[2:6], medians)] for r in part], float)
+        return np.hstack([(numbers - filled.mean(0)) / filled.std(0), [[float(r[6] == k) for k in categories] for r in part], np.ones((len(part), 1))])
+
+    x, y = matrix(fitted), np.array([r[7] for r in fitted])
+    weight = len(y) / 2 / np.where(y == 1, y.sum(), len(y) - y.sum())
+    w, bend = np.zeros(x.shape[1]), np.diag([1.0] * (x.shape[1] - 1) + [0.0])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ w))
+        w -= np.linalg.solve((x * (c * weight * p * (1 - p))[:, None]).T @ x + bend, x.T @ (c * weight * (p - y)) + bend @ w)
+    scores = matrix(scored) @ w
+    pairs = [(a, b) for a, r in zip(scores, scored) for b, q in zip(scores, scored) if r[7] > q[7]]
+    return sum((a > b) + (a == b) / 2 for a, b in pairs) / len(pairs)
+
+
+def test_penalties_are_compared_on_unseen_years(spark):
+    rng = random.Random(10)
+    rows = []
+    for i in range(240):
+        year, skill = 2000 + i % 4, rng.gauss(0, 1)
+        rows.append((year, f"t{i}", int(skill * 5), rng.random(), rng.randrange(9), rng.choice([None, 20.0 + skill + rng.gauss(0, 1)]), rng.choice("ab" if year < 2003 else "abz"), int(year < 2003 and skill + rng.gauss(0, 1) > 1)))
+    rows[3] = (*rows[3][:7], 1)
+    schema = "year int, team string, goal_diff int, win_rate double, appearances int, players_listed double, confederation string, is_finalist int"
+    df = spark.createDataFrame([*rows, (2010, "alone", 0, 0.5, 1, 20.0, "a", 0)], schema)
+    rows.append((2010, "alone", 0, 0.5, 1, 20.0, "a", 0))
+    found = {(r.c, r.year): r for r in q.compare_penalties(df).collect()}
+    assert set(found) == {(c, y) for c in q.PENALTIES for y in range(2000, 2004)}
+    assert all(r.n_rows == 60 and r.roc_auc == pytest.approx(plain_auc(rows, y, c), rel=0.01) for (c, y), r in found.items())
+    means = {c: math.fsum(r.roc_auc for (k, _), r in found.items() if k == c) for c in q.PENALTIES}
+    assert {c for (c, _), r in found.items() if r.chosen} == {min(c for c in means if means[c] == max(means.values()))}
+    assert q.compare_penalties(df.where("year = 2000")).count() == 0

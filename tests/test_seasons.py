@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tabspark.operators import team_stats
 from tabspark.plans import reference_sql
 from tabspark.plans.seasons import queries as q
 from tests.oracle import assert_same
@@ -19,6 +20,7 @@ JOBS = [
     "finalist_labels",
     "true_finalist_labels",
     "finalist_modeling_table",
+    "team_season_restatements",
 ]
 
 
@@ -47,3 +49,20 @@ def test_approx_fill_respects_rank_bound(spark, tables_dir):
     assert len(checked)
     for row in checked.itertuples():
         assert _within_bound(known[row.year], row.players_listed)
+
+
+def test_restatements_follow_corrections(spark):
+    # Made-up deliveries: a correction within the month, a late score, a renamed team, and a match that a correction takes away.
+    rows = [(1, "2025-01-31 23:59:59", 2024, "a", "b", 1, 0), (1, "2025-02-01 00:00:00", 2024, "a", "b", 0, 0), (1, "2025-02-01 00:00:00", 2024, "a", "b", 0, 0),
+            (2, "2025-03-05 00:00:00", 2024, "a", "c", 2, None), (2, "2025-03-06 00:00:00", 2024, "a", "c", 2, 1), (2, "2025-06-01 10:00:00", 2024, "a", "d", 2, 1),
+            (3, "2025-03-01 00:00:00", 2020, "e", "f", 0, 0), (3, "2025-04-01 00:00:00", None, "e", "f", 0, 0)]
+    feed = spark.createDataFrame(rows, "match_id long, at string, year int, home_team_name string, away_team_name string, home_team_goals int, away_team_goals int")
+    found = team_stats.season_restatements(feed.withColumn("loaded_at", F.col("at").cast("timestamp_ntz"))).collect()
+    none = (None,) * 4
+    assert sorted((str(r[0]), *r[1:]) for r in found) == [
+        ("2025-02-01", 2024, "a", "new", 1, 1, 1, 0, *none), ("2025-02-01", 2024, "b", "new", 1, 0, 0, 1, *none),
+        ("2025-03-01", 2024, "a", "changed", 1, 0, 0, 0, 1, 1, 1, 0), ("2025-03-01", 2024, "b", "changed", 1, 0, 0, 0, 1, 0, 0, 1),
+        ("2025-04-01", 2020, "e", "new", 1, 0, 0, 0, *none), ("2025-04-01", 2020, "f", "new", 1, 0, 0, 0, *none),
+        ("2025-04-01", 2024, "a", "changed", 2, 1, 2, 1, 1, 0, 0, 0), ("2025-04-01", 2024, "c", "new", 1, 0, 1, 2, *none),
+        ("2025-05-01", 2020, "e", "removed", *none, 1, 0, 0, 0), ("2025-05-01", 2020, "f", "removed", *none, 1, 0, 0, 0),
+        ("2025-07-01", 2024, "c", "removed", *none, 1, 0, 1, 2), ("2025-07-01", 2024, "d", "new", 1, 0, 1, 2, *none)]
