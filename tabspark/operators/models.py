@@ -36,11 +36,11 @@ LOGISTIC_MAX_ITER = 1000
 
 
 def logistic(label: str, weight: str, total_weight: float, c: float = LOGISTIC_C,
-             features: str = "features") -> LogisticRegression:
+             features: str = "features", tolerance: float = 1e-9) -> LogisticRegression:
     return LogisticRegression(
         featuresCol=features, labelCol=label, weightCol=weight,
         regParam=1.0 / (c * total_weight), elasticNetParam=0.0, standardization=False,
-        fitIntercept=True, maxIter=LOGISTIC_MAX_ITER, tol=1e-9, family="binomial",
+        fitIntercept=True, maxIter=LOGISTIC_MAX_ITER, tol=tolerance, family="binomial",
     )
 
 

@@ -16,6 +16,7 @@ from tabspark.operators.brackets import (
     flag_champion,
     is_power_of_two,
     resolve_bracket,
+    seed_whole_field,
     with_field_size,
 )
 from tabspark.plans.common import output_path, publish
@@ -33,7 +34,7 @@ def scored_candidates(candidates: DataFrame) -> DataFrame:
     return candidates.distinct().withColumn("score", finite_or_null(F.col("win_rate")))
 
 
-def seeds(scored: DataFrame, k: int | None = FIELD) -> DataFrame:
+def seeds(scored: DataFrame, k: int = FIELD) -> DataFrame:
     return assign_seeds(scored, "cohort_id", "score", "team", k).select(
         "cohort_id", "seed", "team", "score")
 
@@ -70,8 +71,7 @@ def knockout_bracket_full_field(spark: SparkSession, tables_dir: str) -> DataFra
     statistic read before the rounds are planned.
     """
     scored = scored_candidates(read_table(spark, tables_dir, "finalist_candidates"))
-    sized = with_field_size(seeds(scored, None), "cohort_id").where(
-        is_power_of_two(F.col("field_size")))
+    sized = seed_whole_field(scored.select("cohort_id", "team", "score"), "cohort_id", "score", "team").where(is_power_of_two(F.col("field_size")))
     largest = sized.agg(F.max("field_size")).first()[0] or 1
     rounds = max(int(largest).bit_length() - 1, 1)
     return resolve_bracket(sized, "cohort_id", rounds).select(

@@ -246,6 +246,7 @@ def matches_to_champion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 PENALTIES = [0.01, 0.1, 1.0, 10.0, 100.0]
 FITS_AT_ONCE = 8
+RANKING_TOLERANCE = 1e-6   # an order of teams needs fewer steps than exact coefficients
 
 
 def score_unseen_year(rows: DataFrame, year: int) -> DataFrame:
@@ -260,7 +261,7 @@ def score_unseen_year(rows: DataFrame, year: int) -> DataFrame:
     train = features.transform(others).select("features", LABEL, WEIGHT).persist()
     scored = features.transform(rows.where(F.col("year") == year)).select("year", LABEL, "features")
     for i, c in enumerate(PENALTIES):
-        model = models.logistic(LABEL, WEIGHT, total, c).fit(train)
+        model = models.logistic(LABEL, WEIGHT, total, c, tolerance=RANKING_TOLERANCE).fit(train)
         scored = models.score(model, scored, f"score_{i}")
     train.unpersist()
     scores = F.inline(F.array(*(F.struct(F.lit(c).alias("c"), F.col(f"score_{i}").alias("score")) for i, c in enumerate(PENALTIES))))
