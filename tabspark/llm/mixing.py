@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabspark.llm.common import ROW, WORD, keyed, save
 
 MAX_COPIES = 3
-NEWTON_STEPS = 100
+NEWTON_STEPS = 60
 BANDS_PER_OCTAVE = 16   # size bands in which documents count as equally long
 BUCKETS = 256           # parts in which a band's documents are numbered
 
@@ -36,18 +36,43 @@ def source_targets(totals: DataFrame) -> DataFrame:
     )
 
 
-def tilt(size: Column, target: Column) -> Column:
+def rate(tilt: Column, band: Column) -> Column:
+    """How often each document of ``band`` shall be taken: exponential in its size, up to ``MAX_COPIES``."""
+    return F.least(F.lit(float(MAX_COPIES)), F.exp(tilt * band["words"] / band["n"]))
+
+
+def tilt(bands: Column, size: Column, target: Column) -> Column:
     """The multiplier of a source's token constraint, by Newton's method.
 
-    The mix stays as close to the corpus as it can: among document rates that
-    give ``target`` words, the wanted ones have the least entropy relative to
-    the corpus's words. They are ``exp(tilt)``, where ``tilt`` minimises the
-    convex dual ``size * exp(tilt) - target * tilt``. The constraints of different
-    sources share no document, so every source takes its own steps, and the sum of its documents'
-    words is all that its gradient and curvature need.
+    The mix stays as close to the corpus as it can: among document rates that give ``target`` of the
+    source's ``size`` words, the wanted ones depart least, in relative entropy, from taking each document once. They are
+    ``exp(tilt * words of the document)``, where ``tilt`` minimises a convex dual. Its slope is the words that
+    these rates give less ``target``. The constraints of different sources share no document, so every
+    source takes its own steps, and ``bands`` of nearly equal documents are all that they need.
+    A step that leaves the interval known to hold the answer is replaced by its middle.
     """
-    ratio = target / size
-    return F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), lambda x, _: x - 1 + ratio * F.exp(-x))
+    shortest = F.array_min(F.transform(bands, lambda b: b["words"] / b["n"]))
+    low, high = F.least(F.lit(0.0), F.log(target / size)) / shortest, F.log(F.lit(float(MAX_COPIES))) / shortest
+
+    def state(low: Column, high: Column, at: Column) -> Column:
+        return F.struct(low.alias("low"), high.alias("high"), at.alias("at"))
+
+    def add(sums: Column, band: Column, at: Column) -> Column:
+        words = band["words"] * rate(at, band)
+        bend = F.when(rate(at, band) < MAX_COPIES, words * band["words"] / band["n"]).otherwise(0.0)
+        return F.struct((sums["slope"] + words).alias("slope"), (sums["bend"] + bend).alias("bend"))
+
+    def step(s: Column, _: Column) -> Column:
+        sums = F.aggregate(bands, F.struct((-target).alias("slope"), F.lit(0.0).alias("bend")), lambda sums, band: add(sums, band, s["at"]))
+
+        def move(sums: Column) -> Column:
+            low, high = F.when(sums["slope"] > 0, s["low"]).otherwise(s["at"]), F.when(sums["slope"] > 0, s["at"]).otherwise(s["high"])
+            newton = s["at"] - F.try_divide(sums["slope"], sums["bend"])
+            return state(low, high, F.when((newton >= low) & (newton <= high), newton).otherwise((low + high) / 2))
+
+        return F.transform(F.array(sums), move)[0]      # computes the sums once
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), state(low, high, F.lit(0.0)), step)["at"]
 
 
 def size_band(size: Column) -> Column:
@@ -59,7 +84,7 @@ def document_copies(docs: DataFrame, *others: str) -> DataFrame:
     """How often the mix takes each row of ``docs`` (``doc_id``, ``text``, ``source``).
 
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` and ``copies``, and the columns ``others`` of ``docs``.
-    A document's rate is rounded to whole copies, none above ``MAX_COPIES``. Bands of long
+    A document's rate depends on its source and size (:func:`tilt`) and is rounded to whole copies, none above ``MAX_COPIES``. Bands of long
     documents are rounded first, and each band passes what it misses on to the
     next, so that short documents settle a source's total. The same rows always
     give the same copies. Rows whose text is null or has no word are taken once, as they cost nothing.
@@ -73,15 +98,14 @@ def document_copies(docs: DataFrame, *others: str) -> DataFrame:
 
     cells = save(rows.groupBy("source", "band", "bucket").agg(F.count("*").alias("n"), F.sum("size").alias("words")))
     bands = cells.groupBy("source", "band").agg(F.sum("n").alias("n"), F.sum("words").alias("words"))
-    totals = save(source_targets(bands.groupBy("source").agg(F.sum("words").alias("source_size"))).withColumn(
-        "rate", F.when(F.col("source_size") > 0, F.exp(tilt(F.col("source_size"), F.col("target")))).otherwise(0.0)))
+    totals = save(source_targets(bands.groupBy("source").agg(F.sum("words").alias("source_size"))))
 
     # A source has few bands: their number grows with the logarithm of the longest text.
     listed = bands.where("band is not null").groupBy("source").agg(F.sort_array(F.collect_list(F.struct("band", "n", "words")), asc=False).alias("bands"))
     start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<struct<band:int,band_n:bigint,band_copies:bigint>>").alias("done"))
 
     def settle(state: Column, band: Column) -> Column:
-        due = state["owed"] + F.col("rate") * band["words"]
+        due = state["owed"] + rate(F.col("tilt"), band) * band["words"]
         mean = band["words"] / band["n"]
         copies = F.greatest(F.lit(0), F.least(F.round(due / mean).cast("long"), band["n"] * MAX_COPIES)).cast("long")
         return F.struct(
@@ -89,7 +113,8 @@ def document_copies(docs: DataFrame, *others: str) -> DataFrame:
             F.concat(state["done"], F.array(F.struct(band["band"].alias("band"), band["n"].alias("band_n"), copies.alias("band_copies")))).alias("done"))
 
     same_source = listed["source"].eqNullSafe(totals["source"])
-    settled = listed.join(totals.select("source", "rate"), same_source).select(listed["source"], F.inline(F.aggregate("bands", start, settle)["done"]))
+    tilted = save(listed.join(totals, same_source).select(listed["source"], "bands", tilt(F.col("bands"), F.col("source_size"), F.col("target")).alias("tilt")))
+    settled = tilted.select("source", F.inline(F.aggregate("bands", start, settle)["done"]))
 
     # Number the documents of a band across its buckets, and spread the copies evenly over the numbers.
     earlier = Window.partitionBy("source", "band").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

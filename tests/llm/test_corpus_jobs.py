@@ -1,6 +1,7 @@
 """Exact groups, source mix, benchmark leaks, token packing and the stages that join them."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -222,3 +223,19 @@ def test_pipeline_keeps_columns_until_it_packs(spark):
         assert kept.columns == docs.columns
         assert 0.5 * docs.count() < kept.count() < 1.5 * docs.count()
     assert corpus_pipeline.run(spark, folder).where("size(doc_ids) = 0").count() == 0
+
+
+def test_mix_rates_depend_on_the_size_of_documents(spark):
+    sizes = {3: 900, 40: 300, 500: 60, 6000: 2}
+    table = [(i, "w " * n, source) for i, (source, n) in enumerate((s, n) for s in "abc" for n, times in sizes.items() for _ in range(times))]
+    rows = mixing.document_copies(spark.createDataFrame(table, "doc_id long, text string, source string")).collect()
+    words = sum(n * times for n, times in sizes.items())
+    for source, share in {"a": 0.5, "b": 1.0, "c": 1.5}.items():
+        low, high = -1.0, 1.0       # the same rates by halving an interval
+        for _ in range(100):
+            at = (low + high) / 2
+            rates = {n: math.exp(min(at * n, math.log(3))) for n in sizes}
+            low, high = (at, high) if sum(n * times * rates[n] for n, times in sizes.items()) < share * words else (low, at)
+        taken = {n: [r.copies for r in rows if table[r.doc_id][2] == source and r.size == n] for n in sizes}
+        assert abs(sum(n * sum(copies) for n, copies in taken.items()) - share * words) <= 3
+        assert all(abs(sum(taken[n]) / times - rates[n]) < 0.02 for n, times in sizes.items() if n in (40, 500)), (source, rates)
