@@ -1,4 +1,4 @@
-"""Classifier fitting, scoring, persistence and importances on Spark MLlib.
+"""Classifier fitting, scoring, persistence and importances in MLlib pipelines.
 
 Both classifiers train on the class-weighted rows through ``weightCol``. The
 logistic regression solves the L2-penalised weighted log-loss with
@@ -12,24 +12,21 @@ from __future__ import annotations
 from urllib.parse import unquote
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabspark.operators.forest import Forest
 from tabspark.operators.prep import FEATURE_PREFIX, Preprocessor
 
 # Forest settings: 200 trees, seed 42, Gini impurity, bootstrap samples and the
 # square root of the feature count tried per split. Trees grow until
-# their leaves are pure or reach depth 30, the deepest that MLlib allows.
-# More nodes are split per pass over the data (a larger node-statistics budget)
-# and each row's node ids are cached between passes (checkpointed every ten
-# iterations when a checkpoint folder is set), which halves the passes.
+# their leaves are pure or reach depth 30.
 FOREST_TREES = 200
 FOREST_SEED = 42
 FOREST_MAX_DEPTH = 30
 FOREST_MAX_BINS = 64
-FOREST_NODE_MEMORY_MB = 1024
 TASK_ROWS = 2000    # training rows that a task holds, as long as there are shuffle partitions for more tasks
 LOGISTIC_C = 1.0
 LOGISTIC_MAX_ITER = 1000
@@ -45,21 +42,15 @@ def logistic(label: str, weight: str, total_weight: float, c: float = LOGISTIC_C
 
 
 def forest(label: str, weight: str, n_trees: int = FOREST_TREES, seed: int = FOREST_SEED,
-           max_depth: int = FOREST_MAX_DEPTH, features: str = "features") -> RandomForestClassifier:
-    return RandomForestClassifier(
-        featuresCol=features, labelCol=label, weightCol=weight, numTrees=n_trees,
-        featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True, subsamplingRate=1.0,
-        maxDepth=max_depth, maxBins=FOREST_MAX_BINS, seed=seed,
-        maxMemoryInMB=FOREST_NODE_MEMORY_MB, cacheNodeIds=True, checkpointInterval=10,
-    )
+           max_depth: int = FOREST_MAX_DEPTH, features: str = "features") -> Forest:
+    return Forest(features, label, weight, n_trees, seed, max_depth, FOREST_MAX_BINS)
 
 
 def stable_order(df: DataFrame) -> DataFrame:
     """Hash-partition ``df`` by all its columns and sort within partitions.
 
-    Bootstrap samples and per-partition statistics depend on where and in which
-    order rows sit; this makes them depend only on the rows, so a refit on the
-    same rows with the same seed gives the same model. A fit passes over the rows many times and
+    Per-partition statistics depend on where and in which order rows sit; this
+    makes them depend only on the rows, so a refit on the same rows gives the same model. A fit passes over the rows many times and
     spends its time on the processor, so even a small table is spread over tasks,
     which adaptive execution would put into one.
     """
@@ -69,8 +60,8 @@ def stable_order(df: DataFrame) -> DataFrame:
 
 
 def fit_pipeline(train: DataFrame, prep: Preprocessor, estimator) -> PipelineModel:
-    """Preprocessing stages plus ``estimator``, fitted on ``train`` in a stable row order."""
-    return Pipeline(stages=[*prep.stages(), estimator]).fit(stable_order(train))
+    """Preprocessing stages plus ``estimator``, fitted on ``train``."""
+    return Pipeline(stages=[*prep.stages(), estimator]).fit(train)
 
 
 def positive_probability(scored: DataFrame, out: str) -> DataFrame:
@@ -107,8 +98,7 @@ def feature_names(model: PipelineModel, df: DataFrame, features: str = "features
 def importances(spark: SparkSession, model: PipelineModel, df: DataFrame) -> DataFrame:
     """Impurity importances of a fitted forest pipeline, named, sorted descending."""
     names = feature_names(model, df)
-    values = model.stages[-1].featureImportances.toArray().tolist()
-    rows = [(n, float(v)) for n, v in zip(names, values)]
+    rows = list(zip(names, model.stages[-1].importances(spark)))
     return (spark.createDataFrame(rows, "feature string, importance double")
             .orderBy(F.col("importance").desc(), F.col("feature")))
 

@@ -93,7 +93,7 @@ def balanced_class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_logistic(train: DataFrame, p: prep.Preprocessor, c: float = models.LOGISTIC_C) -> PipelineModel:
     train = weighted(train)
     total = train.agg(F.sum(WEIGHT)).first()[0]
-    return models.fit_pipeline(train, p, models.logistic(LABEL, WEIGHT, total, c))
+    return models.fit_pipeline(models.stable_order(train), p, models.logistic(LABEL, WEIGHT, total, c))
 
 
 def fit_forest(train: DataFrame, p: prep.Preprocessor) -> PipelineModel:
@@ -123,10 +123,7 @@ def finalist_forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the forest, save it with its preprocessing and summarise its trees."""
     model, _ = _forest_on_training_split(spark, tables_dir)
     models.save_model(model, new_version(output_path(spark, "finalist_forest", tables_dir)))
-    trees = model.stages[-1].trees
-    weights = model.stages[-1].treeWeights
-    rows = [(i, t.numNodes, t.depth, float(w)) for i, (t, w) in enumerate(zip(trees, weights))]
-    return spark.createDataFrame(rows, "tree int, num_nodes int, depth int, weight double")
+    return model.stages[-1].summary(spark).withColumn("weight", F.lit(1.0))
 
 
 def forest_feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
