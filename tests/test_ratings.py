@@ -53,6 +53,14 @@ def test_strengths_match_a_dense_solve(spark):
     assert ratings.strengths(spark.createDataFrame([], MATCH)).count() == 0
 
 
+def test_no_step_broadcasts_the_strengths(spark, monkeypatch, capsys):
+    kept = ratings.stored
+    monkeypatch.setattr(ratings, "stored", lambda df: (df.explain(), kept(df))[1])
+    ratings.strengths(spark.createDataFrame([(1, 0, 1, "a", "b", 1, 0), (2, 0, 1, "b", "c", 2, 2)], MATCH)).collect()
+    plans = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plans and "Broadcast" not in plans
+
+
 def test_strengths_of_the_feed_sum_to_zero(spark, tables_dir):
     found = q.team_strength_ratings(spark, tables_dir).toPandas()
     current = [tuple(r) for r in q.current_matches(spark, tables_dir, team_stats.STAT_COLUMNS).select(*(c.split()[0] for c in MATCH.split(", "))).collect()]
