@@ -7,9 +7,9 @@ so a restarted query never writes a row twice and readers only see committed
 files.
 
 ``team_stats_stream`` keeps team-season totals over the *current* version of
-every match. A stateful operator keyed by ``match_id`` holds the newest
-version seen; when a newer version arrives it emits the old version's
-contribution negated and the new one's, so corrections, repeats and late rows
+every match. A table holds the newest version seen of each ``match_id``; when a
+newer version arrives, the old version's contribution is subtracted and
+the new one's added, so corrections, repeats and late rows
 all settle to the totals over current matches whatever the arrival order.
 The per-batch deltas are written idempotently (one partition per batch id)
 and the totals are their sum.
@@ -17,22 +17,16 @@ and the totals are their sum.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tabspark.operators.team_stats import STAT_COLUMNS, complete_matches, side_rows
 from tabspark.plans.matches.queries import rejection_reason
 from tabspark.sources.tables import SCHEMAS
-from tabspark.streaming.common import read_arrivals, run_to_end, start, write_batch_partition
-from tabspark.workers import ship_by_value
+from tabspark.streaming.common import read_arrivals, replace_versions, run_to_end, start, write_batch_partition
 
 FEED = "match_records"
 
-ship_by_value(__name__)
-
 # ---------------------------------------------------------------- landing
 
 
@@ -69,59 +63,15 @@ def landed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- team-season totals
 
-STATE_SCHEMA = ("loaded_at LONG, year INT, home STRING, away STRING, "
-                "home_goals INT, away_goals INT")
-DELTA_SCHEMA = ("year INT, team STRING, goals_for LONG, goals_against LONG, "
-                "matches_played LONG, wins LONG")
-
-
-def _contribution(version: dict, sign: int) -> list[dict]:
-    """Signed side rows of one match version; nothing without a year or a team name."""
-    year, home, away = version["year"], version["home"], version["away"]
-    if year is None or home is None or away is None:
-        return []
-    hg, ag = version["home_goals"], version["away_goals"]
-    hg0, ag0 = (0 if hg is None else hg), (0 if ag is None else ag)
-    both = hg is not None and ag is not None
-    return [
-        {"year": year, "team": home, "goals_for": sign * hg0, "goals_against": sign * ag0,
-         "matches_played": sign, "wins": sign * int(both and hg > ag)},
-        {"year": year, "team": away, "goals_for": sign * ag0, "goals_against": sign * hg0,
-         "matches_played": sign, "wins": sign * int(both and ag > hg)},
-    ]
+TOTALS = ["goals_for", "goals_against", "matches_played", "wins"]
 
 
-def _none(v):
-    return None if pd.isna(v) else (int(v) if not isinstance(v, str) else v)
-
-
-def _newest_version(key, batches: Iterator[pd.DataFrame], state):
-    """Keep the newest version of one match; emit the change it makes to the totals."""
-    newest = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        row = pdf.loc[pdf["loaded_at"].idxmax()]
-        if newest is None or row["loaded_at"] > newest["loaded_at"]:
-            newest = {
-                "loaded_at": int(row["loaded_at"]), "year": _none(row["year"]),
-                "home": _none(row["home"]), "away": _none(row["away"]),
-                "home_goals": _none(row["home_goals"]), "away_goals": _none(row["away_goals"]),
-            }
-    rows: list[dict] = []
-    if newest is not None:
-        stored = None
-        if state.exists:
-            names = ["loaded_at", "year", "home", "away", "home_goals", "away_goals"]
-            stored = dict(zip(names, state.get))
-        if stored is None or newest["loaded_at"] > stored["loaded_at"]:
-            if stored is not None:
-                rows += _contribution(stored, -1)
-            rows += _contribution(newest, +1)
-            state.update(tuple(newest[k] for k in
-                               ["loaded_at", "year", "home", "away", "home_goals", "away_goals"]))
-    yield pd.DataFrame(rows, columns=["year", "team", "goals_for", "goals_against",
-                                      "matches_played", "wins"])
+def signed_totals(changes: DataFrame) -> DataFrame:
+    """What match versions add to (``sign`` 1) or take from (-1) the totals of each year and team."""
+    sides = side_rows(complete_matches(changes), "year", "sign")
+    gf, ga = F.col("goals_for"), F.col("goals_against")
+    amounts = [F.coalesce(gf, F.lit(0)), F.coalesce(ga, F.lit(0)), F.lit(1), F.when(gf > ga, 1).otherwise(0)]
+    return sides.groupBy("year", "team").agg(*(F.sum(F.col("sign") * x).alias(c) for c, x in zip(TOTALS, amounts)))
 
 
 def team_stats_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -131,25 +81,12 @@ def team_stats_stream(spark: SparkSession, source_dir: str, out_dir: str, checkp
     Per-batch deltas go to ``<out_dir>/deltas``; :func:`team_totals` sums them.
     """
     feed = read_arrivals(spark, source_dir, SCHEMAS[FEED], max_files_per_trigger)
-    versions = feed.select(
-        "match_id",
-        F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_at"),
-        "year",
-        F.col("home_team_name").alias("home"),
-        F.col("away_team_name").alias("away"),
-        F.col("home_team_goals").alias("home_goals"),
-        F.col("away_team_goals").alias("away_goals"),
-    )
-    deltas = versions.groupBy("match_id").applyInPandasWithState(
-        _newest_version, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    path = f"{out_dir}/deltas"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("year", "team").agg(
-            *[F.sum(c).alias(c) for c in ["goals_for", "goals_against", "matches_played", "wins"]])
-        write_batch_partition(summed.withColumn("batch_id", F.lit(batch_id)), path, batch_id)
+        changes = replace_versions(batch, f"{out_dir}/versions", batch_id, ["match_id"], "loaded_at")
+        write_batch_partition(signed_totals(changes).withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/deltas", batch_id)
 
-    writer = deltas.writeStream.outputMode("append").foreachBatch(sink)
+    writer = feed.select(*STAT_COLUMNS).writeStream.outputMode("append").foreachBatch(sink)
     return [start(writer, f"{checkpoint_dir}/team_stats", available_now)]
 
 
@@ -157,8 +94,7 @@ def team_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current team-season totals: the sum of all written deltas, settled rows only."""
     deltas = spark.read.parquet(f"{out_dir}/deltas")
     totals = deltas.groupBy("year", "team").agg(
-        *[F.sum(c).cast("bigint").alias(c)
-          for c in ["goals_for", "goals_against", "matches_played", "wins"]])
+        *[F.sum(c).cast("bigint").alias(c) for c in TOTALS])
     return totals.where(F.col("matches_played") > 0).select(
         F.col("year").cast("int").alias("year"), "team", "goals_for", "goals_against",
         "matches_played", "wins")
