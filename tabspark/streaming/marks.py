@@ -1,7 +1,7 @@
 """Streaming marks report: each student's average and grade kept up to date.
 
-A stateful operator keyed by (student_id, subject) holds the latest valid
-entry; a later valid entry emits the old mark's retraction and the new mark.
+A table holds the latest valid entry of every student and subject; a later
+valid entry takes the old mark out of the student's totals and puts the new one in.
 Deltas per student (subjects counted, marks summed) are written once per
 micro-batch id, and the report sums them in exact decimals, so retractions
 cancel exactly and the grade bands compare the exact average.
@@ -9,45 +9,14 @@ cancel exactly and the grade bands compare the exact average.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tabspark.functions.grades import grade_band
 from tabspark.functions.numbers import number_text
 from tabspark.operators.marks import SUBJECTS, TOTAL, WRITTEN, validate_marks
 from tabspark.sources.tables import SCHEMAS
-from tabspark.streaming.common import read_arrivals, start, write_batch_partition
-from tabspark.workers import ship_by_value
-
-STATE_SCHEMA = "entry_id LONG, value STRING"    # a mark's own digits, as text
-
-ship_by_value(__name__)
-DELTA_SCHEMA = "student_id LONG, subjects LONG, marks STRING"
-
-
-def _latest_entry(key, batches: Iterator[pd.DataFrame], state):
-    """Keep one subject's latest valid entry; emit the change to its student's totals."""
-    student_id = int(key[0])
-    newest = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        row = pdf.loc[pdf["entry_id"].idxmax()]
-        if newest is None or row["entry_id"] > newest[0]:
-            newest = (int(row["entry_id"]), row["value"])
-    rows = []
-    if newest is not None:
-        stored = state.get if state.exists else None
-        if stored is None or newest[0] > stored[0]:
-            if stored is not None:
-                rows.append((student_id, -1, f"-{stored[1]}"))
-            rows.append((student_id, 1, newest[1]))
-            state.update(newest)
-    yield pd.DataFrame(rows, columns=["student_id", "subjects", "marks"])
+from tabspark.streaming.common import read_arrivals, replace_versions, start, write_batch_partition
 
 
 def marks_report_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -55,18 +24,16 @@ def marks_report_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
     """Start the marks report over mark-entry files arriving in ``source_dir``."""
     entries = read_arrivals(spark, source_dir, SCHEMAS["mark_entries"], max_files_per_trigger)
     valid = (validate_marks(entries).where(F.col("reject_reason").isNull())
-             .select("student_id", "subject", "entry_id", F.abs(number_text(F.col("marks")).try_cast(WRITTEN)).cast("string").alias("value")))
-    deltas = valid.groupBy("student_id", "subject").applyInPandasWithState(
-        _latest_entry, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    path = f"{out_dir}/deltas"
+             .select("student_id", "subject", "entry_id", F.abs(number_text(F.col("marks")).try_cast(WRITTEN)).alias("mark")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("student_id").agg(
-            F.sum("subjects").alias("subjects"),
-            F.sum(F.col("marks").cast(WRITTEN)).alias("marks"))
-        write_batch_partition(summed.withColumn("batch_id", F.lit(batch_id)), path, batch_id)
+        changes = replace_versions(batch, f"{out_dir}/latest", batch_id, ["student_id", "subject"], "entry_id")
+        summed = changes.groupBy("student_id").agg(
+            F.sum("sign").alias("subjects"),
+            F.sum(F.when(F.col("sign") > 0, F.col("mark")).otherwise(-F.col("mark"))).alias("marks"))
+        write_batch_partition(summed.withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/deltas", batch_id)
 
-    writer = deltas.writeStream.outputMode("append").foreachBatch(sink)
+    writer = valid.writeStream.outputMode("append").foreachBatch(sink)
     return [start(writer, f"{checkpoint_dir}/marks", available_now)]
 
 

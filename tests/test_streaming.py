@@ -21,7 +21,7 @@ from tabspark.plans.seasons import queries as season_jobs
 from tabspark.sources.tables import read_table
 from tabspark.streaming import marks as marks_stream
 from tabspark.streaming import match_feed, pages
-from tabspark.streaming.common import run_to_end
+from tabspark.streaming.common import replace_versions, run_to_end
 from tests.oracle import rows
 
 
@@ -104,3 +104,30 @@ def test_pages_stream_equals_batch_extract(spark, tables_dir):
     squads = pages.extracted_squad_lists(spark, out).toPandas()
     assert rows(squads) == rows(want.rename(columns={"heading": "team", "n_rows": "players_listed"})[
         ["team", "players_listed", "year"]])
+
+
+def test_newer_versions_replace_stored_ones_and_a_replay_changes_nothing(spark, tmp_path):
+    def changes(batch_id, *versions):
+        batch = spark.createDataFrame(versions, "k string, j int, at long, v string")
+        return sorted((r.k or "", r["at"], r.v, r.sign) for r in replace_versions(batch, str(tmp_path / "latest"), batch_id, ["k", "j"], "at").collect())
+
+    first = [("a", 1, 5, "old"), ("a", 1, 5, "old"), ("a", 2, 1, "x"), (None, 1, 3, "n")]
+    assert changes(0, *first) == [("", 3, "n", 1), ("a", 1, "x", 1), ("a", 5, "old", 1)]
+    for _ in range(2):
+        assert changes(1, ("a", 1, 4, "late"), ("a", 2, 2, "y"), ("a", 2, 3, "z"), (None, 1, 3, "n")) == [("a", 1, "x", -1), ("a", 3, "z", 1)]
+    assert changes(2, ("a", 2, 9, "w"), ("a", 1, 5, "old")) == [("a", 3, "z", -1), ("a", 9, "w", 1)]
+
+
+def test_streams_keep_no_state_of_each_key_in_memory(spark, tiny_dir, tmp_path):
+    for table, start in (("match_records", match_feed.team_stats_stream), ("mark_entries", marks_stream.marks_report_stream)):
+        source = str(tmp_path / table / "source")
+        read_table(spark, tiny_dir, table).write.parquet(source)
+        queries = start(spark, source, str(tmp_path / table / "out"), str(tmp_path / table / "ckpt"))
+        run_to_end(queries)
+        assert all(p["numInputRows"] == 0 or not p["stateOperators"] for q in queries for p in q.recentProgress) and queries[0].recentProgress
+
+
+def test_pages_of_one_file_are_parsed_by_several_tasks(spark, tiny_dir, tmp_path):
+    read_table(spark, tiny_dir, "squad_pages").coalesce(1).write.parquet(str(tmp_path / "source"))
+    run_to_end(pages.extract_stream(spark, str(tmp_path / "source"), str(tmp_path / "out"), str(tmp_path / "ckpt")))
+    assert pages.extracted(spark, str(tmp_path / "out")).select(F.input_file_name()).distinct().count() > 1
