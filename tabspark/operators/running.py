@@ -19,11 +19,11 @@ def in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     """``rows`` range-partitioned by ``keys`` and ``order``, with the number of each row's ``_range``.
 
     Range bounds come from a sample that is drawn anew whenever the plan runs,
-    so a checkpoint fixes the ranges before several readers use them.
+    so a checkpoint fixes the ranges before several readers use them. Adaptive execution joins neighbouring
+    small ranges, so a small table takes few tasks.
     """
-    ranges = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
     shared_root(rows.sparkSession)
-    return (rows.repartitionByRange(int(ranges), *keys, *order)
+    return (rows.repartitionByRange(*keys, *order)
             .withColumn("_range", F.spark_partition_id()).checkpoint())
 
 

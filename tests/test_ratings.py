@@ -111,3 +111,7 @@ def test_quantiles_of_large_groups_are_exact(spark):
     assert len(found) == len(values)
     for k, v in values.items():
         assert found[None if np.isnan(k) else k] == pytest.approx(tuple(np.quantile(v, [0.5, 0.95])), rel=1e-12)
+
+
+def test_small_tables_take_one_range(spark):
+    assert running.in_ranges(spark.range(50), [], ["id"]).select("_range").distinct().count() == 1
