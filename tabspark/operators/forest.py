@@ -11,17 +11,19 @@ from __future__ import annotations
 
 import math
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabspark.operators.running import quantiles
+from tabspark.operators.running import in_ranges, running_sums
 from tabspark.session import fresh_path, shared_root
 from tabspark.workers import ship_by_value
 
@@ -38,37 +40,56 @@ ship_by_value(__name__)
 
 # ---------------------------------------------------------------- cells
 
-def cut_points(df: DataFrame, features: str, bins: int) -> list[list[float]]:
+def cut_points(df: DataFrame, features: str, bins: int, rows: str | None = None) -> list[list[float]]:
     """Per feature, the bounds of at most ``bins`` bins: between all its values if there are so few.
 
-    Otherwise they lie in turn at quantiles of the rows and of the different values, so that frequent values don't take most of the bounds.
+    Otherwise they lie in turn at quantiles of the different values and of the rows, so that frequent values don't take most of the bounds.
+    Column ``rows`` tells how many rows each row of ``df`` stands for. Only values beside a bound are brought here.
     """
-    values = df.select(F.posexplode(vector_to_array(features)).alias("slot", "value"))
-    different = values.distinct().checkpoint()
-    counts = {r.slot: r["count"] for r in different.groupBy("slot").count().collect()}
-    many = [s for s, n in counts.items() if n > bins]
-    cuts = {s: [] for s in counts}
-    few = different.where(~F.col("slot").isin(many)).collect()
-    for s in cuts.keys() - set(many):
-        found = sorted(r.value for r in few if r.slot == s)
-        cuts[s] = [(a + b) / 2 for a, b in zip(found, found[1:])]
-    if many:
-        for first, counted in ((1, different), (2, values)):
-            shares = {f"q{i}": i / bins for i in range(first, bins, 2)}
-            for r in quantiles(counted.where(F.col("slot").isin(many)), ["slot"], "value", shares).collect():
-                cuts[r.slot] = sorted({*cuts[r.slot], *(r[q] for q in shares)})
-    return [cuts[s] for s in sorted(cuts)]
-
-
-def cell_of(features: str, cuts: list[list[float]]) -> Column:
-    """The bin of every feature, one byte each."""
-    @F.pandas_udf("binary")
-    def cell(rows: pd.Series) -> pd.Series:
-        x = np.array(rows.tolist()).reshape(len(rows), len(cuts))
-        bins = np.array([np.searchsorted(c, x[:, i]) for i, c in enumerate(cuts)], np.uint8).T
-        return pd.Series([row.tobytes() for row in bins], dtype=object)
-
-    return cell(vector_to_array(F.col(features)))
+    values = df.select(F.posexplode(vector_to_array(features)).alias("slot", "value"), (F.col(rows) if rows else F.lit(1)).alias("n"))
+    counts = values.groupBy("slot", "value").agg(F.sum("n").alias("n"), F.lit(1).alias("one"))
+    placed = running_sums(in_ranges(counts, ["slot"], ["value"]), ["slot"], ["value"], ["n", "one"])
+
+    def beside(c: str) -> Column:
+        """Whether a quantile lies between the row before this value's first and the one after its last."""
+        def share(place: Column) -> Column:
+            return F.floor(place * bins / (F.col(f"{c}_all") - 1))
+
+        return share(F.col(f"{c}_below") + F.col(c)) > share(F.col(f"{c}_below") - 1)
+
+    few = F.col("one_all") <= bins
+    near = placed.where(F.when(few, True).otherwise(beside("n") | beside("one"))).select("slot", "value", "n_below", "n_all", "one_below", "one_all")
+    slots = {}
+    for r in sorted(near.collect()):
+        slots.setdefault(r.slot, []).append(r)
+    return [bounds(slots[s], bins) for s in sorted(slots)]
+
+
+def bounds(near: list[Row], bins: int) -> list[float]:
+    """The bounds of one feature from its values beside them, in order."""
+    values, sizes = [r.value for r in near], near[0]
+    if sizes.one_all <= bins:
+        return [(a + b) / 2 for a, b in zip(values, values[1:])]
+    found = set()
+    for first, c in ((1, "one"), (2, "n")):
+        below = [r[f"{c}_below"] for r in near]
+        for i in range(first, bins, 2):
+            place = (sizes[f"{c}_all"] - 1) * (i / bins)
+            low, high = (values[bisect_right(below, whole(place)) - 1] for whole in (math.floor, math.ceil))
+            part = place - math.floor(place)
+            found.add(low * (1 - part) + high * part)
+    return sorted(found)
+
+
+def with_cells(df: DataFrame, features: str, cuts: list[list[float]], out: str) -> DataFrame:
+    """Add ``out``, the bin of every feature, one byte each. A value equal to a bound lies below it."""
+    columns = {i: f"_value_{i}" for i, c in enumerate(cuts) if c}
+    split = df.withColumns({name: vector_to_array(features)[i] for i, name in columns.items()})
+    if columns:
+        splits = [[-math.inf, *(math.nextafter(x, math.inf) for x in cuts[i]), math.inf] for i in columns]
+        split = Bucketizer(splitsArray=splits, inputCols=list(columns.values()), outputCols=[f"_bin_{i}" for i in columns]).transform(split)
+    digits = [F.lpad(F.hex(F.col(f"_bin_{i}").cast("int")), 2, "0") if i in columns else F.lit("00") for i in range(len(cuts))]
+    return split.select(*df.columns, F.unhex(F.concat(*digits)).alias(out))
 
 
 def unpacked(cells, width: int) -> np.ndarray:
@@ -208,12 +229,15 @@ class Forest(Estimator):
     def _fit(self, df: DataFrame) -> ForestModel:
         spark, trees, seed, levels = df.sparkSession, self.trees, self.seed, self.max_depth
         shared_root(spark)
-        cuts = cut_points(df, self.features, self.max_bins)
+        # Rows of equal features are counted first, so later passes are over different ones only.
+        of_class = [F.col(self.label) == c for c in (0, 1)]
+        points = df.groupBy(self.features).agg(
+            F.count("*").alias("n"), *(F.count_if(of).alias(f"n{c}") for c, of in enumerate(of_class)),
+            *(F.max(F.when(of, F.col(self.weight))).alias(f"w{c}") for c, of in enumerate(of_class))).checkpoint()
+        weights = np.array([1.0 if w is None else w for w in points.agg(F.max("w0"), F.max("w1")).first()])
+        cuts = cut_points(points, self.features, self.max_bins, "n")
         bins, width = [len(c) + 1 for c in cuts], len(cuts)
-        by_class = {int(r[0]): r[1] for r in df.groupBy(self.label).agg(F.max(self.weight)).collect()}
-        weights = np.array([by_class.get(c, 1.0) for c in (0, 1)])
-        cells = (df.select(cell_of(self.features, cuts).alias("cell"), F.col(self.label).alias("label"))
-                 .groupBy("cell").agg(*(F.count_if(F.col("label") == c).alias(f"n{c}") for c in (0, 1))).checkpoint())
+        cells = with_cells(points, self.features, cuts, "cell").groupBy("cell").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).checkpoint()
         count = cells.count()
         cells = cells.repartition(count // SAMPLE_CELLS + 1, "cell").sortWithinPartitions("cell").checkpoint()
         splits, gains = split_large_nodes(cells, trees, seed, weights, bins, levels)
@@ -298,7 +322,7 @@ class ForestModel(Model, MLWritable, MLReadable):
             sums = sum(np.frombuffer(s, np.int64) for s in parts["sums"])
             return pd.DataFrame({"_cell": [row.tobytes() for row in unpacked(parts["cells"][:1], width)], "_chance": sums / (UNIT * trees)})
 
-        rows = df.withColumn("_cell", cell_of(self.features, self.cuts))
+        rows = with_cells(df, self.features, self.cuts, "_cell")
         cells = rows.select("_cell").distinct().mapInPandas(packed, "cells binary")
         held = self.nodes(df.sparkSession).select((F.col("tree") % groups).alias("group"), "tree", "node", "feature", "cut", "child", "chance")
         both = held.unionByName(cells.select(F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), "cells"), allowMissingColumns=True)

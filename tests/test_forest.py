@@ -54,3 +54,18 @@ def test_frequent_values_leave_bounds_for_others(spark):
         spark.range(4000).select(F.when(F.col("id") % 2 == 0, 0.0).otherwise(F.col("id") / 1.0).alias("v"), (F.col("id") % 3 / 1.0).alias("k")))
     v, k = forest.cut_points(df, "x", 64)
     assert k == [0.5, 1.5] and 40 < len(v) < 64 and v == sorted(v)
+
+
+def test_counted_rows_have_the_bounds_of_repeated_ones(spark):
+    df = VectorAssembler(inputCols=["v", "k"], outputCol="x").transform(
+        spark.range(900).select((F.col("id") % 300 / 1.0).alias("v"), (F.col("id") % 3 / 1.0).alias("k"), (F.col("id") % 7 + 1).alias("n")))
+    repeated = df.withColumn("copy", F.explode(F.sequence(F.lit(1), "n")))
+    found = forest.cut_points(df, "x", 16, "n")
+    assert found == forest.cut_points(repeated, "x", 16) and len(found[0]) > 12
+    values = np.repeat(*(df.select("v", "n").orderBy("v").toPandas()[c] for c in "vn"))
+    assert set(np.quantile(values, [i / 16 for i in range(2, 16, 2)]).round(9)) <= set(np.round(found[0], 9))
+
+
+def test_values_on_a_bound_lie_below_it(spark):
+    df = VectorAssembler(inputCols=["v", "k"], outputCol="x").transform(spark.createDataFrame([(0.4, 1.0), (0.5, 1.0), (0.6, 1.0), (7.0, 1.0)], "v double, k double"))
+    assert [tuple(r.cell) for r in forest.with_cells(df, "x", [[0.5, 0.6], []], "cell").collect()] == [(0, 0), (0, 0), (1, 0), (2, 0)]
