@@ -10,11 +10,16 @@ from pyspark.sql.types import StructType
 
 
 def read_arrivals(spark: SparkSession, source_dir: str, schema: StructType,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files arriving in ``source_dir`` with a declared schema."""
+                  max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files arriving in ``source_dir`` with a declared schema.
+
+    Spark takes only one of the two limits, so that of files goes first.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(source_dir)
 
 

@@ -26,18 +26,23 @@ from tabspark.sources.tables import SCHEMAS
 from tabspark.streaming.common import read_arrivals, replace_versions, run_to_end, start, write_batch_partition
 
 FEED = "match_records"
+LANDED_AT_ONCE = 2 ** 28    # bytes of the files that one micro-batch lands
 
 # ---------------------------------------------------------------- landing
 
 
 def land_feed_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                     available_now: bool = True, max_files_per_trigger: int | None = None):
+                     available_now: bool = True, max_files_per_trigger: int | None = None,
+                     max_bytes_per_trigger: int = LANDED_AT_ONCE):
     """Start the landing of feed files arriving in ``source_dir``.
 
+    A task sorts its rows by year before it writes them, so a large backlog is
+    landed in several micro-batches, whose tasks stay small.
+
     Writes ``<out_dir>/valid`` (partitioned by year) and ``<out_dir>/quarantine``
     (rejected rows with their reason). Returns the two streaming queries.
     """
-    feed = read_arrivals(spark, source_dir, SCHEMAS[FEED], max_files_per_trigger)
+    feed = read_arrivals(spark, source_dir, SCHEMAS[FEED], max_files_per_trigger, max_bytes_per_trigger)
     checked = feed.withColumn("reason", rejection_reason())
     valid = (checked.where(F.col("reason").isNull()).drop("reason")
              .writeStream.format("parquet").outputMode("append").partitionBy("year")

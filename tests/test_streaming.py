@@ -131,3 +131,12 @@ def test_pages_of_one_file_are_parsed_by_several_tasks(spark, tiny_dir, tmp_path
     read_table(spark, tiny_dir, "squad_pages").coalesce(1).write.parquet(str(tmp_path / "source"))
     run_to_end(pages.extract_stream(spark, str(tmp_path / "source"), str(tmp_path / "out"), str(tmp_path / "ckpt")))
     assert pages.extracted(spark, str(tmp_path / "out")).select(F.input_file_name()).distinct().count() > 1
+
+
+def test_a_large_backlog_lands_in_several_batches(spark, tiny_dir, tmp_path):
+    feed = read_table(spark, tiny_dir, "match_records")
+    feed.repartition(6).write.parquet(f"{tmp_path}/source")
+    size = max(os.path.getsize(f"{tmp_path}/source/{name}") for name in os.listdir(f"{tmp_path}/source") if name.endswith(".parquet"))
+    run_to_end(match_feed.land_feed_stream(spark, f"{tmp_path}/source", f"{tmp_path}/out", f"{tmp_path}/ckpt", max_bytes_per_trigger=2 * size))
+    assert len([name for name in os.listdir(f"{tmp_path}/ckpt/valid/commits") if name.isdigit()]) >= 3
+    assert match_feed.landed_valid(spark, f"{tmp_path}/out").count() + match_feed.landed_quarantine(spark, f"{tmp_path}/out").count() == feed.count()
