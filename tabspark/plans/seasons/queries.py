@@ -175,11 +175,10 @@ def fill_modeling_table(base: DataFrame, approximate: bool = False) -> DataFrame
 
     ``players_listed``: the median of its year, then the median over all rows;
     ``confederation``: 'OTHER'; ``goal_diff``, ``win_rate``, ``appearances``: 0.
-    Non-finite values count as missing. ``base`` holds a fixed range of years, so their medians are few. The table is checkpointed after the
-    per-year fill, so computing the global median and the final table do not
-    each re-run the feature pipeline.
+    Non-finite values count as missing. ``base`` holds a fixed range of years, so their medians are few. It is checkpointed
+    first, so the medians and the final table do not each re-run the feature pipeline.
     """
-    filled = materialize(fill_group_median(base, "players_listed", "year", approximate, few_groups=True))
+    filled = fill_group_median(materialize(base), "players_listed", "year", approximate, few_groups=True)
     filled = fill_global_median(filled, "players_listed", approximate)
     return filled.select(
         "year", "team", "goals_for", "goals_against", "matches_played",
@@ -198,13 +197,11 @@ def build_modeling_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def finalist_modeling_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the modeling table, write it (replacing earlier output) and return it.
+    """Build the modeling table, write it and return the written table.
 
-    The returned table is checkpointed, so the fits and evaluations that read
-    it do not re-run the feature pipeline.
+    So the fits and evaluations that read it do not re-run the feature pipeline.
     """
-    table = materialize(build_modeling_table(spark, tables_dir))
-    return publish(table, output_path(spark, "finalist_modeling_table", tables_dir))
+    return publish(build_modeling_table(spark, tables_dir), output_path(spark, "finalist_modeling_table", tables_dir))
 
 
 def approx_squad_size_fill(spark: SparkSession, tables_dir: str) -> DataFrame:

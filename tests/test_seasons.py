@@ -66,3 +66,17 @@ def test_restatements_follow_corrections(spark):
         ("2025-04-01", 2024, "a", "changed", 2, 1, 2, 1, 1, 0, 0, 0), ("2025-04-01", 2024, "c", "new", 1, 0, 1, 2, *none),
         ("2025-05-01", 2020, "e", "removed", *none, 1, 0, 0, 0), ("2025-05-01", 2020, "f", "removed", *none, 1, 0, 0, 0),
         ("2025-07-01", 2024, "c", "removed", *none, 1, 0, 1, 2), ("2025-07-01", 2024, "d", "new", 1, 0, 1, 2, *none)]
+
+
+def test_fills_run_the_feature_pipeline_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(players):
+        read.add(1)
+        return players
+
+    df = spark.createDataFrame([(2000 + i % 2, f"t{i}", None if i % 3 else i, i) for i in range(30)], "year int, team string, players int, wins int")
+    base = df.select("year", "team", counted("players").alias("players_listed"), "wins", *(F.lit(1).alias(c) for c in (
+        "goals_for", "goals_against", "matches_played", "goal_diff", "win_rate", "appearances", "is_finalist")), F.lit("a").alias("confederation"))
+    assert q.fill_modeling_table(base).where("players_listed IS NOT NULL").count() == 30 and read.value == 30
