@@ -27,7 +27,7 @@ FOREST_TREES = 200
 FOREST_SEED = 42
 FOREST_MAX_DEPTH = 30
 FOREST_MAX_BINS = 64
-TASK_ROWS = 2000    # training rows that a task holds, as long as there are shuffle partitions for more tasks
+TASK_ROWS = 20_000    # training rows that a task holds, as long as there are shuffle partitions for more tasks
 LOGISTIC_C = 1.0
 LOGISTIC_MAX_ITER = 1000
 

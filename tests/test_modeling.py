@@ -208,3 +208,7 @@ def test_one_hot_columns_of_many_categories(spark):
     found = prep.one_hot_columns(df, "c").orderBy("position").toPandas()
     assert list(found.position) == list(range(100_002)) and found.category.is_monotonic_increasing
     assert found.category.iloc[0] < "UNKNOWN" < found.category.iloc[-1] == "é" and found.column_name.iloc[-1] == "c_é"
+
+
+def test_small_training_tables_take_few_tasks(spark):
+    assert models.stable_order(spark.range(30_000)).rdd.getNumPartitions() == 2
