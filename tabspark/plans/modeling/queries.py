@@ -10,11 +10,11 @@ confederation.
 from __future__ import annotations
 
 import math
-from functools import reduce
 from multiprocessing.pool import ThreadPool
 
+import numpy as np
 from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -23,6 +23,7 @@ from tabspark.functions.numbers import finite_or_null
 from tabspark.functions.text import strip_all
 from tabspark.operators import metrics, models, prep, team_stats
 from tabspark.operators.drift import feature_drift
+from tabspark.operators.penalties import Fold, HeldOutFits
 from tabspark.operators.versions import latest_version
 from tabspark.plans.brackets.queries import bracket_of_16
 from tabspark.plans.common import materialize, new_version, output_path, publish
@@ -242,43 +243,48 @@ def matches_to_champion(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- choice of the penalty
 
 PENALTIES = [0.01, 0.1, 1.0, 10.0, 100.0]
-FITS_AT_ONCE = 8
-RANKING_TOLERANCE = 1e-6   # an order of teams needs fewer steps than exact coefficients
+JOBS_AT_ONCE = 8
 
 
-def score_unseen_year(rows: DataFrame, year: int) -> DataFrame:
-    """The rows of ``year`` scored by one logistic regression per penalty, fitted on all other years.
+def held_out_year(rows: DataFrame, year: int) -> Fold:
+    """Preprocessing and class weights for fits on all years but ``year``, which see these rows only."""
+    others = rows.where(F.col("year") != year)
+    p = prep.fit_preprocessor(others, NUMERIC)
+    weights = {r[LABEL]: r.weight for r in prep.class_weights(others, LABEL).collect()}
+    # A feature without values is always 0.
+    fills, means, scales = (np.array([found.get(c, none) for c in NUMERIC]) for found, none in ((p.medians, 0.0), (p.means, 0.0), (p.scales, math.inf)))
+    return Fold(year, fills, means, scales, np.array([weights[0], weights[1]]))
 
-    Preprocessing and class weights see the fitted rows only. Returns ``c``, ``year``, the label and ``score``.
+
+def score_unseen_years(rows: DataFrame, years: list[int]) -> DataFrame:
+    """The rows of each of ``years`` scored by one logistic regression per penalty, fitted on all other years.
+
+    Returns ``c``, ``year``, the label and ``score``.
     """
-    others = materialize(weighted(rows.where(F.col("year") != year)))
-    p = prep.fit_preprocessor(others, NUMERIC, CATEGORICAL)
-    total = others.agg(F.sum(WEIGHT)).first()[0]
-    features = Pipeline(stages=p.stages()).fit(others)
-    train = features.transform(others).select("features", LABEL, WEIGHT).persist()
-    scored = features.transform(rows.where(F.col("year") == year)).select("year", LABEL, "features")
-    for i, c in enumerate(PENALTIES):
-        model = models.logistic(LABEL, WEIGHT, total, c, tolerance=RANKING_TOLERANCE).fit(train)
-        scored = models.score(model, scored, f"score_{i}")
-    train.unpersist()
-    scores = F.inline(F.array(*(F.struct(F.lit(c).alias("c"), F.col(f"score_{i}").alias("score")) for i, c in enumerate(PENALTIES))))
-    return materialize(scored.select("year", LABEL, scores))
+    category = F.coalesce(F.col(CATEGORICAL), F.lit(prep.UNKNOWN_CATEGORY))
+    categories = sorted(r[0] for r in rows.select(category).distinct().collect())
+    number = F.array_position(F.lit(categories), category) - 1
+    with ThreadPool(JOBS_AT_ONCE) as pool:
+        folds = pool.map(inheritable_thread_target(rows.sparkSession)(lambda y: held_out_year(rows, y)), years)
+    points = materialize(models.stable_order(rows.select(
+        F.col("year").alias("group"), F.col(LABEL).cast("int").alias("label"), number.cast("int").alias("category"), *(prep.finite_double(c).alias(c) for c in NUMERIC))))
+    fits = HeldOutFits(folds, PENALTIES, NUMERIC, len(categories))
+    fits.fit(points)
+    return fits.scores(points).withColumnsRenamed({"group": "year", "label": LABEL})
 
 
 def compare_penalties(rows: DataFrame) -> DataFrame:
     """ROC AUC of every penalty on every year, by models that haven't seen that year.
 
     ``chosen`` marks the penalty of the highest mean, the smallest ``c`` of equal ones. A year gives no
-    rows if it, or all others together, lack one of the labels. Some years are fitted at the same time.
+    rows if it, or all others together, lack one of the labels.
     """
     labels = {(r.year, r[LABEL]): r["count"] for r in rows.groupBy("year", LABEL).count().collect()}
     years = sorted({y for y, _ in labels})
     usable = [y for y in years if all((y, k) in labels and any((z, k) in labels for z in years if z != y) for k in (0, 1))]
     if not usable:
         return rows.sparkSession.createDataFrame([], "c double, year int, n_rows long, roc_auc double, chosen boolean")
-    with ThreadPool(FITS_AT_ONCE) as pool:
-        scored = reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(rows.sparkSession)(lambda y: score_unseen_year(rows, y)), usable))
-    table = materialize(metrics.roc_auc(scored, LABEL, "score", ["c", "year"]))
+    table = materialize(metrics.roc_auc(score_unseen_years(rows, usable), LABEL, "score", ["c", "year"]))
     found = table.select("c", "roc_auc").collect()      # one row per penalty and year
     best = max(PENALTIES, key=lambda c: (math.fsum(r.roc_auc for r in found if r.c == c), -c))
     return table.select("c", "year", (F.col("n_pos") + F.col("n_neg")).alias("n_rows"), "roc_auc", (F.col("c") == best).alias("chosen"))

@@ -151,3 +151,12 @@ def test_penalties_are_compared_on_unseen_years(spark):
     means = {c: math.fsum(r.roc_auc for (k, _), r in found.items() if k == c) for c in q.PENALTIES}
     assert {c for (c, _), r in found.items() if r.chosen} == {min(c for c in means if means[c] == max(means.values()))}
     assert q.compare_penalties(df.where("year = 2000")).count() == 0
+
+
+def test_passes_do_not_grow_with_the_fits(spark, monkeypatch):
+    rng = random.Random(11)
+    rows = [(2000 + i % 12, f"t{i}", rng.randrange(-9, 9), rng.random(), rng.randrange(9), 20.0, rng.choice("ab"), int(rng.random() < 0.3)) for i in range(600)]
+    df = spark.createDataFrame(rows, "year int, team string, goal_diff int, win_rate double, appearances int, players_listed double, confederation string, is_finalist int")
+    monkeypatch.setattr("tabspark.operators.penalties.MAX_PASSES", 12)
+    monkeypatch.setattr(models.LogisticRegression, "fit", None)
+    assert q.compare_penalties(df).count() == 12 * len(q.PENALTIES)
